@@ -15,7 +15,7 @@ PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 def parse_review_date(col, fmt: str = KOREAN_LONG_DATE) -> Column:
     """Parse a date string; text that does not parse gives null."""
-    return F.try_to_date(as_col(col), F.lit(fmt))
+    return F.try_to_date(as_col(col), fmt)
 
 
 def format_period(col, grain: str = "month") -> Column:
@@ -36,7 +36,7 @@ def period_parts(col) -> dict[str, Column]:
     month = F.regexp_extract(c, pattern, 2).try_cast("int")
     valid_month = ok & (month >= 1) & (month <= 12)
     daily = ok & (F.regexp_extract(c, pattern, 3) != "")
-    as_date = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    as_date = F.try_to_date(c, "yyyy-MM-dd")
     day_ok = valid_month & daily & as_date.isNotNull()
     return {
         "year": F.when(valid_month, year),

@@ -124,7 +124,7 @@ def index_labels(df: DataFrame, label: str = "label") -> DataFrame:
     labelled = df.where(F.col(label).isNotNull())
     indexer = StringIndexer(inputCol=label, outputCol="label_index",
                             stringOrderType="frequencyDesc").fit(labelled)
-    labels = [(i, v) for i, v in enumerate(indexer.labels)]
+    labels = [(float(i), v) for i, v in enumerate(indexer.labels)]
     spark = df.sparkSession
     mapping = spark.createDataFrame(labels, "label_index double, label_text string")
     counts = labelled.groupBy(label).agg(F.count("*").alias("n"))
