@@ -46,10 +46,11 @@ def first_per_key(df: DataFrame, key, order) -> DataFrame:
 def current_records(store_reviews: DataFrame) -> DataFrame:
     """One row per ``review_id``: its current record, all columns kept.
 
-    Rows that tie on the whole order are compared on the remaining columns so
-    the survivor does not depend on partitioning.
+    Rows that tie on the whole order are compared on the remaining columns,
+    non-null values first, so the more complete copy survives and the choice
+    does not depend on partitioning.
     """
-    rest = [F.col(c).asc_nulls_first() for c in store_reviews.columns
+    rest = [F.col(c).asc_nulls_last() for c in store_reviews.columns
             if c not in ("review_id", "fetched_at", "thumbs_up_count", "at", "content")]
     return first_per_key(store_reviews, "review_id", current_order() + rest)
 

@@ -1,16 +1,10 @@
-"""Reference SQL for the jobs whose result SQL can state exactly.
-
-Each ``sql/<name>.sql`` file is a DuckDB query over the landed tables
-registered as views under their table names; tests compare the Spark job of
-the same name with it.
-"""
+"""Reference SQL of the jobs whose result SQL can state exactly."""
 
 from __future__ import annotations
 
-from importlib import resources
+from reviewlens.plans.reference_sql import QUERIES
 
 
 def oracle_queries() -> dict[str, str]:
-    folder = resources.files("reviewlens.plans") / "sql"
-    return {p.name[:-4]: p.read_text(encoding="utf-8")
-            for p in sorted(folder.iterdir(), key=lambda p: p.name) if p.name.endswith(".sql")}
+    """Query name to DuckDB SQL over the landed tables as views."""
+    return dict(QUERIES)
