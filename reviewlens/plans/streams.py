@@ -1 +1,72 @@
-"""Streaming and incremental jobs (see ``reviewlens.streaming``)."""
+"""Streaming and incremental jobs over the landed tables.
+
+The stream jobs treat the landed table as an append-only file source, run the
+stream until the input present at start is processed, and return the table
+the stream maintains. The incremental jobs replay the landed rows as two
+batches split at a cut-over time: the table is built from the first and the
+second is merged into it by ``review_id``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.plans.common import job_folder, stopword_list
+from reviewlens.sources.tables import Tables
+from reviewlens.streaming import jobs as J
+
+# 2024-01-01T00:00:00Z in microseconds since the epoch: the cut-over between
+# the first and second batch of the incremental jobs.
+CUTOVER_MICROS = 1_704_067_200_000_000
+
+
+def _cutover():
+    return F.timestamp_micros(F.lit(CUTOVER_MICROS))
+
+
+def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed store records streamed into the canonical current-record table."""
+    stream = J.ReviewStream(spark, job_folder(spark, "stream_ingest_reviews"))
+    stream.run(tables_dir, "store_reviews.parquet")
+    return stream.reviews()
+
+
+def stream_score_counts_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A live per-app star histogram kept by the review stream."""
+    stream = J.ReviewStream(spark, job_folder(spark, "stream_score_counts_by_app"))
+    stream.run(tables_dir, "store_reviews.parquet")
+    return stream.score_counts()
+
+
+def stream_noun_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running noun counts over the analyser stream, latest analysis only."""
+    stream = J.NounStream(spark, job_folder(spark, "stream_noun_counts"))
+    stream.run(tables_dir, "review_tags.parquet")
+    return stream.noun_counts()
+
+
+def upsert_refetched_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the review table from records fetched before the cut-over, then
+    merge the later re-fetches into it by ``review_id``."""
+    records = Tables(spark, tables_dir).store_reviews
+    table = f"{job_folder(spark, 'upsert_refetched_reviews')}/reviews"
+    J.upsert_refetched(spark, table, records.where(F.col("fetched_at") < _cutover()))
+    J.upsert_refetched(spark, table, records.where(F.col("fetched_at") >= _cutover()))
+    return J.refetched_table(spark, table)
+
+
+def incremental_prepare_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the prepared table from the first batch of records and analyses,
+    then rewrite only the reviews the second batch changes."""
+    t = Tables(spark, tables_dir)
+    stopwords = stopword_list(t)
+    table = f"{job_folder(spark, 'incremental_prepare_reviews')}/prepared"
+    records, tags = t.store_reviews, t.review_tags
+    old_records = records.where(F.col("fetched_at") < _cutover())
+    old_tags = tags.where(F.col("analyzed_at") < _cutover())
+    J.refresh_prepared(spark, table, old_records, old_tags, stopwords, None, version=1)
+    new_ids = (records.where(F.col("fetched_at") >= _cutover()).select("review_id")
+               .unionByName(tags.where(F.col("analyzed_at") >= _cutover()).select("review_id")))
+    J.refresh_prepared(spark, table, records, tags, stopwords, new_ids, version=2)
+    return J.prepared_table(spark, table)

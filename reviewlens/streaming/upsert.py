@@ -1,0 +1,70 @@
+"""Upserts by review id into a Parquet table partitioned by hash bucket.
+
+Without a transactional table format, an upsert rewrites whole partitions. The
+table is partitioned by ``bucket = pmod(xxhash64(review_id), n_buckets)``; a
+batch of updates rewrites only the buckets it touches. Those buckets are read,
+merged with the updates, staged under the table's sibling staging folder (the
+job reads the very partitions it replaces), and written back with dynamic
+partition overwrite. Merges must be idempotent and order-independent (for
+example "keep the current record"), so a retried or replayed batch leaves the
+table unchanged, which is what makes streaming restarts exact.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(col="review_id", n_buckets: int = DEFAULT_BUCKETS):
+    c = F.col(col) if isinstance(col, str) else col
+    return F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return False
+    # Dynamic partition overwrite leaves no _SUCCESS marker at the root, so a
+    # table is any folder holding at least one bucket folder.
+    return any(st.getPath().getName().startswith(BUCKET + "=") for st in fs.listStatus(hadoop_path))
+
+
+def upsert_buckets(spark: SparkSession, table_path: str, updates: DataFrame,
+                   merge: Callable[[DataFrame], DataFrame],
+                   n_buckets: int = DEFAULT_BUCKETS, key: str = "review_id") -> list[int]:
+    """Merge ``updates`` into the bucketed table at ``table_path``.
+
+    ``merge`` receives the union of the touched buckets' rows and the updates
+    (same columns, plus ``bucket``) and returns the rows to keep, with the
+    ``bucket`` column. Returns the rewritten buckets.
+    """
+    staged_updates = updates.withColumn(BUCKET, bucket_of(key, n_buckets))
+    touched = sorted(r[0] for r in staged_updates.select(BUCKET).distinct().collect())
+    if not touched:
+        return []
+    if table_exists(spark, table_path):
+        existing = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
+        combined = existing.unionByName(staged_updates, allowMissingColumns=True)
+    else:
+        combined = staged_updates
+    merged = merge(combined)
+    staging = os.path.join(os.path.dirname(table_path.rstrip("/")),
+                           "_staging", uuid.uuid4().hex)
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path))
+    return touched
+
+
+def read_bucketed(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).drop(BUCKET)
