@@ -147,3 +147,41 @@ def audit_app_from_url(spark: SparkSession, tables_dir: str, url: str | None = N
     run = train_sentiment(spark, prep, folder)
     audited = audit_prepared(prep, run, folder, show_examples=False)
     return audited.where(F.col("app_id").isNotNull())
+
+
+def train_hashed_sentiment(spark: SparkSession, tables_dir: str, k: int = 10,
+                           n_features: int = FT.VOCAB_SIZE) -> DataFrame:
+    """Fit the hashed pipeline (tokenise, hash, IDF, labels, unpenalised
+    logistic regression) on the seeded training rows and report hold-out
+    accuracy with the k most positive and k most negative frequent terms.
+
+    ``side, rank, term, bucket, weight, accuracy``. A term's weight is the
+    coefficient of the bucket the term hashes to.
+    """
+    folder = job_folder(spark, "train_hashed_sentiment")
+    prep = materialize(prepared(Tables(spark, tables_dir)), folder, "prepared")
+    rows = prep.where((F.col("filtered_nouns_str") != "") & F.col("label").isNotNull())
+    split = materialize(M.seeded_split(rows), folder, "split")
+    train = split.where(~F.col("is_test")).withColumn("label", F.col("label").cast("string"))
+    test = split.where(F.col("is_test")).withColumn("label", F.col("label").cast("string"))
+    fitted = M.hashed_pipeline(n_features).fit(train)
+    M.save_model(fitted, f"{folder}/model")
+    scored = fitted.transform(test)
+    accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))
+                          .alias("a")).first()["a"]
+    log.info("hashed model hold-out accuracy %s", accuracy)
+    tokens = rows.select(F.explode(F.split(F.lower("filtered_nouns_str"), " ")).alias("term"))
+    vocab = FT.top_terms(tokens.where(F.col("term") != "").groupBy("term")
+                         .agg(F.count("*").alias("n")), n_features)
+    hashed = FT.hashed_frequencies(vocab.withColumn("review_id", F.col("term_index")),
+                                   n_features, text_col="term")
+    buckets = FT.vector_entries(hashed, "tf_vec", "bucket", "_tf", keep=("term",))
+    coef = fitted.stages[-1].coefficients.toArray().tolist()
+    weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(coef)],
+                                    "bucket int, weight double")
+    termed = buckets.join(F.broadcast(weights), "bucket").select(
+        "term", "bucket", F.col("weight").alias("coefficient"))
+    top = M.top_polar_terms(termed, k)
+    return (top.join(termed.select("term", "bucket"), "term")
+            .select("side", "rank", "term", "bucket", F.col("coefficient").alias("weight"),
+                    F.lit(accuracy).cast("double").alias("accuracy")))
