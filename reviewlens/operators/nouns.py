@@ -5,8 +5,8 @@ replaces it with corpus-level Spark work. Hangul runs of the text are split
 off their trailing particle, and a candidate stem is kept when it is a known
 noun. The known nouns are learned from the analyses that do exist (every word
 ever tagged as a noun), so the extractor improves as more analyses land.
-Without a noun table, the longest particle is stripped and every stem is kept,
-which also keeps verbs and adjectives.
+Words the analyses tag as verbs or adjectives are dropped; unknown words lose
+their particle and are kept.
 """
 
 from __future__ import annotations
@@ -35,23 +35,39 @@ def _candidates(tok):
 
 
 def extract_terms(df: DataFrame, text_col: str = "content",
-                  known_nouns: DataFrame | None = None, out: str = "nouns") -> DataFrame:
+                  known_words: DataFrame | None = None, out: str = "nouns") -> DataFrame:
     """``review_id, nouns``: nouns of each row's text in order, repeats kept;
-    null or empty text gives []."""
+    null or empty text gives [].
+
+    ``known_words`` (``word, is_noun``) holds words an analyzer has tagged.
+    A token is kept as itself or as its stem without a particle when that is
+    a known noun (the whole token first, then longer particles first). A
+    token that is a known non-noun (a verb or adjective form) is dropped. Any
+    other token is an unknown word: its stem without the longest particle is
+    kept, or the token itself when no particle ends it. Without
+    ``known_words`` every token is treated as unknown.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     toks = df.select("review_id", F.posexplode(F.regexp_extract_all(text, F.lit(HANGUL_RUN), 0))
                      .alias("pos", "tok"))
     cands = toks.select("review_id", "pos", F.explode(_candidates(F.col("tok"))).alias("c")) \
         .select("review_id", "pos", "c.rank", "c.stem")
-    if known_nouns is not None:
-        lexicon = bounded_broadcast(known_nouns.select(F.col("word").alias("stem")).distinct())
-        cands = cands.join(lexicon, "stem", "left_semi")
-        preference = F.col("rank")
+    if known_words is not None:
+        words = bounded_broadcast(known_words.groupBy(F.col("word").alias("stem"))
+                                  .agg(F.max(F.col("is_noun").cast("int")).alias("_noun")))
+        cands = cands.join(words, "stem", "left")
     else:
-        # Strip the longest particle when one ends the token; else keep it whole.
-        preference = F.when(F.col("rank") == 0, F.lit(1 << 20)).otherwise(F.col("rank"))
-    best = Window.partitionBy("review_id", "pos").orderBy(preference)
-    chosen = cands.withColumn("_r", F.row_number().over(best)).where("_r = 1")
+        cands = cands.withColumn("_noun", F.lit(None).cast("int"))
+    token = Window.partitionBy("review_id", "pos")
+    known_other = F.max(F.when((F.col("rank") == 0) & (F.col("_noun") == 0), 1)
+                        .otherwise(0)).over(token)
+    preference = (F.when(F.col("_noun") == 1, F.col("rank"))
+                  .when(F.col("_noun").isNull() & (F.col("rank") > 0), 1000 + F.col("rank"))
+                  .when(F.col("_noun").isNull(), F.lit(2000)))
+    ranked = (cands.withColumn("_other", known_other).withColumn("_pref", preference)
+              .where((F.col("_other") == 0) & F.col("_pref").isNotNull()))
+    chosen = (ranked.withColumn("_r", F.row_number().over(token.orderBy("_pref")))
+              .where("_r = 1"))
     grouped = chosen.groupBy("review_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("_s"))
     nouns = F.coalesce(F.transform("_s", lambda s: s["stem"]), F.array().cast("array<string>"))
@@ -59,10 +75,12 @@ def extract_terms(df: DataFrame, text_col: str = "content",
             .select("review_id", nouns.alias(out)))
 
 
-def tagged_nouns(review_tags: DataFrame) -> DataFrame:
-    """``word``: every word ever tagged as a noun."""
+def tagged_words(review_tags: DataFrame) -> DataFrame:
+    """``word, is_noun``: every tagged word and whether it was tagged a noun."""
     return (review_tags.select(F.explode("tokens").alias("t"))
-            .where(F.col("t.pos") == "Noun").select(F.col("t.word").alias("word")).distinct())
+            .select(F.col("t.word").alias("word"), (F.col("t.pos") == "Noun").alias("is_noun"))
+            .where(F.col("word").isNotNull())
+            .groupBy("word").agg(F.max("is_noun").alias("is_noun")))
 
 
 def agreement(extracted: DataFrame, reference: DataFrame, col: str = "nouns") -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators.inference import batch_classify as classify, lexicon_classifier
-from reviewlens.operators.nouns import extract_terms, tagged_nouns
+from reviewlens.operators.nouns import extract_terms, tagged_words
 from reviewlens.operators.records import current_records
 from reviewlens.plans.training import _closed_form
 from reviewlens.sources.tables import Tables
@@ -20,7 +20,7 @@ def extract_nouns_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     with the noun vocabulary learned from the existing analyses."""
     t = Tables(spark, tables_dir)
     return extract_terms(current_records(t.store_reviews), "content",
-                         known_nouns=tagged_nouns(t.review_tags))
+                         known_words=tagged_words(t.review_tags))
 
 
 def batch_classify(spark: SparkSession, tables_dir: str, batch_size: int = 256) -> DataFrame:

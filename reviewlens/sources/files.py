@@ -32,6 +32,9 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # The default null marker "" would also turn a quoted empty field into
+    # null; a NUL marker keeps "" as the empty string (unquoted empty stays null).
+    "nullValue": "\u0000",
 }
 
 
