@@ -53,6 +53,31 @@ def term_statistics(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(*aggs)
 
 
+def first_occurrences(df: DataFrame, terms_col: str = "terms", keep=()) -> DataFrame:
+    """One row per token: ``keep..., term, first`` where ``first`` marks the
+    token's first occurrence in its row (so it counts towards document
+    frequency)."""
+    exploded = df.select(*keep, F.col(terms_col).alias("_terms"),
+                         F.posexplode(terms_col).alias("_pos", "term"))
+    first = F.array_position(F.col("_terms"), F.col("term")) == F.col("_pos") + 1
+    return exploded.select(*keep, "term", first.alias("first"))
+
+
+def token_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:
+    """``term, n, doc_freq[, n_pos, n_neg]`` straight from the token arrays.
+
+    One aggregation by term, combined map-side, with no shuffle of
+    (review, term) pairs.
+    """
+    keep = ["label"] if "label" in df.columns else []
+    occ = first_occurrences(df, terms_col, keep)
+    aggs = [F.count("*").alias("n"), F.count_if("first").cast("long").alias("doc_freq")]
+    if keep:
+        aggs += [F.count_if(F.col("label") == 1).cast("long").alias("n_pos"),
+                 F.count_if(F.col("label") == 0).cast("long").alias("n_neg")]
+    return occ.groupBy("term").agg(*aggs)
+
+
 def top_terms(stats: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     """Keep the ``size`` most frequent terms, ties by term; add ``term_index``.
 
@@ -66,8 +91,8 @@ def top_terms(stats: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
 
 def build_vocabulary(prepared: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     """``term, term_index, n, doc_freq`` of the ``size`` most frequent terms."""
-    tf = term_frequencies(with_terms(prepared), keep=())
-    return top_terms(term_statistics(tf), size).select("term", "term_index", "n", "doc_freq")
+    stats = token_statistics(with_terms(prepared).select("terms"))
+    return top_terms(stats, size).select("term", "term_index", "n", "doc_freq")
 
 
 def count_vectors_long(tf: DataFrame, vocab: DataFrame) -> DataFrame:

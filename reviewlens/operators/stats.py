@@ -88,10 +88,12 @@ def dense_ids(reviews: DataFrame) -> DataFrame:
 
 def content_terms(reviews: DataFrame, text_col: str = "content") -> DataFrame:
     """``term, n, n_reviews``: word tokens of the text, occurrences and the
-    number of reviews holding each term."""
-    per_review = (reviews.select("review_id", F.explode(word_tokens(text_col)).alias("term"))
-                  .groupBy("review_id", "term").agg(F.count("*").alias("tf")))
-    return per_review.groupBy("term").agg(F.sum("tf").alias("n"), F.count("*").alias("n_reviews"))
+    number of reviews holding each term, from one aggregation by term."""
+    from reviewlens.operators.features import first_occurrences
+
+    occ = first_occurrences(reviews.select(word_tokens(text_col).alias("terms")))
+    return occ.groupBy("term").agg(F.count("*").alias("n"),
+                                   F.count_if("first").cast("long").alias("n_reviews"))
 
 
 def length_quantiles(reviews: DataFrame, text_col: str = "content",

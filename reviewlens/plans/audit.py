@@ -44,7 +44,7 @@ def train_sentiment(spark: SparkSession, prepared_df: DataFrame, folder: str,
                             .select("review_id", "label", "filtered_nouns_str"))
     labeled = materialize(labeled, folder, "labeled")
     n_docs = labeled.count()
-    stats = FT.term_statistics(FT.term_frequencies(labeled, keep=()))
+    stats = FT.token_statistics(labeled.select("terms"))
     vocab = materialize(FT.top_terms(stats, size).select("term", "term_index", "n", "doc_freq"),
                         folder, "vocabulary")
     terms, doc_freq = FT.collect_vocabulary(vocab, size)

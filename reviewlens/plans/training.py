@@ -48,12 +48,13 @@ def _tf(prep: DataFrame) -> DataFrame:
 
 
 def _vocab_and_tf(spark: SparkSession, tables_dir: str, job: str):
+    """Prepared rows, their per-review term counts (lazy) and the vocabulary
+    (with label-split occurrences), the last written once."""
     folder, prep = _prepared(spark, tables_dir, job)
-    tf = materialize(_tf(prep), folder, "tf")
-    stats = FT.term_statistics(tf)
+    stats = FT.token_statistics(FT.with_terms(prep).select("terms", "label"))
     vocab = materialize(FT.top_terms(stats).select("term", "term_index", "n", "doc_freq",
                                                    "n_pos", "n_neg"), folder, "vocabulary")
-    return folder, prep, tf, vocab
+    return folder, prep, _tf(prep), vocab
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

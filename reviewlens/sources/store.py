@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.urls import app_id_param, country_param, language_param
@@ -35,16 +35,18 @@ def target_apps(urls: DataFrame) -> DataFrame:
 
 
 def check_records(records: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every landed row with ``reasons``: the record rules it breaks.
+    """Each distinct landed row with ``copies`` (how often it landed) and
+    ``reasons``: the record rules it breaks.
 
-    A row identical in all columns to another is a repeated landing (every
-    copy counts); an app not named by any target is unknown.
+    Identical copies are grouped by an aggregate rather than a window, so a
+    group of copies, however large, is combined map-side. A row that landed
+    more than once is a repeated landing (every copy counts); an app not
+    named by any target is unknown.
     """
     cols = records.columns
+    distinct = records.groupBy(*cols).agg(F.count("*").alias("copies"))
     known = bounded_broadcast(targets.select(F.col("app_id").alias("_known")))
-    copies = F.count("*").over(Window.partitionBy(*cols))
-    flagged = (records.withColumn("_copies", copies)
-               .join(known, F.col("app_id") == F.col("_known"), "left"))
+    flagged = distinct.join(known, F.col("app_id") == F.col("_known"), "left")
     checks = [
         (F.col("score").isNull(), "null_score"),
         (F.col("score").isNotNull() & ~F.col("score").between(1, 5), "score_out_of_range"),
@@ -52,22 +54,22 @@ def check_records(records: DataFrame, targets: DataFrame) -> DataFrame:
         (F.col("at") > F.col("fetched_at"), "at_after_fetch"),
         (F.col("content").isNull(), "null_content"),
         (F.col("_known").isNull(), "unknown_app"),
-        (F.col("_copies") > 1, "repeated_landing"),
+        (F.col("copies") > 1, "repeated_landing"),
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]),
                        lambda r: r.isNotNull())
-    return flagged.withColumn("reasons", reasons).drop("_copies", "_known")
+    return flagged.withColumn("reasons", reasons).drop("_known")
 
 
 def quarantine_summary(checked: DataFrame) -> DataFrame:
     """``review_id, reason, n_rows``: landed rows per review and reason."""
-    return (checked.select("review_id", F.explode("reasons").alias("reason"))
-            .groupBy("review_id", "reason").agg(F.count("*").alias("n_rows")))
+    return (checked.select("review_id", "copies", F.explode("reasons").alias("reason"))
+            .groupBy("review_id", "reason").agg(F.sum("copies").cast("long").alias("n_rows")))
 
 
 def passed_records(checked: DataFrame) -> DataFrame:
-    """Records that break no rule, in their landed columns."""
-    return checked.where(F.size("reasons") == 0).drop("reasons")
+    """Records that break no rule (each landed once), in their landed columns."""
+    return checked.where(F.size("reasons") == 0).drop("reasons", "copies")
 
 
 def ingest_reviews(records: DataFrame, targets: DataFrame) -> DataFrame:
