@@ -32,7 +32,7 @@ class SentimentRun:
 
 
 def train_sentiment(spark: SparkSession, prepared_df: DataFrame, folder: str,
-                    size: int = FT.VOCAB_SIZE, c: float = 1.0) -> SentimentRun:
+                    size: int = FT.VOCAB_SIZE, c: float = 1.0, report=log.info) -> SentimentRun:
     """Fit the L2-penalised logistic regression on smoothed, normalised TF-IDF.
 
     Rows are the prepared reviews with a label. Vocabulary, document
@@ -61,19 +61,19 @@ def train_sentiment(spark: SparkSession, prepared_df: DataFrame, folder: str,
     acc_row = predictions.agg(F.count("*").alias("n"),
                               F.avg((F.col("prediction") == F.col("label")).cast("double"))
                               .alias("acc")).first()
-    log.info("hold-out accuracy %s on %s test rows", acc_row["acc"], acc_row["n"])
+    report(f"hold-out accuracy {acc_row['acc']} on {acc_row['n']} test rows")
     return SentimentRun(coefficients, predictions, acc_row["acc"], int(acc_row["n"]), model_path)
 
 
-def _run(spark: SparkSession, tables_dir: str, job: str):
+def _run(spark: SparkSession, tables_dir: str, job: str, report=log.info):
     folder = job_folder(spark, job)
     prep = materialize(prepared(Tables(spark, tables_dir)), folder, "prepared")
-    return folder, prep, train_sentiment(spark, prep, folder)
+    return folder, prep, train_sentiment(spark, prep, folder, report=report)
 
 
 def train_tfidf_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term, doc_freq, coefficient`` of the trained TF-IDF model."""
-    _, _, run = _run(spark, tables_dir, "train_tfidf_sentiment")
+    _, prep, run = _run(spark, tables_dir, "train_tfidf_sentiment", report=print)
     return run.coefficients
 
 
@@ -98,8 +98,13 @@ def top_polar_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 
 def audit_prepared(prep: DataFrame, run: SentimentRun, folder: str,
-                   show_examples: bool = True) -> DataFrame:
-    """Flag contradictions with the trained lexicon and rate each app."""
+                   show_examples: bool = True, report=print) -> DataFrame:
+    """Flag contradictions with the trained lexicon and rate each app.
+
+    The lexicon and the flags are written under ``folder``; two examples of
+    each flag are passed to ``report`` (printed by default) for a reader to
+    judge.
+    """
     lexicon = materialize(A.polarity_lexicon(run.coefficients), folder, "lexicon")
     flags = A.flag_contradictions(A.polarity_counts(prep, lexicon))
     flags = materialize(flags, folder, "flags")
@@ -107,8 +112,8 @@ def audit_prepared(prep: DataFrame, run: SentimentRun, folder: str,
         examples = A.contradiction_examples(
             flags.join(prep.select("review_id", "filtered_nouns_str"), "review_id"))
         for row in examples.orderBy("flag", "rank").collect():
-            log.info("%s example %s: review %s, %s stars: %s", row["flag"], row["rank"],
-                     row["review_id"], row["score"], row["filtered_nouns_str"])
+            report(f"{row['flag']} example {row['rank']}: review {row['review_id']}, "
+                   f"{row['score']} stars: {row['filtered_nouns_str']}")
     return A.rating_before_after(flags, flag_counts="split").select(
         "app_id", "n_reviews", "mean_before", "n_inflated", "n_deflated", "mean_after")
 
