@@ -167,3 +167,31 @@ def approx_top_terms(occurrences: DataFrame, k: int = 100,
                                           F.lit(max_items_tracked)).alias("top"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("term"), F.col("t.count").cast("long").alias("approx_n"))
+
+
+def version_changes(reviews: DataFrame) -> DataFrame:
+    """``app_id, app_version, n, mean_score, first_at, prev_version, prev_mean,
+    change``: per app and version (null versions left out), the mean rating and
+    its change from the version before it, versions ordered by their first
+    review time (ties by version). The window runs over the per-version
+    aggregate, one row per version."""
+    per_version = (reviews.where(F.col("app_version").isNotNull())
+                   .groupBy("app_id", "app_version")
+                   .agg(F.count("*").alias("n"), F.avg("score").alias("mean_score"),
+                        F.min("at").alias("first_at")))
+    w = Window.partitionBy("app_id").orderBy(F.col("first_at").asc_nulls_last(), "app_version")
+    return (per_version
+            .withColumn("prev_version", F.lag("app_version").over(w))
+            .withColumn("prev_mean", F.lag("mean_score").over(w))
+            .withColumn("change", F.col("mean_score") - F.col("prev_mean")))
+
+
+def helpful_weighted_rating(reviews: DataFrame, group: str = "app_id") -> DataFrame:
+    """Per ``group`` and overall: rated reviews, the plain mean score and the
+    mean weighted by ``1 + thumbs_up_count`` (a review nobody voted on still
+    counts once)."""
+    rated = reviews.where(F.col("score").isNotNull())
+    weight = F.lit(1) + F.coalesce(F.col("thumbs_up_count"), F.lit(0)).cast("long")
+    return rated.rollup(group).agg(
+        F.count("*").alias("n_rated"), F.avg("score").alias("mean_score"),
+        (F.sum(F.col("score") * weight) / F.sum(weight)).alias("weighted_mean"))

@@ -418,6 +418,21 @@ SELECT page_id, app_id, i::INT AS position,
          '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&') AS content
 FROM p WHERE i >= 3"""
 
+VERSION_RATING_CHANGE = "WITH " + CURRENT + """,
+v AS (SELECT app_id, app_version, count(*) AS n, avg(score) AS mean_score,
+             min("at") AS first_at
+      FROM cur WHERE app_version IS NOT NULL GROUP BY ALL)
+SELECT app_id, app_version, n, mean_score, first_at,
+       lag(app_version) OVER w AS prev_version, lag(mean_score) OVER w AS prev_mean,
+       mean_score - lag(mean_score) OVER w AS change
+FROM v WINDOW w AS (PARTITION BY app_id ORDER BY first_at ASC NULLS LAST, app_version)"""
+
+HELPFUL_WEIGHTED_RATING = "WITH " + CURRENT + """
+SELECT app_id, count(*) AS n_rated, avg(score) AS mean_score,
+       sum(score * (1 + coalesce(thumbs_up_count, 0))) / sum(1 + coalesce(thumbs_up_count, 0))
+         AS weighted_mean
+FROM cur WHERE score IS NOT NULL GROUP BY ROLLUP (app_id)"""
+
 QUERIES = {
     "rating_histogram": RATING_HISTOGRAM,
     "average_rating_by_app": AVERAGE_RATING_BY_APP,
@@ -469,4 +484,6 @@ QUERIES = {
     "validate_store_records": VALIDATE_STORE_RECORDS,
     "four_field_lines": FOUR_FIELD_LINES,
     "reviews_from_pages": REVIEWS_FROM_PAGES,
+    "version_rating_change": VERSION_RATING_CHANGE,
+    "helpful_weighted_rating": HELPFUL_WEIGHTED_RATING,
 }

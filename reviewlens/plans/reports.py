@@ -225,3 +225,14 @@ def top_terms_by_sentiment(spark: SparkSession, tables_dir: str, k: int = 10) ->
     t = Tables(spark, tables_dir)
     return N.top_terms_by_sentiment(_predictions(spark, tables_dir),
                                     nouns_from_tags(t.review_tags), k)
+
+
+def version_rating_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app and version, the mean rating and its change from the previous
+    version, to spot releases that hurt ratings."""
+    return S.version_changes(_current(spark, tables_dir))
+
+
+def helpful_weighted_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app and overall, the plain and the thumbs-up-weighted mean rating."""
+    return S.helpful_weighted_rating(_current(spark, tables_dir))
