@@ -148,18 +148,6 @@ def hashed_pipeline(n_features: int = 10_000, max_iter: int = 100) -> Pipeline:
     ])
 
 
-def hashed_term_weights(pipeline_model: PipelineModel, terms: DataFrame,
-                        term_col: str = "term") -> DataFrame:
-    """The weight of each named term in a hashed model: the coefficient of the
-    bucket the term hashes to (looked up per term, not by position)."""
-    hashing = pipeline_model.stages[1]
-    coef = pipeline_model.stages[-1].coefficients.toArray()
-    rows = terms.select(term_col).distinct().limit(1_000_000).collect()
-    spark = terms.sparkSession
-    data = [(r[0], int(hashing.indexOf(r[0])), float(coef[hashing.indexOf(r[0])])) for r in rows]
-    return spark.createDataFrame(data, "term string, bucket int, coefficient double")
-
-
 def save_model(model, path: str) -> str:
     model.write().overwrite().save(path)
     return path

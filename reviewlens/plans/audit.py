@@ -143,7 +143,7 @@ def audit_app_from_url(spark: SparkSession, tables_dir: str, url: str | None = N
         url = first_target_url(tables)
     app = spark.range(1).select(app_id_param(F.lit(url)).alias("app_id")).first()["app_id"]
     folder = job_folder(spark, "audit_app_from_url")
-    prep = materialize(prepared(tables).where(F.col("app_id") == F.lit(app)), folder, "prepared")
+    prep = materialize(prepared(tables, app_id=app), folder, "prepared")
     if prep.where(F.col("label").isNotNull()).limit(1).count() == 0:
         return spark.createDataFrame(
             [(app, prep.count(), None, None, None, None)],

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators.prepare import prepare_from_tags
 from reviewlens.operators.records import current_records
@@ -29,9 +30,23 @@ def current(tables: Tables) -> DataFrame:
     return current_records(tables.store_reviews)
 
 
-def prepared(tables: Tables) -> DataFrame:
-    """The prepared training table of every current review."""
-    return prepare_from_tags(current(tables), tables.review_tags, stopword_list(tables))
+def prepared(tables: Tables, app_id: str | None = None) -> DataFrame:
+    """The prepared training table of every current review, or of one app's.
+
+    For one app, records and analyses are first narrowed to the ids of
+    reviews ever landed for that app (the app filter reaches the scan), so
+    the dedupe windows only see that app's reviews; the current record must
+    still name the app.
+    """
+    records, tags = tables.store_reviews, tables.review_tags
+    if app_id is not None:
+        ids = records.where(F.col("app_id") == F.lit(app_id)).select("review_id").distinct()
+        records = records.join(ids, "review_id", "left_semi")
+        tags = tags.join(ids, "review_id", "left_semi")
+    current_rows = current_records(records)
+    if app_id is not None:
+        current_rows = current_rows.where(F.col("app_id") == F.lit(app_id))
+    return prepare_from_tags(current_rows, tags, stopword_list(tables))
 
 
 def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
