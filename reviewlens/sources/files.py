@@ -138,3 +138,29 @@ def read_export_by_app(spark: SparkSession, path: str) -> DataFrame:
     """Read the per-app CSV outputs back; ``app_id`` comes from the folder."""
     schema = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("app_id", T.StringType())])
     return read_csv(spark, path, schema)
+
+
+def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
+    """All-string scan of uncleaned CSV exports: a byte-order mark, an unnamed
+    index column (named ``row_index`` here), quoted text with doubled quotes
+    and line breaks. Field texts are kept as written."""
+    df = (spark.read.options(**CSV_READ_OPTIONS).option("encoding", "UTF-8")
+          .option("inferSchema", "false").csv(path))
+    first = df.columns[0]
+    renamed = df.withColumnRenamed(first, "row_index") if first.lstrip("﻿") in ("", "_c0") \
+        else df
+    return renamed.toDF(*[c.lstrip("﻿") for c in renamed.columns])
+
+
+def read_review_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Lines of text files split naively on every comma into index, period,
+    rating and content. Returns ``(records, quarantine)``: lines with exactly
+    four fields, and the others with their field count."""
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.lit(1).alias("line_no"),
+        F.col("value").alias("line"))
+    from reviewlens.sources.exports import (four_field_lines, four_field_quarantine,
+                                            four_field_split)
+
+    split = four_field_split(lines)
+    return four_field_lines(split), four_field_quarantine(split)

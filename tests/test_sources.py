@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.ordering import global_position
 from reviewlens.sources import exports as X
-from reviewlens.sources.files import (read_export_by_app, read_prepared, read_term_counts,
+from reviewlens.sources.files import (read_export_by_app, read_prepared, read_raw_export,
+                                      read_review_lines, read_term_counts,
                                       write_prepared, write_term_counts, export_by_app)
 from reviewlens.sources.pages import reviews_from_pages
 
@@ -199,3 +200,40 @@ def test_precision_recall_zero_denominators(spark):
     row = precision_recall_f1(df).first()
     assert (row["precision"], row["recall"], row["f1"]) == (0.0, 0.0, 0.0)
     assert math.isclose(row["tp"] + row["fp"] + row["fn"], 0)
+
+
+def test_read_raw_export_file(spark, scratch):
+    path = os.path.join(scratch, "app.a-b000.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(EXPORTS["app.a-b000.csv"] + "\n")
+    df = read_raw_export(spark, path)
+    assert df.columns == ["row_index", "at", "score", "content"]
+    rows = {r["row_index"]: r for r in df.collect()}
+    assert rows["2"]["content"] == '두 줄\n이어진 "인용" 글'
+    assert rows["1"]["content"] == "쉼표, 있는 글" and rows["3"]["content"] is None
+
+
+def test_read_review_lines_file(spark, scratch):
+    path = os.path.join(scratch, "lines.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("0,2024-01,5,좋아요\n1,2024-02,3,쉼표, 많음\n2,2024-03\n")
+    records, quarantine = read_review_lines(spark, path)
+    assert [r["content"] for r in records.collect()] == ["좋아요"]
+    assert sorted(r["n_fields"] for r in quarantine.collect()) == [2, 5]
+
+
+def test_small_table_operators(spark):
+    from reviewlens.operators.tables import (accuracy, coerce_numeric, drop_incomplete,
+                                             fill_missing_text, filter_reviews, project_reviews)
+
+    df = spark.createDataFrame([(1, 5, None, "x", 1.0, 1), (2, None, "글", "3.5", 0.0, 1)],
+                               "review_id long, score int, content string, v string, "
+                               "predicted_label double, label int")
+    assert fill_missing_text(df).where("review_id = 1").first()["content"] == ""
+    assert drop_incomplete(df, ["score"]).count() == 1
+    assert [r["v"] for r in coerce_numeric(df, ["v"]).orderBy("review_id").collect()] == [None, 3.5]
+    assert filter_reviews(df, scores=[5]).count() == 1
+    assert filter_reviews(df, sentiment="Negative").first()["review_id"] == 2
+    assert project_reviews(df, {"review_id": "id"}).columns == ["id"]
+    acc = accuracy(df.withColumnRenamed("predicted_label", "prediction")).first()
+    assert (acc["n"], acc["accuracy"]) == (2, 0.5)
