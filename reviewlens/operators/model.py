@@ -60,22 +60,36 @@ class TrainedModel:
     n_test: int
 
 
+# Sparse training rows per partition: each L-BFGS pass is one job over the
+# partitions, so tiny partitions only add scheduling and aggregation rounds.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
 def fit_logistic(train: DataFrame, c: float = 1.0, features: str = "features",
                  label: str = "label", tol: float = 1e-10, max_iter: int = 1000,
-                 n_train: int | None = None) -> LogisticRegressionModel:
+                 n_train: int | None = None,
+                 rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> LogisticRegressionModel:
     """Binary logistic regression minimising ``C * sum(log-loss) + ||w||^2 / 2``
     with an unpenalised intercept.
 
     MLlib minimises the mean loss plus ``regParam * ||w||^2 / 2``, so
     ``regParam = 1 / (C * n_train)`` gives the same optimum; features are not
-    standardised, so the penalty applies to the raw weights.
+    standardised, so the penalty applies to the raw weights. The tight
+    tolerance is needed for coefficients within 1e-3 of the exact optimum.
+    Training rows are coalesced to about ``rows_per_partition`` per partition
+    (never more partitions than they already have), which keeps each pass
+    cheap on small inputs and fully parallel on large ones.
     """
     if n_train is None:
         n_train = train.count()
+    wanted = max(1, math.ceil(n_train / rows_per_partition))
+    if train.rdd.getNumPartitions() > wanted:
+        train = train.coalesce(wanted)
     lr = LogisticRegression(featuresCol=features, labelCol=label,
                             regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True,
-                            tol=tol, maxIter=max_iter, family="binomial")
+                            tol=tol, maxIter=max_iter, family="binomial",
+                            maxBlockSizeInMB=4.0)
     return lr.fit(train.withColumn(label, F.col(label).cast("double")))
 
 
