@@ -79,9 +79,18 @@ def ingest_reviews(records: DataFrame, targets: DataFrame) -> DataFrame:
     return canonical_reviews(current.join(apps, "app_id", "left_semi"))
 
 
-def write_canonical(reviews: DataFrame, path: str) -> str:
-    """Overwrite the canonical table at ``path``, partitioned by ``app_id``."""
-    reviews.write.mode("overwrite").partitionBy("app_id").parquet(path)
+def write_canonical(reviews: DataFrame, path: str, partitions: int | None = None) -> str:
+    """Overwrite the canonical table at ``path``, partitioned by ``app_id``.
+
+    Rows are first range-partitioned on ``(app_id, review_id)``: small apps
+    share a range, a large app spreads over as many ranges as its size needs,
+    so each app folder gets few, evenly sized files sorted by review id,
+    instead of one small file per writing task and app.
+    """
+    n = partitions or int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (reviews.repartitionByRange(n, "app_id", "review_id")
+     .sortWithinPartitions("app_id", "review_id")
+     .write.mode("overwrite").partitionBy("app_id").parquet(path))
     return path
 
 
