@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import (binary_prediction, label_from_score, logit_margin,
                                          sentiment_name, usable_logits)
 from reviewlens.operators.audit import DEFLATED, INFLATED, with_all_apps
+from reviewlens.operators.joins import bounded_broadcast
 from reviewlens.operators.ordering import global_position
 from reviewlens.operators.records import first_per_key
 from reviewlens.operators.stats import top_per_group
@@ -83,7 +84,7 @@ def roc_auc(labelled: DataFrame, group: str = "model_name", score: str = "margin
                                             F.count("*").alias("_cnt"),
                                             F.count_if(F.col("label") == 1).alias("_pos_cnt"))
     mid = (F.col("_first") - F.col("_start") + 1) + (F.col("_cnt") - 1) / 2.0
-    rank_sum = ties.join(starts.select(group, "_start"), group).groupBy(group).agg(
+    rank_sum = ties.join(bounded_broadcast(starts.select(group, "_start")), group).groupBy(group).agg(
         F.sum(F.col("_pos_cnt") * mid).alias("_r"))
     out = starts.join(rank_sum, group)
     p, n = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")

@@ -5,14 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.operators.features import VOCAB_SIZE
 from reviewlens.operators.inference import batch_classify as classify, lexicon_classifier
 from reviewlens.operators.nouns import extract_terms, tagged_words
 from reviewlens.operators.records import current_records
 from reviewlens.plans.training import _closed_form
 from reviewlens.sources.tables import Tables
 
-# The lexicon is vocabulary-sized; this bounds what the classifier carries.
-MAX_LEXICON_TERMS = 1_000_000
+# The lexicon is cut from the vocabulary, so it never holds more terms than
+# the vocabulary size; the classifier ships it to every task.
+MAX_LEXICON_TERMS = VOCAB_SIZE
 
 
 def extract_nouns_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.common import strict_int
 from reviewlens.functions.dates import period_parts
 from reviewlens.functions.text import keep_script
+from reviewlens.operators.joins import bounded_broadcast
 
 CHUNK_LINES = 4096
 BOM = "﻿"
@@ -94,11 +95,15 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     is bad) and missing ones are null.
     """
     records = assemble_records(lines).withColumn("_fields", split_fields(F.col("text")))
-    header = (records.where(F.col("start_line") == 0)
+    # The header is always a file's single physical line 0, so it is read
+    # from the raw lines; one row per file, broadcast after a size check so a
+    # huge file's records are never funnelled into one join task.
+    header = (lines.where(F.col("line_no") == 0)
               .select("file_name",
-                      F.transform(split_fields(F.regexp_replace("text", f"^{BOM}", "")),
+                      F.transform(split_fields(F.regexp_replace("line", f"^{BOM}", "")),
                                   lambda f: F.trim(f)).alias("_names")))
-    data = records.where(F.col("start_line") > 0).join(header, "file_name", "left")
+    data = records.where(F.col("start_line") > 0).join(bounded_broadcast(header), "file_name",
+                                                       "left")
 
     def field(name):
         pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")

@@ -106,12 +106,13 @@ def export_by_app(reviews: DataFrame, path: str, order_cols=("review_id",)) -> D
     (app, order), so a hot app is never sorted in one task; each app's first
     position is its offset.
     """
+    from reviewlens.operators.joins import bounded_broadcast
     from reviewlens.operators.ordering import global_position
 
     order_cols = list(order_cols)
     ranked = global_position(reviews, [F.col("app_id")] + [F.col(c) for c in order_cols],
                              out="_pos")
-    starts = ranked.groupBy("app_id").agg(F.min("_pos").alias("_start"))
+    starts = bounded_broadcast(ranked.groupBy("app_id").agg(F.min("_pos").alias("_start")))
     indexed = ranked.join(starts, "app_id").withColumn(
         "row_index", (F.col("_pos") - F.col("_start")).cast("long"))
     out_cols = ["row_index", F.date_format("review_date", "yyyy-MM-dd").alias("review_date"),
