@@ -237,3 +237,28 @@ def test_small_table_operators(spark):
     assert project_reviews(df, {"review_id": "id"}).columns == ["id"]
     acc = accuracy(df.withColumnRenamed("predicted_label", "prediction")).first()
     assert (acc["n"], acc["accuracy"]) == (2, 0.5)
+
+
+TEXT = st.text(alphabet=st.sampled_from(list('가나 ,"\nab') + ["ㄱ"]), max_size=12)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["2024-01", "2023-12"]),
+                          st.sampled_from(["1", "5", "", "x"]), TEXT), min_size=1, max_size=8))
+def test_export_round_trip_matches_csv_writer(spark, rows):
+    # Made-up review rows for the test: written the way a spreadsheet tool
+    # writes them, split into physical lines, then parsed back.
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(["", "at", "score", "content"])
+    for i, (at, score, text) in enumerate(rows):
+        writer.writerow([str(i), at, score, text])
+    body = BOM + buf.getvalue().rstrip("\n")
+    lines = [(100 + n, "app.p-b001.csv", n, ln) for n, ln in enumerate(body.split("\n"))]
+    df = spark.createDataFrame(lines, "line_id long, file_name string, line_no int, line string")
+    got = {r["row_index"]: r for r in X.parse_exports(df).collect()}
+    assert len(got) == len(rows)
+    for i, (at, score, text) in enumerate(rows):
+        row = got[str(i)]
+        assert (row["at"], row["score"]) == (at, score or None)
+        assert (row["content"] or "") == text

@@ -7,6 +7,8 @@ import os
 import shutil
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import table
@@ -120,3 +122,17 @@ def test_text_nouns_agree_with_held_out_analyses(spark, small_dir):
     extracted = extract_terms(current, known_words=tagged_words(learn))
     scores = agreement(extracted, reference).first()
     assert scores["precision"] > 0.85 and scores["recall"] > 0.85
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.integers(1, 3), st.one_of(st.none(), st.integers(0, 2)),
+                          st.one_of(st.none(), st.integers(1, 5)),
+                          st.sampled_from([None, "", "가", "나"])), min_size=1, max_size=30))
+def test_current_records_ignore_partitioning(spark, rows):
+    # Made-up landed records with repeats and ties on every ordering column.
+    landed_rows = [rec(rid, day, thumbs, score, text) for rid, day, thumbs, score, text in rows]
+    df = landed(spark, landed_rows)
+    one = table(current_records(df.repartition(1)).collect())
+    many = table(current_records(df.repartition(7, "content")).collect())
+    assert one == many
+    assert len(one) == len({r[0] for r in rows})
