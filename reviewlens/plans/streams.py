@@ -21,6 +21,19 @@ from reviewlens.streaming import jobs as J
 CUTOVER_MICROS = 1_704_067_200_000_000
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name pattern a stream reads a landed table from: the
+    table's own folder when it is a folder of part files, else the tables
+    folder filtered to the table's single file."""
+    path = f"{tables_dir}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return tables_dir, f"{name}.parquet"
+
+
 def _cutover():
     return F.timestamp_micros(F.lit(CUTOVER_MICROS))
 
@@ -28,21 +41,21 @@ def _cutover():
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed store records streamed into the canonical current-record table."""
     stream = J.ReviewStream(spark, job_folder(spark, "stream_ingest_reviews"))
-    stream.run(tables_dir, "store_reviews.parquet")
+    stream.run(*stream_source(spark, tables_dir, "store_reviews"))
     return stream.reviews()
 
 
 def stream_score_counts_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A live per-app star histogram kept by the review stream."""
     stream = J.ReviewStream(spark, job_folder(spark, "stream_score_counts_by_app"))
-    stream.run(tables_dir, "store_reviews.parquet")
+    stream.run(*stream_source(spark, tables_dir, "store_reviews"))
     return stream.score_counts()
 
 
 def stream_noun_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running noun counts over the analyser stream, latest analysis only."""
     stream = J.NounStream(spark, job_folder(spark, "stream_noun_counts"))
-    stream.run(tables_dir, "review_tags.parquet")
+    stream.run(*stream_source(spark, tables_dir, "review_tags"))
     return stream.noun_counts()
 
 
