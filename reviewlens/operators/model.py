@@ -17,7 +17,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.operators.ordering import global_position
 
 
 def split_key(review_id, seed: int = 42):
@@ -36,17 +35,46 @@ def seeded_split(df: DataFrame, test: float = 0.2, seed: int = 42,
     return df.withColumn("is_test", ~(bucket < F.lit(round(100 * (1 - test)))))
 
 
+# Rows the boundary bucket of an exact split may hold; the prefix length of
+# the hash histogram is chosen so that a bucket holds about this many.
+SPLIT_BUCKET_ROWS = 1_000_000
+
+
 def exact_split(df: DataFrame, test: float = 0.2, seed: int = 42,
                 id_col: str = "review_id") -> DataFrame:
     """Add ``is_test``: true for the first ``ceil(test * N)`` rows ordered by the
-    hex md5 of ``'<seed>:<id>'``, ties by id. The order is computed by range
-    partitions (see ``global_position``), not in a single task."""
+    hex md5 of ``'<seed>:<id>'``, ties by id (ids are unique per row).
+
+    Only the boundary row is needed, not a sort: a histogram of the hash's
+    first hex digits (about ``SPLIT_BUCKET_ROWS`` rows per bucket, so at most
+    ``16 * N / SPLIT_BUCKET_ROWS`` buckets reach the driver) locates the
+    bucket holding position k, a bounded top-k inside that bucket gives the
+    exact boundary key, and the split is then a per-row comparison.
+    """
     n = df.count()
     k = math.ceil(test * n - 1e-9)
-    keyed = df.withColumn("_split_key", F.md5(split_key(id_col, seed)))
-    ranked = global_position(keyed, ["_split_key", id_col], out="_split_pos")
-    return ranked.withColumn("is_test", F.col("_split_pos") <= F.lit(k)).drop(
-        "_split_key", "_split_pos")
+    key = F.md5(split_key(id_col, seed))
+    if k <= 0:
+        return df.withColumn("is_test", F.lit(False))
+    digits = 1
+    while digits < 8 and n / (16 ** digits) > SPLIT_BUCKET_ROWS:
+        digits += 1
+    prefix = F.substring(key, 1, digits)
+    hist = sorted((r[0], r[1]) for r in
+                  df.select(prefix.alias("p")).groupBy("p").count().collect())
+    before = 0
+    for bucket, count in hist:
+        if before + count >= k:
+            break
+        before += count
+    rank_in_bucket = k - before
+    boundary = (df.where(prefix == F.lit(bucket))
+                .select(key.alias("k"), F.col(id_col).alias("i"))
+                .orderBy("k", "i").limit(rank_in_bucket)
+                .agg(F.max(F.struct("k", "i")).alias("b")).first()["b"])
+    is_test = (key < F.lit(boundary["k"])) | (
+        (key == F.lit(boundary["k"])) & (F.col(id_col) <= F.lit(boundary["i"])))
+    return df.withColumn("is_test", is_test)
 
 
 @dataclass

@@ -160,3 +160,15 @@ def test_top_polar_terms(spark):
     got = [(r["side"], r["rank"], r["term"]) for r in
            M.top_polar_terms(coef, 2).orderBy("side", "rank").collect()]
     assert got == [("bottom", 1, "d"), ("bottom", 2, "b"), ("top", 1, "a"), ("top", 2, "c")]
+
+
+@pytest.mark.parametrize("bucket_rows", [3, 40])
+def test_exact_split_with_fine_buckets(spark, monkeypatch, bucket_rows):
+    import hashlib
+
+    monkeypatch.setattr(M, "SPLIT_BUCKET_ROWS", bucket_rows)
+    ids = list(range(5, 260, 3))
+    df = spark.createDataFrame([(i,) for i in ids], "review_id long")
+    got = sorted(r["review_id"] for r in M.exact_split(df).where("is_test").collect())
+    order = sorted(ids, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
+    assert got == sorted(order[:math.ceil(0.2 * len(ids))])
