@@ -74,9 +74,10 @@ def clean_review_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     written as CSV with a header."""
     cleaned = X.clean_records(_parsed_exports(spark, tables_dir))
     path = f"{job_folder(spark, 'clean_review_exports')}/cleaned"
-    write_table(cleaned, path)
     cleaned.write.mode("overwrite").parquet(path + "_parquet")
-    return spark.read.parquet(path + "_parquet")
+    cleaned = spark.read.parquet(path + "_parquet")
+    write_table(cleaned, path)
+    return cleaned
 
 
 def four_field_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
