@@ -433,6 +433,11 @@ SELECT app_id, count(*) AS n_rated, avg(score) AS mean_score,
          AS weighted_mean
 FROM cur WHERE score IS NOT NULL GROUP BY ROLLUP (app_id)"""
 
+CORRECTED_RATING_BY_COUNTRY = "WITH " + LEXICON + """
+SELECT f.app_id, c.country, count(*) AS n_reviews, count(f.flag) AS n_flagged,
+       avg(f.score) AS mean_before, avg(f.score) FILTER (WHERE f.flag IS NULL) AS mean_after
+FROM flags f JOIN cur c USING (review_id) GROUP BY f.app_id, c.country"""
+
 QUERIES = {
     "rating_histogram": RATING_HISTOGRAM,
     "average_rating_by_app": AVERAGE_RATING_BY_APP,
@@ -486,4 +491,5 @@ QUERIES = {
     "reviews_from_pages": REVIEWS_FROM_PAGES,
     "version_rating_change": VERSION_RATING_CHANGE,
     "helpful_weighted_rating": HELPFUL_WEIGHTED_RATING,
+    "corrected_rating_by_country": CORRECTED_RATING_BY_COUNTRY,
 }

@@ -188,6 +188,23 @@ def contradiction_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFra
                           (F.col("n_inflated") + F.col("n_deflated")) / F.col("n"))
 
 
+def corrected_rating_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app and fetch country (of the current record), the mean rating
+    before and after removing flagged contradictions, with row counts, to see
+    whether contradictions cluster in one store."""
+    from reviewlens.operators.records import current_records
+
+    counts = _closed_form(spark, tables_dir, "corrected_rating_by_country")[3]
+    countries = current_records(Tables(spark, tables_dir).store_reviews).select(
+        "review_id", "country")
+    flags = A.flag_contradictions(counts).join(countries, "review_id")
+    kept = F.when(F.col("flag").isNull(), F.col("score"))
+    return flags.groupBy("app_id", "country").agg(
+        F.count("*").alias("n_reviews"),
+        F.count_if(F.col("flag").isNotNull()).cast("long").alias("n_flagged"),
+        F.avg("score").alias("mean_before"), F.avg(kept).alias("mean_after"))
+
+
 def encode_prepared(prep: DataFrame, max_len: int = ENCODE_MAX_LEN) -> DataFrame:
     """``review_id, input_ids, attention_mask``: the first ``max_len`` nouns as
     ids (rank by occurrences + 1; 0 pads), then padding to ``max_len``.
