@@ -103,7 +103,9 @@ def test_default_paths_have_no_python_or_cartesian(spark, small_dir):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "BroadcastHashJoin" in plan_of(polarity_counts(prepared, lexicon))
+    scanned = t.store_reviews.select("review_id", "app_id", "score",
+                                     F.col("content").alias("filtered_nouns_str"))
+    assert "Exchange" not in plan_of(polarity_counts(scanned, lexicon))
 
 
 def test_scans_prune_columns(spark, small_dir):
