@@ -106,11 +106,10 @@ def audit_prepared(prep: DataFrame, run: SentimentRun, folder: str,
     judge.
     """
     lexicon = materialize(A.polarity_lexicon(run.coefficients), folder, "lexicon")
-    flags = A.flag_contradictions(A.polarity_counts(prep, lexicon))
-    flags = materialize(flags, folder, "flags")
+    counts = A.polarity_counts(prep, lexicon, keep=("app_id", "score", "filtered_nouns_str"))
+    flags = materialize(A.flag_contradictions(counts), folder, "flags")
     if show_examples:
-        examples = A.contradiction_examples(
-            flags.join(prep.select("review_id", "filtered_nouns_str"), "review_id"))
+        examples = A.contradiction_examples(flags)
         for row in examples.orderBy("flag", "rank").collect():
             report(f"{row['flag']} example {row['rank']}: review {row['review_id']}, "
                    f"{row['score']} stars: {row['filtered_nouns_str']}")
