@@ -48,9 +48,13 @@ def extract_terms(df: DataFrame, text_col: str = "content",
     ``known_words`` every token is treated as unknown.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    toks = df.select("review_id", F.posexplode(F.regexp_extract_all(text, F.lit(HANGUL_RUN), 0))
-                     .alias("pos", "tok"))
-    cands = toks.select("review_id", "pos", F.explode(_candidates(F.col("tok"))).alias("c")) \
+    # Outer explodes keep reviews without any Hangul run (as one row with no
+    # token), so every review reaches the final grouping and no join back to
+    # the input is needed.
+    toks = df.select("review_id", F.posexplode_outer(
+        F.regexp_extract_all(text, F.lit(HANGUL_RUN), 0)).alias("pos", "tok"))
+    cands = toks.select("review_id", "pos",
+                        F.explode_outer(_candidates(F.col("tok"))).alias("c")) \
         .select("review_id", "pos", "c.rank", "c.stem")
     if known_words is not None:
         words = bounded_broadcast(known_words.groupBy(F.col("word").alias("stem"))
@@ -64,15 +68,17 @@ def extract_terms(df: DataFrame, text_col: str = "content",
     preference = (F.when(F.col("_noun") == 1, F.col("rank"))
                   .when(F.col("_noun").isNull() & (F.col("rank") > 0), 1000 + F.col("rank"))
                   .when(F.col("_noun").isNull(), F.lit(2000)))
-    ranked = (cands.withColumn("_other", known_other).withColumn("_pref", preference)
-              .where((F.col("_other") == 0) & F.col("_pref").isNotNull()))
+    # Dropped candidates stay as rows (marked not kept) so that a review whose
+    # tokens are all dropped still yields its empty list.
+    keep = (known_other == 0) & preference.isNotNull() & F.col("stem").isNotNull()
+    ranked = cands.withColumn("_keep", keep).withColumn(
+        "_pref", F.when(F.col("_keep"), preference).otherwise(F.lit(1 << 30)))
     chosen = (ranked.withColumn("_r", F.row_number().over(token.orderBy("_pref")))
               .where("_r = 1"))
-    grouped = chosen.groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("_s"))
+    kept = F.when(F.col("_keep"), F.struct("pos", "stem"))
+    grouped = chosen.groupBy("review_id").agg(F.array_sort(F.collect_list(kept)).alias("_s"))
     nouns = F.coalesce(F.transform("_s", lambda s: s["stem"]), F.array().cast("array<string>"))
-    return (df.select("review_id").join(grouped, "review_id", "left")
-            .select("review_id", nouns.alias(out)))
+    return grouped.select("review_id", nouns.alias(out))
 
 
 def tagged_words(review_tags: DataFrame) -> DataFrame:

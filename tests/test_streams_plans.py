@@ -138,3 +138,14 @@ def test_current_records_ignore_partitioning(spark, rows):
     many = table(current_records(df.repartition(7, "content")).collect())
     assert one == many
     assert len(one) == len({r[0] for r in rows})
+
+
+def test_extract_terms_keeps_every_review(spark):
+    # Made-up review texts and tagged words for the test.
+    texts = spark.createDataFrame(
+        [(1, None), (2, ""), (3, "abc 123"), (4, "쮸까도 느리지만 ㅋㅋ 새툦"), (5, "느리지만")],
+        "review_id long, content string")
+    words = spark.createDataFrame([("쮸까", True), ("느리지만", False)],
+                                  "word string, is_noun boolean")
+    got = {r["review_id"]: r["nouns"] for r in extract_terms(texts, known_words=words).collect()}
+    assert got == {1: [], 2: [], 3: [], 4: ["쮸까", "새툦"], 5: []}
