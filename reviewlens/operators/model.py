@@ -41,7 +41,7 @@ SPLIT_BUCKET_ROWS = 1_000_000
 
 
 def exact_split(df: DataFrame, test: float = 0.2, seed: int = 42,
-                id_col: str = "review_id") -> DataFrame:
+                id_col: str = "review_id", n_rows: int | None = None) -> DataFrame:
     """Add ``is_test``: true for the first ``ceil(test * N)`` rows ordered by the
     hex md5 of ``'<seed>:<id>'``, ties by id (ids are unique per row).
 
@@ -51,7 +51,7 @@ def exact_split(df: DataFrame, test: float = 0.2, seed: int = 42,
     bucket holding position k, a bounded top-k inside that bucket gives the
     exact boundary key, and the split is then a per-row comparison.
     """
-    n = df.count()
+    n = df.count() if n_rows is None else n_rows
     k = math.ceil(test * n - 1e-9)
     key = F.md5(split_key(id_col, seed))
     if k <= 0:

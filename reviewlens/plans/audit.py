@@ -48,7 +48,7 @@ def train_sentiment(spark: SparkSession, prepared_df: DataFrame, folder: str,
     vocab = materialize(FT.top_terms(stats, size).select("term", "term_index", "n", "doc_freq"),
                         folder, "vocabulary")
     terms, doc_freq = FT.collect_vocabulary(vocab, size)
-    split = M.exact_split(labeled)
+    split = M.exact_split(labeled, n_rows=n_docs)
     feats = FT.tfidf_vectors(split, terms, doc_freq, n_docs) if terms else \
         split.withColumn("features", F.lit(None))
     train = feats.where(~F.col("is_test"))
