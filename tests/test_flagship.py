@@ -96,3 +96,31 @@ def test_model_is_the_exact_optimum(trained):
     assert set(got) == set(vocab)
     fitted = np.array([got[t] for t in vocab])
     assert np.all((np.abs(fitted - exact) <= 1e-4) | (np.abs(fitted - exact) <= 1e-3 * np.abs(exact)))
+
+
+def test_holdout_margins_match_python(trained):
+    prep, run, _ = trained
+    import regex
+
+    from reviewlens.operators.model import load_logistic
+
+    model = load_logistic(run.model_path)
+    weights = {r["term"]: (r["coefficient"], r["doc_freq"]) for r in run.coefficients.collect()}
+    rows = {r["review_id"]: r for r in prep.where("label IS NOT NULL").collect()}
+    n = len(rows)
+    token = regex.compile(r"[\p{L}\p{N}_]{2,}")
+    got = run.predictions.collect()
+    assert len(got) == math.ceil(0.2 * n) == run.n_test
+    hits = 0
+    for p in got:
+        counts: dict[str, int] = defaultdict(int)
+        for t in token.findall(rows[p["review_id"]]["filtered_nouns_str"].lower()):
+            if t in weights:
+                counts[t] += 1
+        raw = {t: c * (math.log((n + 1) / (weights[t][1] + 1)) + 1) for t, c in counts.items()}
+        norm = math.sqrt(sum(v * v for v in raw.values())) or 1.0
+        margin = sum(weights[t][0] * v / norm for t, v in raw.items()) + model.intercept
+        assert p["margin"] == pytest.approx(margin, abs=1e-9)
+        assert p["prediction"] == (1 if margin > 0 else 0)
+        hits += p["prediction"] == p["label"]
+    assert run.accuracy == pytest.approx(hits / len(got))
