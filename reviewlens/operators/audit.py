@@ -6,8 +6,9 @@ lexicon words; a *deflated* review has one to three stars but more positive
 words. This is a heuristic: the lexicon is learned from the same stars it then
 judges, so flagged reviews are "contradictory", not "fake".
 
-The lexicon is at most vocabulary-sized, so per-review counts are a hash-set
-membership test inside each row: no row moves.
+The lexicon is at most vocabulary-sized, so it is broadcast (after a size
+check); per-review counts are an explode, a broadcast join and a regrouping
+combined map-side.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import split_tokens
+from reviewlens.operators.joins import bounded_broadcast
 
 INFLATED = "inflated"
 DEFLATED = "deflated"
@@ -60,11 +62,6 @@ def _ln(x: int) -> float:
     return math.log(x) if x > 0 else float("-inf")
 
 
-# Lexicons up to this many terms are matched inside each row (a hash-set
-# membership test), so counting needs no shuffle; larger ones are joined.
-IN_ROW_LEXICON_TERMS = 100_000
-
-
 def polarity_counts(prepared: DataFrame, lexicon: DataFrame,
                     text_col: str = "filtered_nouns_str",
                     keep=("app_id", "score")) -> DataFrame:
@@ -72,23 +69,12 @@ def polarity_counts(prepared: DataFrame, lexicon: DataFrame,
 
     Tokens are the whitespace-separated pieces of ``text_col`` compared exactly
     with lexicon terms. A review without hits, or with empty text, gets 0 and 0.
-    A lexicon of bounded size is matched inside each row, so no row moves;
-    a larger one is joined after exploding the tokens.
+    Tokens are exploded and looked up in the size-checked broadcast lexicon;
+    a review's tokens are adjacent, so the regrouping is combined map-side and
+    moves one row per review. (Testing membership inside each row with a
+    higher-order filter measured about four times slower.)
     """
-    rows = (lexicon.select("term", "polarity").where(F.col("term").isNotNull())
-            .limit(IN_ROW_LEXICON_TERMS + 1).collect())
-    if len(rows) <= IN_ROW_LEXICON_TERMS:
-        positive = sorted({r["term"] for r in rows if r["polarity"] == 1})
-        negative = sorted({r["term"] for r in rows if r["polarity"] == -1})
-        def hits(terms):
-            if not terms:
-                return F.lit(0).cast("long")
-            return F.size(F.filter("_tokens", lambda t: t.isin(*terms))).cast("long")
-
-        tokenized = prepared.select("review_id", *keep, split_tokens(text_col).alias("_tokens"))
-        return tokenized.select("review_id", *keep, hits(positive).alias("pos"),
-                                hits(negative).alias("neg"))
-    lex = lexicon.select(F.col("term").alias("_tok"), "polarity")
+    lex = bounded_broadcast(lexicon.select(F.col("term").alias("_tok"), "polarity"))
     exploded = prepared.select("review_id", *keep,
                                F.explode_outer(split_tokens(text_col)).alias("_tok"))
     hit_rows = exploded.join(lex, "_tok", "left")

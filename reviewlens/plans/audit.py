@@ -106,10 +106,13 @@ def audit_prepared(prep: DataFrame, run: SentimentRun, folder: str,
     judge.
     """
     lexicon = materialize(A.polarity_lexicon(run.coefficients), folder, "lexicon")
-    counts = A.polarity_counts(prep, lexicon, keep=("app_id", "score", "filtered_nouns_str"))
-    flags = materialize(A.flag_contradictions(counts), folder, "flags")
+    flags = materialize(A.flag_contradictions(A.polarity_counts(prep, lexicon)), folder, "flags")
     if show_examples:
-        examples = A.contradiction_examples(flags)
+        # Pick the few examples first, then fetch their nouns through a
+        # broadcast of those ids, so the prepared table is not shuffled.
+        picked = A.contradiction_examples(flags)
+        examples = prep.select("review_id", "filtered_nouns_str").join(
+            F.broadcast(picked), "review_id")
         for row in examples.orderBy("flag", "rank").collect():
             report(f"{row['flag']} example {row['rank']}: review {row['review_id']}, "
                    f"{row['score']} stars: {row['filtered_nouns_str']}")

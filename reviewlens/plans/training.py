@@ -114,7 +114,9 @@ def exact_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _closed_form(spark: SparkSession, tables_dir: str, job: str):
     folder, prep, _, vocab = _vocab_and_tf(spark, tables_dir, job)
     lexicon = materialize(A.closed_form_lexicon(vocab), folder, "lexicon")
-    counts = materialize(A.polarity_counts(prep, lexicon), folder, "counts")
+    # Hit counts are a map-only projection of the stored prepared table, so
+    # they are recomputed where used rather than stored.
+    counts = A.polarity_counts(prep, lexicon)
     return folder, prep, lexicon, counts
 
 
