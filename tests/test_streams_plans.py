@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -147,3 +148,24 @@ def test_extract_terms_keeps_every_review(spark):
                                   "word string, is_noun boolean")
     got = {r["review_id"]: r["nouns"] for r in extract_terms(texts, known_words=words).collect()}
     assert got == {1: [], 2: [], 3: [], 4: ["쮸까", "새툦"], 5: []}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_review_stream_any_order_and_batches(spark, small_dir, scratch, seed):
+    import random
+
+    rows = Tables(spark, small_dir).store_reviews.collect()
+    rng = random.Random(seed)
+    rng.shuffle(rows)
+    cuts = sorted(rng.sample(range(1, len(rows)), 4))
+    parts = [rows[a:b] for a, b in zip([0] + cuts, cuts + [len(rows)])]
+    source = os.path.join(scratch, "landing")
+    stream = ReviewStream(spark, os.path.join(scratch, "state"), n_buckets=8)
+    for i, part in enumerate(parts):
+        write_part(landed(spark, part), source, f"part{i}")
+        if i == 2:
+            stream.run(source, max_files_per_trigger=1)   # stop midway, then resume
+    stream.run(source, max_files_per_trigger=2)
+    expected = canonical_reviews(current_records(Tables(spark, small_dir).store_reviews))
+    got = stream.reviews().select(*expected.columns)
+    assert table(got.collect()) == table(expected.collect())
