@@ -169,3 +169,39 @@ def test_review_stream_any_order_and_batches(spark, small_dir, scratch, seed):
     expected = canonical_reviews(current_records(Tables(spark, small_dir).store_reviews))
     got = stream.reviews().select(*expected.columns)
     assert table(got.collect()) == table(expected.collect())
+
+
+def test_incremental_jobs_equal_batch_results(spark, small_dir):
+    from reviewlens.plans import streams, training
+
+    incremental = streams.incremental_prepare_reviews(spark, small_dir)
+    batch = training.prepare_training_reviews(spark, small_dir).select(*incremental.columns)
+    assert table(incremental.collect()) == table(batch.collect())
+
+    merged = streams.upsert_refetched_reviews(spark, small_dir)
+    records = Tables(spark, small_dir).store_reviews
+    span = records.groupBy("review_id").agg(F.min("fetched_at").alias("first_fetched_at"),
+                                            F.max("fetched_at").alias("last_fetched_at"))
+    expected = current_records(records).join(span, "review_id").select(*merged.columns)
+    assert table(merged.collect()) == table(expected.collect())
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_noun_stream_any_order_and_batches(spark, small_dir, scratch, seed):
+    import random
+
+    from reviewlens.operators.stats import term_counts
+
+    rows = Tables(spark, small_dir).review_tags.collect()
+    rng = random.Random(seed)
+    rng.shuffle(rows)
+    cuts = sorted(rng.sample(range(1, len(rows)), 3))
+    source = os.path.join(scratch, "tags")
+    stream = NounStream(spark, os.path.join(scratch, "state"), n_buckets=8)
+    for i, (a, b) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+        write_part(spark.createDataFrame(rows[a:b], REVIEW_TAGS), source, f"p{i}")
+        if i == 1:
+            stream.run(source, max_files_per_trigger=1)
+    stream.run(source)
+    expected = term_counts(nouns_from_tags(Tables(spark, small_dir).review_tags))
+    assert table(stream.noun_counts().collect()) == table(expected.collect())
