@@ -205,3 +205,19 @@ def test_noun_stream_any_order_and_batches(spark, small_dir, scratch, seed):
     stream.run(source)
     expected = term_counts(nouns_from_tags(Tables(spark, small_dir).review_tags))
     assert table(stream.noun_counts().collect()) == table(expected.collect())
+
+
+def test_bounded_broadcast_falls_back_to_shuffle(spark):
+    from reviewlens.operators.joins import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(100).withColumnRenamed("id", "k")
+        small = spark.range(5).withColumnRenamed("id", "k")
+        hinted = big.join(bounded_broadcast(small, max_rows=10), "k")
+        unhinted = big.join(bounded_broadcast(small, max_rows=3), "k")
+        assert "BroadcastHashJoin" in plan_of(hinted)
+        assert "BroadcastHashJoin" not in plan_of(unhinted)
+        assert hinted.count() == unhinted.count() == 5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
