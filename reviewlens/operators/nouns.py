@@ -59,7 +59,10 @@ def extract_terms(df: DataFrame, text_col: str = "content",
     if known_words is not None:
         words = bounded_broadcast(known_words.groupBy(F.col("word").alias("stem"))
                                   .agg(F.max(F.col("is_noun").cast("int")).alias("_noun")))
-        cands = cands.join(words, "stem", "left")
+        # Rows without a stem (reviews without Hangul) skip the join: a null
+        # key would send them all to one task if the join shuffles.
+        cands = cands.where(F.col("stem").isNotNull()).join(words, "stem", "left").unionByName(
+            cands.where(F.col("stem").isNull()).withColumn("_noun", F.lit(None).cast("int")))
     else:
         cands = cands.withColumn("_noun", F.lit(None).cast("int"))
     token = Window.partitionBy("review_id", "pos")

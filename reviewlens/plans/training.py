@@ -218,12 +218,19 @@ def encode_prepared(prep: DataFrame, max_len: int = ENCODE_MAX_LEN) -> DataFrame
     counts = occ.groupBy("term").agg(F.count("*").alias("n"))
     ids = global_position(counts, [F.col("n").desc(), F.col("term")], out="_rank").select(
         "term", (F.col("_rank") + 1).cast("int").alias("id"))
-    head = prep.select("review_id", F.posexplode(F.slice("filtered_nouns", 1, max_len))
+    # Outer explode keeps reviews without nouns (one row, no term), so every
+    # review reaches the regrouping without a join back to the prepared rows.
+    head = prep.select("review_id", F.posexplode_outer(F.slice("filtered_nouns", 1, max_len))
                        .alias("pos", "term"))
-    coded = head.join(ids, "term").groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("_ids"))
+    # Rows without a term skip the join: a null key would send them all to
+    # one join task.
+    looked_up = head.where(F.col("term").isNotNull()).join(ids, "term", "left").unionByName(
+        head.where(F.col("term").isNull()).withColumn("id", F.lit(None).cast("int")))
+    coded = looked_up.groupBy("review_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("pos", "id"))))
+        .alias("_ids"))
     real = F.coalesce(F.transform("_ids", lambda x: x["id"]), F.array().cast("array<int>"))
-    out = prep.select("review_id").join(coded, "review_id", "left").withColumn("_real", real)
+    out = coded.withColumn("_real", real)
     pad = F.array_repeat(F.lit(0), F.lit(max_len) - F.size("_real"))
     return out.select(
         "review_id",
