@@ -126,3 +126,24 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == datetime.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_cleaning_properties_on_random_text(spark):
+    import random
+    import re
+
+    rng = random.Random(11)
+    # Made-up mixed-script strings: syllables, compatibility and decomposed
+    # jamo, Latin, full-width letters, digits, emoji and whitespace.
+    alphabet = (["가", "힣", "ㄱ", "ㅣ", "ᄀ", "ᅡ", "a", "Z", "Ｗ", "7", "😀", " ", "\n", "\t", "!"])
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(200)]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    once = keep_script(F.col("v"))
+    rows = df.select("v", once.alias("k"), keep_script(once).alias("kk"),
+                     blank_non_script(F.col("v")).alias("b")).collect()
+    allowed = re.compile("^[ ㄱ-ㅣ가-힣]*$")
+    for r in rows:
+        assert r["k"] == r["kk"] and allowed.match(r["k"])
+        assert len(r["b"]) == len(r["v"])
+        assert all(c == " " or "가" <= c <= "힣" for c in r["b"])
+        assert all(b == c for b, c in zip(r["b"], r["v"]) if "가" <= c <= "힣")
