@@ -32,3 +32,26 @@ def test_hashed_model_reports_true_buckets(spark, small_dir):
     assert 0.0 <= out[0]["accuracy"] <= 1.0
     for r in out:
         assert r["bucket"] == murmur3_32(r["term"].encode("utf-8")) % 10_000
+
+
+def test_length_quantiles_within_rank_bound(spark, small_dir):
+    from collections import defaultdict
+
+    from reviewlens.operators.records import current_records
+    from reviewlens.plans.reports import approx_review_length_quantiles
+    from reviewlens.sources.tables import Tables
+
+    lengths = defaultdict(list)
+    for r in current_records(Tables(spark, small_dir).store_reviews).collect():
+        if r["content"] is not None:
+            lengths[r["app_id"]].append(len(r["content"]))
+    for row in approx_review_length_quantiles(spark, small_dir).collect():
+        values = sorted(lengths[row["app_id"]])
+        n = len(values)
+        assert row["n"] == n
+        slack = max(1.0, 0.01 * n)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo = sum(1 for v in values if v < row[col])
+            hi = sum(1 for v in values if v <= row[col])
+            assert row[col] in values
+            assert lo - slack <= q * n <= hi + slack
