@@ -55,3 +55,32 @@ def test_length_quantiles_within_rank_bound(spark, small_dir):
             hi = sum(1 for v in values if v <= row[col])
             assert row[col] in values
             assert lo - slack <= q * n <= hi + slack
+
+
+def test_noun_sketches_within_bounds(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.records import current_records, nouns_from_tags
+    from reviewlens.plans.reports import (approx_distinct_nouns_by_app, approx_top_nouns,
+                                          ranked_noun_counts)
+    from reviewlens.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    occ = (nouns_from_tags(t.review_tags)
+           .join(current_records(t.store_reviews).select("review_id", "app_id"), "review_id")
+           .select("app_id", F.explode("nouns").alias("w")))
+    exact = {r["app_id"]: r["c"] for r in
+             occ.groupBy("app_id").agg(F.countDistinct("w").alias("c")).collect()}
+    for r in approx_distinct_nouns_by_app(spark, small_dir).collect():
+        e = exact[r["app_id"]]
+        assert abs(r["approx_distinct"] - e) <= (5 if e < 100 else 0.1 * e)
+    counts = {r["term"]: r["n"] for r in ranked_noun_counts(spark, small_dir).collect()}
+    total = sum(counts.values())
+    kth = sorted(counts.values(), reverse=True)[min(100, len(counts)) - 1]
+    approx = {r["term"]: r["approx_n"] for r in approx_top_nouns(spark, small_dir).collect()}
+    assert len(approx) == min(100, len(counts))
+    for term, n in approx.items():
+        assert abs(n - counts.get(term, 0)) <= 0.001 * total
+    for term, n in counts.items():
+        if n - kth > 0.002 * total:
+            assert term in approx
