@@ -46,16 +46,16 @@ def _features(column) -> list[np.ndarray]:
     return out
 
 
-def train(rows: list[np.ndarray], labels: np.ndarray, passes: int = 3, alpha: float = 0.3,
+def train(rows: list[np.ndarray], labels: np.ndarray, updates: int = 20_000, alpha: float = 0.3,
           beta: float = 1.0, l1: float = 0.05, l2: float = 1.0, seed: int = 1) -> np.ndarray:
-    """FTRL-Proximal over the rows in a seeded random order; the last weight is the intercept."""
+    """FTRL-Proximal over the rows in seeded random orders, as often as makes ``updates``; the last weight is the intercept."""
     z, n = np.zeros(WEIGHTS + 1), np.zeros(WEIGHTS + 1)
 
     def weights(at):
         size = np.maximum(np.abs(z[at]) - l1, 0)
         return -np.sign(z[at]) * size / ((beta + np.sqrt(n[at])) / alpha + l2)
 
-    for turn in range(passes):
+    for turn in range(max(1, round(updates / max(len(rows), 1)))):
         for i in np.random.default_rng(seed + turn).permutation(len(rows)):
             at = np.append(rows[i], WEIGHTS)
             value = np.full(len(at), 1 / np.sqrt(len(at)))

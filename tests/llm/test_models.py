@@ -7,7 +7,7 @@ import os
 from reviewlens.llm.language import UNKNOWN, document_languages, identify, learn_languages
 from reviewlens.llm.quality import document_quality, learn_quality, score_quality
 
-ODD = [(1, None), (2, ""), (3, " 12 !? "), (4, "the and of " * 50_000), (5, "der und die"), (5, "der und die")]
+ODD = [(1, None), (2, ""), (3, " 12 !? "), (4, "the and of " * 50_000), (5, "Nicht und die ungkeit schlich der"), (5, "Nicht und die ungkeit schlich der")]
 
 
 def test_languages_of_held_out_documents(spark, data_root):
