@@ -26,7 +26,7 @@ LEARNED_TEXTS = 6000
 LIKELY = 0.7
 
 
-def _features(column) -> list[np.ndarray]:
+def hashed_features(column) -> list[np.ndarray]:
     """Distinct feature places of every text of an Arrow string column."""
     column = column.cast(pa.large_string())
     shape = pc.replace_substring_regex(column, r"\p{Lu}+", "A")
@@ -82,7 +82,7 @@ def learn_quality(labelled: DataFrame, learned: int = LEARNED_TEXTS) -> np.ndarr
     def run(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["label"], pa.array(_features(batch["text"]), pa.list_(pa.int32()))],
+                [batch["doc_id"], batch["label"], pa.array(hashed_features(batch["text"]), pa.list_(pa.int32()))],
                 names=["doc_id", "label", "places"])
 
     rows = labelled.where(drawn).select("doc_id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
@@ -102,7 +102,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         w = shared.value
         for batch in batches:
             sums = np.array([w[at].sum() / np.sqrt(len(at) + 1) + w[-1]
-                             for at in _features(batch["text"])], float)
+                             for at in hashed_features(batch["text"])], float)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(1 / (1 + np.exp(-sums)))], names=["doc_id", "score"])
 
