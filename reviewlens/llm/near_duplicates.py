@@ -12,10 +12,14 @@ group of copies:
 1. one pass over the texts gives each document its set size, a 128-bit digest of
    its set, and its tuples; documents with equal sets become one representative;
 2. only tuples that two representatives share are combined into table keys;
-3. each bucket compares its members with one centre on their full sets, and what
-   the verified links join is not compared again. Buckets that still hold several
-   components go on with four times as many centres each round, up to all of
-   them, so no link between members of a bucket is missed.
+3. each bucket compares its members on their full sets with one centre, the member that
+   meets most others anywhere, and what the verified links join is not compared
+   again. Buckets that still hold several components go on with eight centres, then
+   with all members, so no link between members of a bucket is missed.
+
+In the last step most pairs are not similar enough. A parity sketch tells this without
+their sets: each element flips one of 1024 bits, so two sketches never differ in more bits
+than the sets differ in elements. A pair that differs in too many bits is ruled out for sure.
 
 At the threshold of 0.8 a pair shares a bucket with probability
 ``(1 - (1 - 0.8 ** rows) ** collection) ** 2``: above 0.9997 with the defaults, and
@@ -60,11 +64,13 @@ def _signed(batch, width: int, collection: int, rows: int) -> pa.RecordBatch:
     masks = rng.integers(0, 2**63, (n, 1), dtype=np.uint64) * np.uint64(2)
     factors = rng.integers(0, 2**63, (n, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     place = np.arange(2 * collection, dtype=np.uint64)
-    sizes, high, low, keys = [], [], [], []
+    sizes, high, low, keys, parity = [], [], [], [], []
     for found in _distinct_shingles(batch["text"], width):
         sizes.append(len(found))
         high.append(found.sum(dtype=np.uint64))
         low.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
+        odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+        parity.append(np.packbits(odd.astype(bool)).view(np.int64))
         if len(found):
             tuples = _smallest(found, masks, factors).reshape(2 * collection, rows)
             key = place.copy()
@@ -76,17 +82,18 @@ def _signed(batch, width: int, collection: int, rows: int) -> pa.RecordBatch:
     as_long = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
     return pa.RecordBatch.from_arrays(
         [batch["doc_id"], pa.array(sizes, pa.int64()), as_long(high), as_long(low),
-         pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n", "high", "low", "tuples"])
+         pa.array(keys, pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
+        names=["doc_id", "n", "high", "low", "tuples", "parity"])
 
 
 def signatures(docs: DataFrame, width: int, collection: int, rows: int) -> DataFrame:
-    """Per document: size and digest of its shingle set, and its MinHash tuples."""
+    """Per document: size, digest and parity sketch of its shingle set, and its MinHash tuples."""
     def run(batches):
         for batch in batches:
             yield _signed(batch, width, collection, rows)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n long, high long, low long, tuples array<long>")
+        run, "doc_id long, n long, high long, low long, tuples array<long>, parity array<long>")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -146,14 +153,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     filled = signed.where("n > 0")
     classes = filled.groupBy("n", "high", "low").agg(F.min("doc_id").alias("rep"))
     reps = (signed.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-            .select("doc_id", "n", "tuples"))
+            .select("doc_id", "n", "tuples", "parity"))
     buckets = _buckets(reps, collection)
     needed = buckets.select("doc_id").distinct()
     sets = fixed(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), width))
 
-    # First round: one centre for each bucket, the same one wherever it is a member.
-    order = F.struct(F.xxhash64("doc_id").alias("h"), F.col("doc_id"), F.col("n"))
-    centres = buckets.groupBy("bucket").agg(F.min(order).alias("c"))
+    # First round: one centre for each bucket, and as far as possible the same one in all.
+    met = buckets.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    order = F.struct("met", F.xxhash64("doc_id").alias("h"), "doc_id", "n")
+    centres = buckets.join(met, "doc_id").groupBy("bucket").agg(F.max(order).alias("c"))
     pairs = (buckets.join(centres, "bucket")
              .select(F.col("c.doc_id").alias("a"), F.col("doc_id").alias("b"),
                      F.col("c.n").alias("na"), F.col("n").alias("nb")))
@@ -162,33 +170,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     links = fixed(_verified(pairs.where(close).select("a", "b").distinct(), sets, percent))
     found = connected(links, "a", "b")
 
-    share, before = 4, 0
-    while True:
+    # Sets of na and nb elements that are similar enough differ in at most so many elements.
+    apart = (100 - percent) * (F.col("na") + F.col("nb")) / (100 + percent)
+    bits = sum((F.bit_count(F.get("pa", F.lit(k)).bitwiseXOR(F.get("pb", F.lit(k)))) for k in range(16)), F.lit(0))
+    sketches = reps.select("doc_id", "parity")
+    for share in (8, None):
         placed = (buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         mixed = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                  .where("x != y").select("bucket"))
-        # A member is a centre once its place in [0, size) lies below the share.
-        turn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30) * F.col("size")
-        open_ = fixed(placed.join(mixed, "bucket").withColumn("turn", turn).where(F.col("size") > before))
-        if open_.isEmpty():
+        left = fixed(placed.join(mixed, "bucket").join(sketches, "doc_id"))
+        if left.isEmpty():
             break
-        centre = open_.where((F.col("turn") < share) & (F.col("turn") >= before)).select(
-            "bucket", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-        more = (centre.join(open_.select("bucket", F.col("doc_id").alias("b"), F.col("n").alias("nb"),
-                                         F.col("component").alias("cb"), F.col("turn").alias("tb")), "bucket")
-                .where(close & (F.col("ca") != F.col("cb")) & (F.col("tb") >= before))
+        chosen = F.lit(True) if share is None else (
+            F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30) * F.col("size") < share)
+        def side(rows: DataFrame, x: str) -> DataFrame:
+            return rows.select("bucket", F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"),
+                               F.col("component").alias(f"c{x}"), F.col("parity").alias(f"p{x}"))
+
+        more = (side(left.where(chosen), "a").join(side(left, "b"), "bucket").where(close & (F.col("ca") != F.col("cb")) & (bits <= apart))
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         new = fixed(_verified(more, sets, percent))
         if not new.isEmpty():
             links = links.union(new)
             found = connected(links, "a", "b")
-        before, share = share, share * 4
 
     groups = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "n", "high", "low", F.coalesce("component", "rep").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
-    return (signed.drop("tuples").join(groups, ["n", "high", "low"], "left")
+    return (signed.drop("tuples", "parity").join(groups, ["n", "high", "low"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
                     (component == F.col("doc_id")).alias("kept")))
 
