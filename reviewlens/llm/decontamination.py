@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.shared import fixed, texts
-from reviewlens.llm.words import hashed_words
+from reviewlens.llm.words import hashed_words, small_batches
 from reviewlens.sources.tables import table_path
 
 STRIDE = 24  # a passage is two strides of words; the next one starts one stride later
@@ -66,7 +66,7 @@ def _encoded(docs: DataFrame, items: Items) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, _, _, bounds = hashed_words(batch["text"])
             codes = shared.value.encode(hashes)
             yield pa.RecordBatch.from_arrays(

@@ -25,7 +25,7 @@ BUCKETS = 1 << 14
 LANDMARKS = 128
 LEARNED_TEXTS = 400  # expected number for each language
 _PIECE = 1 << 18
-_ROWS = 512
+_ROWS = 128
 UNKNOWN = "und"
 
 

@@ -3,12 +3,14 @@
 A document need not belong to one domain. A classifier learned from a labelled table gives
 each text its probabilities of the domains, and a document's tokens count towards them in
 these shares. Each document then gets a rate: how often it is to be used. Rates start at
-one and are fitted by least squares, by gradient steps that never go below zero, until the
-expected tokens of each domain match the targets. Documents of the same probabilities get
-the same rate, whatever their length.
+one and are fitted by least squares until the expected tokens of each domain match the
+targets. Gradient steps are summed, and the sum is projected to rates of at least zero (lazy
+projection). Documents of the same probabilities get the same rate, whatever their length.
 
 A step needs only the current totals of each domain. Every pass over the corpus works out
-the rates anew from the steps so far, so no rate is stored or shuffled.
+the rates anew from the summed steps, one number for each domain, so no rate is stored
+or shuffled. A small penalty on leaving the rate of one keeps rates bounded where targets
+are out of reach.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.quality import WEIGHTS, hashed_features, train
 from reviewlens.llm.shared import fixed, texts
-from reviewlens.llm.words import hashed_words
+from reviewlens.llm.words import hashed_words, small_batches
 from reviewlens.sources.tables import table_path
 
 LEARNED_TEXTS = 6000
@@ -41,7 +43,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], learned: int = LEARNE
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < min(1.0, learned / max(total, 1))
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["domain"], pa.array(hashed_features(batch["text"]), pa.list_(pa.int32()))],
                 names=["doc_id", "domain", "places"])
@@ -64,10 +66,10 @@ def posteriors(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batches):
         w = shared.value
-        for batch in batches:
-            odds = np.array([w[at].sum(axis=0) / np.sqrt(len(at) + 1) + w[-1]
+        for batch in small_batches(batches):
+            odds = np.array([w[at].sum(axis=0) + w[-1]
                              for at in hashed_features(batch["text"])]).reshape(-1, w.shape[1])
-            each = 1 / (1 + np.exp(-odds))
+            each = 1 / (1 + np.exp(-np.clip(odds, -12, 12)))
             each /= each.sum(axis=1, keepdims=True)
             tokens = np.diff(hashed_words(batch["text"])[3])
             yield pa.RecordBatch.from_arrays(
@@ -77,43 +79,49 @@ def posteriors(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens long, shares array<double>")
 
 
-def _rates(shares: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    rates = np.ones(len(shares))
-    for step in steps:
-        rates = np.maximum(0.0, rates - shares @ step)
-    return rates
+def _rates(shares: np.ndarray, moved: np.ndarray) -> np.ndarray:
+    return np.maximum(0.0, 1.0 - shares @ moved)
 
 
-def fit_steps(parts: DataFrame, targets: np.ndarray, most: int = 25, close: float = 1e-4) -> list[np.ndarray]:
-    """Gradient steps after which the domains' expected tokens match ``targets`` (shares of all tokens).
+def fit_rates(parts: DataFrame, targets: np.ndarray, penalty: float = 1e-3, most: int = 25,
+              close: float = 1e-5) -> np.ndarray:
+    """Summed gradient steps after which the expected tokens match ``targets`` (shares of all tokens).
 
+    A document's rate is one less its domain probabilities times these, and at least zero.
     Each step is scaled by the curvature that the documents still in use have, so domains
-    of few tokens settle as fast as large ones. Targets out of reach are met as closely
-    as rates allow.
+    of few tokens settle as fast as large ones; a step that makes things worse is halved.
     """
-    n, steps = len(targets), []
-
-    def totals(batches):
-        for batch in batches:
-            shares = np.stack(batch["shares"].to_list()) if len(batch) else np.zeros((0, n))
-            tokens, rates = batch["tokens"].to_numpy(float), _rates(shares, steps)
-            used = shares * (tokens * (rates > 0))[:, None]
-            yield pd.DataFrame([[tokens.sum(), *(shares.T @ (tokens * rates)), *(shares.T @ used).ravel()]],
-                               columns=names)
-
+    n, moved = len(targets), np.zeros(len(targets))
     names = ["all", *(f"s{k}" for k in range(n)), *(f"c{k}" for k in range(n * n))]
-    schema = ", ".join(f"`{c}` double" for c in names)
+
+    def totals_at(moved):
+        def run(batches):
+            for batch in batches:
+                shares = np.stack(batch["shares"].to_list()) if len(batch) else np.zeros((0, n))
+                tokens, rates = batch["tokens"].to_numpy(float), _rates(shares, moved)
+                used = shares * (tokens * (rates > 0))[:, None]
+                yield pd.DataFrame([[tokens.sum(), *(shares.T @ (tokens * rates)), *(shares.T @ used).ravel()]],
+                                   columns=names)
+
+        sums = parts.select("tokens", "shares").mapInPandas(run, ", ".join(f"{c} double" for c in names))
+        sums = sums.agg(*[F.sum(c).alias(c) for c in names]).first()
+        values = np.array(sums, float) / sums["all"] if sums["all"] else np.zeros(len(names))
+        return values[1:n + 1] - targets - penalty * moved, values[n + 1:].reshape(n, n)
+
+    off, curve = totals_at(moved)
+    if not curve.any():
+        return moved
+    step = np.linalg.solve(curve + penalty * np.eye(n), off)
     for _ in range(most):
-        sums = parts.select("tokens", "shares").mapInPandas(totals, schema).agg(*[F.sum(c).alias(c) for c in names]).first()
-        if not sums["all"]:
-            break
-        values = np.array(sums, float) / sums["all"]
-        off = values[1:n + 1] - targets
+        new_off, new_curve = totals_at(moved + step)
+        if np.linalg.norm(new_off) > np.linalg.norm(off):
+            step = step / 2
+            continue
+        moved, off = moved + step, new_off
         if np.abs(off).max() < close:
             break
-        curve = values[n + 1:].reshape(n, n)
-        steps = [*steps, np.linalg.solve(curve + 1e-6 * np.eye(n), off)]
-    return steps
+        step = np.linalg.solve(new_curve + penalty * np.eye(n), off)
+    return moved
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
@@ -126,11 +134,11 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TAR
     domains = sorted(targets)
     wanted = np.array([targets[d] for d in domains], float)
     parts = fixed(posteriors(docs, learn_domains(labelled, domains)))
-    steps = fit_steps(parts, wanted / wanted.sum())
+    moved = fit_rates(parts, wanted / wanted.sum())
 
     @F.pandas_udf("double")
     def rate(shares: pd.Series) -> pd.Series:
-        return pd.Series(_rates(np.stack(shares.to_list()), steps) if len(shares) else [], dtype=float)
+        return pd.Series(_rates(np.stack(shares.to_list()), moved) if len(shares) else [], dtype=float)
 
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return (parts.withColumn("rate", rate("shares"))

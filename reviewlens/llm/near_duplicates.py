@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected
 from reviewlens.llm.shared import fixed, texts
-from reviewlens.llm.words import hashed_words, mix, shingles
+from reviewlens.llm.words import hashed_words, mix, shingles, small_batches
 
 COLLECTION, ROWS = 9, 2
 _PIECE = 1 << 16
@@ -99,7 +99,7 @@ def signatures(docs: DataFrame, width: int, collection: int, rows: int) -> DataF
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """Per document: all its distinct shingle hashes."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [x.view(np.int64) for x in _distinct_shingles(batch["text"], width)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "found"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.shared import is_held_out, texts
-from reviewlens.llm.words import hashed_words, mix
+from reviewlens.llm.words import hashed_words, mix, small_batches
 from reviewlens.sources.tables import table_path
 
 WEIGHTS = 1 << 18
@@ -47,21 +47,19 @@ def hashed_features(column) -> list[np.ndarray]:
 
 
 def train(rows: list[np.ndarray], labels: np.ndarray, updates: int = 20_000, alpha: float = 0.3,
-          beta: float = 1.0, l1: float = 0.05, l2: float = 1.0, seed: int = 1) -> np.ndarray:
+          beta: float = 1.0, l1: float = 8.0, seed: int = 1) -> np.ndarray:
     """FTRL-Proximal over the rows in seeded random orders, as often as makes ``updates``; the last weight is the intercept."""
     z, n = np.zeros(WEIGHTS + 1), np.zeros(WEIGHTS + 1)
 
     def weights(at):
         size = np.maximum(np.abs(z[at]) - l1, 0)
-        return -np.sign(z[at]) * size / ((beta + np.sqrt(n[at])) / alpha + l2)
+        return -np.sign(z[at]) * size * alpha / (beta + np.sqrt(n[at]))
 
     for turn in range(max(1, round(updates / max(len(rows), 1)))):
         for i in np.random.default_rng(seed + turn).permutation(len(rows)):
             at = np.append(rows[i], WEIGHTS)
-            value = np.full(len(at), 1 / np.sqrt(len(at)))
-            value[-1] = 1
             w = weights(at)
-            slope = (1 / (1 + np.exp(-np.clip(w @ value, -30, 30))) - labels[i]) * value
+            slope = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
             step = (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / alpha
             z[at] += slope - step * w
             n[at] += slope * slope
@@ -80,7 +78,7 @@ def learn_quality(labelled: DataFrame, learned: int = LEARNED_TEXTS) -> np.ndarr
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < min(1.0, learned / total)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["label"], pa.array(hashed_features(batch["text"]), pa.list_(pa.int32()))],
                 names=["doc_id", "label", "places"])
@@ -100,11 +98,10 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batches):
         w = shared.value
-        for batch in batches:
-            sums = np.array([w[at].sum() / np.sqrt(len(at) + 1) + w[-1]
-                             for at in hashed_features(batch["text"])], float)
+        for batch in small_batches(batches):
+            sums = np.array([w[at].sum() + w[-1] for at in hashed_features(batch["text"])], float)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(1 / (1 + np.exp(-sums)))], names=["doc_id", "score"])
+                [batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 

@@ -56,6 +56,20 @@ def utf8(column) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches, most: int = 2 << 20):
+    """Cut Arrow batches so that their texts have about ``most`` bytes, or one row.
+
+    Scratch arrays take several times the size of the text they are made from.
+    """
+    for batch in batches:
+        _, offsets = utf8(batch["text"])
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def hashed_words(column, fold: bool = True):
     """Hash every word of every text.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from reviewlens.llm.mixture import document_mixture, fit_steps, mix
+from reviewlens.llm.mixture import document_mixture, fit_rates, mix
 
 
 def test_landed_documents_reach_their_targets(spark, small_dir):
@@ -18,12 +18,10 @@ def test_landed_documents_reach_their_targets(spark, small_dir):
 
 def test_unreachable_target_is_met_as_closely_as_possible(spark):
     parts = spark.createDataFrame([(100, [0.9, 0.1]), (300, [0.5, 0.5])], "tokens long, shares array<double>")
-    steps = fit_steps(parts, np.array([1.0, 0.0]))
-    rates = [1.0, 1.0]
-    for s in steps:
-        rates = [max(0.0, r - float(np.dot(p, s))) for r, p in zip(rates, ([0.9, 0.1], [0.5, 0.5]))]
+    moved = fit_rates(parts, np.array([1.0, 0.0]), penalty=1e-6)
+    rates = [max(0.0, 1 - float(np.dot(p, moved))) for p in ([0.9, 0.1], [0.5, 0.5])]
     # The least-squares answer over rates of at least zero uses the purer document alone.
-    assert rates[1] < 0.02 and abs(rates[0] - 0.9 / 0.82 * 4) < 0.1
+    assert rates[1] == 0 and abs(rates[0] - 0.9 / 0.82 * 4) < 0.01
 
 
 def test_odd_rows(spark):
