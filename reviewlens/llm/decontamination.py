@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.shared import fixed, texts
+from reviewlens.llm.shared import fixed, in_batches, texts
 from reviewlens.llm.words import hashed_words, small_batches
 from reviewlens.sources.tables import table_path
 
@@ -73,7 +73,7 @@ def _encoded(docs: DataFrame, items: Items) -> DataFrame:
                 [batch["doc_id"], pa.array([codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)],
                                            pa.binary())], names=["doc_id", "codes"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, codes binary")
+    return in_batches(docs.select("doc_id", "text")).mapInArrow(run, "doc_id long, codes binary")
 
 
 def _strides(column):
@@ -99,7 +99,7 @@ def _document_frequencies(encoded: DataFrame, n_terms: int) -> tuple[np.ndarray,
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"term": seen, "n": total[seen]})
 
-    rows = encoded.select("codes").mapInPandas(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    rows = in_batches(encoded.select("codes")).mapInPandas(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     found = rows.toPandas()  # at most one row for each word of the block of items
     total = np.zeros(n_terms + 1)
     total[found["term"]] = found["n"]
@@ -144,7 +144,7 @@ def _product(encoded: DataFrame, idf: np.ndarray, drawn: np.ndarray) -> np.ndarr
 
     schema = "part long, sums binary"
     out = np.zeros(drawn.shape)
-    for row in encoded.select("codes").mapInPandas(run, schema).groupBy("part").applyInPandas(add, schema).collect():
+    for row in in_batches(encoded.select("codes")).mapInPandas(run, schema).groupBy("part").applyInPandas(add, schema).collect():
         piece = np.frombuffer(row.sums, np.float32).reshape(-1, rank)
         out[row.part * 256:row.part * 256 + len(piece)] = piece
     return out * idf[:, None]
@@ -223,7 +223,7 @@ def _search(encoded: DataFrame, items: Items, idf: np.ndarray, basis: np.ndarray
                 out += [(ids_here[d], ids[k], *v) for (d, k), v in best.items()]
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "share_in_order", "cosine", "first_word"])
 
-    return encoded.mapInPandas(
+    return in_batches(encoded).mapInPandas(
         run, "doc_id long, item_id long, share_in_order double, cosine double, first_word long")
 
 

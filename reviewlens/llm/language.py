@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.shared import is_held_out, texts
+from reviewlens.llm.shared import in_batches, is_held_out, texts
 from reviewlens.llm.words import mix
 
 BUCKETS = 1 << 14
@@ -109,7 +109,7 @@ def learn_languages(docs: DataFrame, expected: int = LEARNED_TEXTS) -> LanguageM
                 yield pd.DataFrame({"lang": part["lang"], "bits": [
                     np.packbits(presence(t) > 0).tobytes() for t in part["text"]]})
 
-    sample = (known.where(drawn & F.col("text").isNotNull()).select("lang", "text")
+    sample = (in_batches(known).where(drawn & F.col("text").isNotNull()).select("lang", "text")
               .mapInPandas(bits, "lang string, bits binary").collect())
     sample = sorted((r["lang"], bytes(r["bits"])) for r in sample)
     rows = np.array([np.unpackbits(np.frombuffer(b, np.uint8)) for _, b in sample], np.float32)
@@ -123,7 +123,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text when
     the model has learned no language. Columns of these two names are replaced.
     """
-    docs = docs.drop("lang_pred", "lang_score")
+    docs = in_batches(docs.drop("lang_pred", "lang_score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, lang_score double")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.quality import WEIGHTS, hashed_features, train
-from reviewlens.llm.shared import fixed, texts
+from reviewlens.llm.shared import fixed, in_batches, texts
 from reviewlens.llm.words import hashed_words, small_batches
 from reviewlens.sources.tables import table_path
 
@@ -48,7 +48,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], learned: int = LEARNE
                 [batch["doc_id"], batch["domain"], pa.array(hashed_features(batch["text"]), pa.list_(pa.int32()))],
                 names=["doc_id", "domain", "places"])
 
-    rows = labelled.where(drawn).select("doc_id", "domain", "text").mapInArrow(
+    rows = in_batches(labelled).where(drawn).select("doc_id", "domain", "text").mapInArrow(
         run, "doc_id long, domain string, places array<int>").toArrow().sort_by("doc_id")
     places, named = [np.array(x, np.int64) for x in rows["places"].to_pylist()], np.array(rows["domain"].to_pylist())
     weights = np.zeros((len(domains), WEIGHTS + 1), np.float32)
@@ -76,7 +76,7 @@ def posteriors(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 [batch["doc_id"], pa.array(tokens, pa.int64()), pa.array(list(each), pa.list_(pa.float64()))],
                 names=["doc_id", "tokens", "shares"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens long, shares array<double>")
+    return in_batches(docs.select("doc_id", "text")).mapInArrow(run, "doc_id long, tokens long, shares array<double>")
 
 
 def _rates(shares: np.ndarray, moved: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected
-from reviewlens.llm.shared import fixed, texts
+from reviewlens.llm.shared import fixed, in_batches, texts
 from reviewlens.llm.words import hashed_words, mix, shingles, small_batches
 
 COLLECTION, ROWS = 9, 2
@@ -92,7 +92,7 @@ def signatures(docs: DataFrame, width: int, collection: int, rows: int) -> DataF
         for batch in batches:
             yield _signed(batch, width, collection, rows)
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_batches(docs.select("doc_id", "text")).mapInArrow(
         run, "doc_id long, n long, high long, low long, tuples array<long>, parity array<long>")
 
 
@@ -104,7 +104,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "found"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, found array<long>")
+    return in_batches(docs.select("doc_id", "text")).mapInArrow(run, "doc_id long, found array<long>")
 
 
 def _buckets(reps: DataFrame, collection: int) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.shared import fixed
+from reviewlens.llm.shared import fixed, in_batches
 from reviewlens.sources.tables import table_path
 
 TEMPLATE_PAGES = 10  # pages of one host that share an element of its template
@@ -139,7 +139,7 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) ->
                 keys.append([k for _, _, k in parts])
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "parts": texts, "around": keys})
 
-    parsed = fixed(pages.select("page_id", "url", "html").mapInPandas(
+    parsed = fixed(in_batches(pages.select("page_id", "url", "html")).mapInPandas(
         run, "page_id long, url string, parts array<string>, around array<array<long>>"))
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     elements = (parsed.select("page_id", host.alias("host"), F.explode(F.array_distinct(F.flatten("around"))).alias("key"))

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.shared import texts
+from reviewlens.llm.shared import in_batches, texts
 
 KINDS = ("email", "ip", "card", "phone", "number", "secret", "address")
 _BASE = KINDS[:4]
@@ -178,7 +178,7 @@ def learn_spans(docs: DataFrame) -> frozenset[str]:
                         seen[key] = seen.get(key, 0) + 1
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["votes", "look", "n"])
 
-    rows = (docs.select("text").mapInPandas(run, "votes string, look string, n long")
+    rows = (in_batches(docs.select("text")).mapInPandas(run, "votes string, look string, n long")
             .groupBy("votes", "look").agg(F.sum("n").alias("n")).orderBy("votes", "look").collect())
     if not rows:
         return frozenset()
@@ -215,7 +215,7 @@ def find_personal_data(docs: DataFrame, looks: frozenset[str]) -> DataFrame:
                              hashlib.sha256(_written(base).encode()).hexdigest(), _written(found)))
             yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in _BASE), "base_sha256", "spans"])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_batches(docs.select("doc_id", "text")).mapInPandas(
         run, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
@@ -241,7 +241,7 @@ def redact(docs: DataFrame, looks: frozenset[str]) -> DataFrame:
 
         return column.map(one)
 
-    return docs.withColumn("text", clean("text"))
+    return in_batches(docs).withColumn("text", clean("text"))
 
 
 def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.shared import is_held_out, texts
+from reviewlens.llm.shared import in_batches, is_held_out, texts
 from reviewlens.llm.words import hashed_words, mix, small_batches
 from reviewlens.sources.tables import table_path
 
@@ -83,7 +83,7 @@ def learn_quality(labelled: DataFrame, learned: int = LEARNED_TEXTS) -> np.ndarr
                 [batch["doc_id"], batch["label"], pa.array(hashed_features(batch["text"]), pa.list_(pa.int32()))],
                 names=["doc_id", "label", "places"])
 
-    rows = labelled.where(drawn).select("doc_id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
+    rows = in_batches(labelled).where(drawn).select("doc_id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
         run, "doc_id long, label int, places array<int>").toArrow().sort_by("doc_id")
     return train([np.array(x, np.int64) for x in rows["places"].to_pylist()],
                  rows["label"].to_numpy().astype(float))
@@ -103,7 +103,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], names=["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return in_batches(docs.select("doc_id", "text")).mapInArrow(run, "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,16 @@ def fixed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_batches(df: DataFrame, most: str = "4m") -> DataFrame:
+    """``df``, whose texts are to reach Python in batches of about ``most`` bytes.
+
+    Spark's default of 10,000 rows takes much memory where texts are long. The bound is a
+    setting of the session, and stays for the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
+    return df
+
+
 def texts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The documents table, cut to the named columns."""
     return spark.read.parquet(table_path(tables_dir, "documents")).select(*columns)

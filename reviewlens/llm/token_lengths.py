@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.shared import fixed, texts
+from reviewlens.llm.shared import fixed, in_batches, texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -39,7 +39,7 @@ def encoded_lengths(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 [len(encoding.encode_ordinary(t)) if t else 0 for t in batch["text"].to_pylist()], pa.int64())],
                 names=["n_tokens"])
 
-    return docs.select("text").mapInArrow(run, "n_tokens long")
+    return in_batches(docs.select("text")).mapInArrow(run, "n_tokens long")
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:
