@@ -15,7 +15,7 @@ def strict_int(col, type_: str = "int") -> Column:
     """The text as an integer when, after trimming spaces, it is an optional
     sign and digits only; otherwise null. Never fails."""
     t = F.trim(as_col(col))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(type_))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(type_))
 
 
 def utc_date(ts) -> Column:

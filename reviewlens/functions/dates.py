@@ -30,7 +30,7 @@ def period_parts(col) -> dict[str, Column]:
     daily form. Other text gives nulls and never fails.
     """
     c = as_col(col)
-    pattern = r"^([0-9]{4})-([0-9]{2})(-([0-9]{2}))?$"
+    pattern = r"^([0-9]{4})-([0-9]{2})(-([0-9]{2}))?\z"
     ok = c.rlike(pattern)
     year = F.regexp_extract(c, pattern, 1).try_cast("int")
     month = F.regexp_extract(c, pattern, 2).try_cast("int")

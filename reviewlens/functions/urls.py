@@ -30,7 +30,8 @@ def query_param(url, key: str) -> Column:
 
     hits = F.filter(params, lambda p: (p_key(p) == F.lit(key)) & (p_value(p) != F.lit("")))
     raw = F.try_element_at(F.transform(hits, p_value), F.lit(1))
-    decoded = F.coalesce(F.try_url_decode(raw), raw)
+    # Form decoding would turn a plus sign into a space.
+    decoded = F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
     return F.coalesce(decoded, F.lit(""))
 
 

@@ -97,7 +97,7 @@ def top_polar_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return M.top_polar_terms(run.coefficients, k)
 
 
-def audit_prepared(prep: DataFrame, run: SentimentRun, folder: str,
+def audit_prepared(prep: DataFrame, coefficients: DataFrame, folder: str,
                    show_examples: bool = True, report=print) -> DataFrame:
     """Flag contradictions with the trained lexicon and rate each app.
 
@@ -105,7 +105,7 @@ def audit_prepared(prep: DataFrame, run: SentimentRun, folder: str,
     each flag are passed to ``report`` (printed by default) for a reader to
     judge.
     """
-    lexicon = materialize(A.polarity_lexicon(run.coefficients), folder, "lexicon")
+    lexicon = materialize(A.polarity_lexicon(coefficients), folder, "lexicon")
     flags = materialize(A.flag_contradictions(A.polarity_counts(prep, lexicon)), folder, "flags")
     if show_examples:
         # Pick the few examples first, then fetch their nouns through a
@@ -124,7 +124,7 @@ def audit_app_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: per app and overall, the mean star rating before and after
     removing reviews whose learned word polarity contradicts their stars."""
     folder, prep, run = _run(spark, tables_dir, "audit_app_ratings")
-    return audit_prepared(prep, run, folder)
+    return audit_prepared(prep, run.coefficients, folder)
 
 
 def first_target_url(tables: Tables) -> str | None:
@@ -138,7 +138,8 @@ def audit_app_from_url(spark: SparkSession, tables_dir: str, url: str | None = N
     """Audit one app named by a store URL, training its own lexicon.
 
     Without ``url`` the first submitted URL naming an app is used. An app
-    without reviews gives ``n_reviews`` 0 and nulls.
+    without reviews gives ``n_reviews`` 0 and nulls. An app with too few rated
+    reviews or nouns to train on has an empty lexicon, so nothing is flagged.
     """
     tables = Tables(spark, tables_dir)
     if url is None:
@@ -146,13 +147,18 @@ def audit_app_from_url(spark: SparkSession, tables_dir: str, url: str | None = N
     app = spark.range(1).select(app_id_param(F.lit(url)).alias("app_id")).first()["app_id"]
     folder = job_folder(spark, "audit_app_from_url")
     prep = materialize(prepared(tables, app_id=app), folder, "prepared")
-    if prep.where(F.col("label").isNotNull()).limit(1).count() == 0:
+    if prep.isEmpty():
         return spark.createDataFrame(
-            [(app, prep.count(), None, None, None, None)],
+            [(app, 0, None, None, None, None)],
             "app_id string, n_reviews bigint, mean_before double, n_inflated bigint, "
             "n_deflated bigint, mean_after double")
-    run = train_sentiment(spark, prep, folder)
-    audited = audit_prepared(prep, run, folder, show_examples=False)
+    rated = prep.where(F.col("label").isNotNull())
+    # One review leaves nothing to train on beside the test row, and without nouns there are no terms.
+    if rated.limit(2).count() > 1 and not rated.where("filtered_nouns_str != ''").isEmpty():
+        coefficients = train_sentiment(spark, prep, folder).coefficients
+    else:
+        coefficients = spark.createDataFrame([], "term string, doc_freq bigint, coefficient double")
+    audited = audit_prepared(prep, coefficients, folder, show_examples=False)
     return audited.where(F.col("app_id").isNotNull())
 
 
@@ -160,7 +166,7 @@ def train_hashed_sentiment(spark: SparkSession, tables_dir: str, k: int = 10,
                            n_features: int = FT.VOCAB_SIZE) -> DataFrame:
     """Fit the hashed pipeline (tokenise, hash, IDF, labels, unpenalised
     logistic regression) on the seeded training rows and report hold-out
-    accuracy with the k most positive and k most negative frequent terms.
+    accuracy with the k most positive and k most negative terms.
 
     ``side, rank, term, bucket, weight, accuracy``. A term's weight is the
     coefficient of the bucket the term hashes to.
@@ -177,10 +183,9 @@ def train_hashed_sentiment(spark: SparkSession, tables_dir: str, k: int = 10,
     accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))
                           .alias("a")).first()["a"]
     log.info("hashed model hold-out accuracy %s", accuracy)
-    tokens = rows.select(F.explode(F.split(F.lower("filtered_nouns_str"), " ")).alias("term"))
-    vocab = FT.top_terms(tokens.where(F.col("term") != "").groupBy("term")
-                         .agg(F.count("*").alias("n")), n_features)
-    hashed = FT.hashed_frequencies(vocab.withColumn("review_id", F.col("term_index")),
+    terms = (rows.select(F.explode(F.split(F.lower("filtered_nouns_str"), " ")).alias("term"))
+             .where("term != ''").distinct())
+    hashed = FT.hashed_frequencies(terms.withColumn("review_id", F.xxhash64("term")),
                                    n_features, text_col="term")
     buckets = FT.vector_entries(hashed, "tf_vec", "bucket", "_tf", keep=("term",))
     coef = fitted.stages[-1].coefficients.toArray().tolist()

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.plans.common import job_folder, log
+from reviewlens.plans.common import job_folder
 from reviewlens.sources import exports as X
 from reviewlens.sources import store as ST
 from reviewlens.sources.files import export_by_app, write_table
@@ -52,15 +52,13 @@ def _parsed_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-string records of the CSV exports; bad records are counted per file."""
+    """All-string records of the CSV exports; the number of bad ones
+    of every file is written as table ``bad_records`` under the run folder."""
     parsed = _parsed_exports(spark, tables_dir)
     folder = job_folder(spark, "raw_export_records")
     parsed.write.mode("overwrite").parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
-    bad = X.bad_record_counts(parsed).where(F.col("n_bad") > 0)
-    bad.write.mode("overwrite").parquet(f"{folder}/bad_records")
-    for row in bad.orderBy("file_name").limit(100).collect():
-        log.info("%s: %s bad records", row["file_name"], row["n_bad"])
+    X.bad_record_counts(parsed).write.mode("overwrite").parquet(f"{folder}/bad_records")
     return X.raw_records(parsed)
 
 

@@ -31,32 +31,54 @@ BOM = "﻿"
 FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
-def _quote_count(line):
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+# A line that starts outside of quotes and ends inside: whole fields, then a field whose
+# opening quote is never closed. Quotes inside unquoted text open nothing.
+OPEN_AT_END = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
+
+
+def _state_before(df: DataFrame, keys: list[str], order: str, out: str, start=None) -> DataFrame:
+    """Add ``out``: whether each row starts inside quotes (1) or outside (0).
+
+    ``_set`` is the state that a row ends in whatever it started in, or null; ``_flip`` is 1
+    where it ends in the other state. The last row with a ``_set`` and the flips since then
+    decide. Before the first such row, ``start`` holds.
+    """
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    flips = df.withColumn("_flips", F.sum("_flip").over(upto))
+    based = flips.withColumn("_base", F.pmod(F.col("_set") - F.col("_flips"), F.lit(2)))
+    last = F.coalesce(F.last("_base", ignorenulls=True).over(w), F.lit(0) if start is None else F.col(start))
+    before = F.col("_flips") - F.col("_flip")
+    return based.withColumn(out, F.pmod(last + before, F.lit(2))).drop("_flips", "_base")
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
     """``file_name, start_line, first_line_id, text`` per CSV record
     (header included, at ``start_line`` 0); continuation lines are joined
-    with a newline."""
+    with a newline. Only quotes that open or close a quoted field count."""
     chunk = F.floor(F.col("line_no") / CHUNK_LINES).cast("long")
-    base = lines.select("file_name", "line_no", "line_id", "line",
-                        chunk.alias("_chunk"), F.pmod(_quote_count(F.col("line")), F.lit(2))
-                        .alias("_q"))
+    outside = F.col("line").rlike(OPEN_AT_END).cast("int")
+    # Going on inside a quoted field is like starting with its opening quote.
+    inside = F.concat(F.lit('"'), "line").rlike(OPEN_AT_END).cast("int")
+    base = lines.select("file_name", "line_no", "line_id", "line", chunk.alias("_chunk"),
+                        F.when(outside == inside, outside).alias("_set"),
+                        (outside > inside).cast("int").alias("_flip"))
     in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    chunk_q = base.groupBy("file_name", "_chunk").agg(F.sum("_q").alias("_cq"))
     by_chunk = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry_q = chunk_q.select("file_name", "_chunk",
-                             F.coalesce(F.sum("_cq").over(by_chunk), F.lit(0)).alias("_carry_q"))
 
-    parity = (base.join(carry_q, ["file_name", "_chunk"])
-              .withColumn("_inside", F.pmod(F.col("_carry_q")
-                                            + F.coalesce(F.sum("_q").over(before), F.lit(0)),
-                                            F.lit(2)) == 1))
+    # The same rule over whole chunks: their last set state and the flips after it.
+    last_set = F.max(F.when(F.col("_set").isNotNull(), F.struct("line_no", "_set", "_flips")))
+    chunks = (base.withColumn("_flips", F.sum("_flip").over(upto)).groupBy("file_name", "_chunk")
+              .agg(last_set.alias("_s"), F.sum("_flip").alias("_total"))
+              .select("file_name", "_chunk",
+                      F.pmod(F.col("_s._set") + F.col("_total") - F.col("_s._flips"), F.lit(2)).alias("_set"),
+                      F.when(F.col("_s").isNull(), F.pmod("_total", F.lit(2))).otherwise(0).alias("_flip")))
+    carried = _state_before(chunks, ["file_name"], "_chunk", "_carry").select("file_name", "_chunk", "_carry")
+    parity = (_state_before(base.join(carried, ["file_name", "_chunk"]), ["file_name", "_chunk"],
+                            "line_no", "_state", "_carry")
+              .withColumn("_inside", F.col("_state") == 1).drop("_set", "_flip", "_carry", "_state"))
     starts = parity.withColumn("_start_no", F.when(~F.col("_inside"), F.col("line_no")))
 
     chunk_start = starts.groupBy("file_name", "_chunk").agg(F.max("_start_no").alias("_cs"))

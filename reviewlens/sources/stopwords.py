@@ -19,7 +19,7 @@ def stopword_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``line_no, term`` for every line of the file."""
     return lines.select(
         "line_no",
-        F.regexp_replace(F.col(line_col), F.lit("\r$"), F.lit("")).alias("term"))
+        F.regexp_replace(F.col(line_col), F.lit(r"\r\z"), F.lit("")).alias("term"))
 
 
 def stopword_set(lines: DataFrame) -> DataFrame:

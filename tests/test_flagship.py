@@ -21,7 +21,7 @@ def trained(spark, data_root):
     folder = run_folder(spark, "flagship-test")
     prep = materialize(prepared(Tables(spark, f"{data_root}/sf0.001")), folder, "prepared")
     run = train_sentiment(spark, prep, folder)
-    result = audit_prepared(prep, run, folder, show_examples=False)
+    result = audit_prepared(prep, run.coefficients, folder, show_examples=False)
     return prep, run, result
 
 
