@@ -34,7 +34,7 @@ COSINE = 0.45  # of what an item wholly inside a passage, or a passage inside an
 IN_ORDER, LOOSELY = 0.75, 0.5  # share of an item's words found in order, without and with its answer
 ANSWER = 0.6
 MIN_WORDS = 8
-_SLICE = 400  # documents whose passages are projected at a time
+_SLICE = 64  # documents whose passages are projected at a time
 _BITS = 20
 
 

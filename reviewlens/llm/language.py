@@ -24,8 +24,8 @@ from reviewlens.llm.words import mix
 BUCKETS = 1 << 14
 LANDMARKS = 128
 LEARNED_TEXTS = 400  # expected number for each language
-_PIECE = 1 << 18
-_ROWS = 128
+_PIECE = 1 << 15
+_ROWS = 64
 UNKNOWN = "und"
 
 

@@ -40,7 +40,7 @@ from reviewlens.llm.shared import fixed, in_batches, texts
 from reviewlens.llm.words import hashed_words, mix, shingles, small_batches
 
 COLLECTION, ROWS = 9, 2
-_PIECE = 1 << 16
+_PIECE = 1 << 12
 
 
 def _distinct_shingles(column, width: int) -> Iterator[np.ndarray]:

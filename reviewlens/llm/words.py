@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BLOCK = 1 << 20  # bytes hashed at a time, so that scratch arrays stay small
+_BLOCK = 1 << 17  # bytes hashed at a time, so that scratch arrays stay small
 _P = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 _RNG = np.random.Generator(np.random.PCG64(20240611))
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,7 +56,7 @@ def utf8(column) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def small_batches(batches, most: int = 2 << 20):
+def small_batches(batches, most: int = 1 << 20):
     """Cut Arrow batches so that their texts have about ``most`` bytes, or one row.
 
     Scratch arrays take several times the size of the text they are made from.
