@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.quality import WEIGHTS, hashed_features, train
+from reviewlens.llm.quality import WEIGHTS, hashed_features, list_rows, train
 from reviewlens.llm.shared import fixed, in_batches, texts
 from reviewlens.llm.words import hashed_words, small_batches
 from reviewlens.sources.tables import table_path
@@ -50,7 +50,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], learned: int = LEARNE
 
     rows = in_batches(labelled).where(drawn).select("doc_id", "domain", "text").mapInArrow(
         run, "doc_id long, domain string, places array<int>").toArrow().sort_by("doc_id")
-    places, named = [np.array(x, np.int64) for x in rows["places"].to_pylist()], np.array(rows["domain"].to_pylist())
+    places, named = list_rows(rows["places"]), np.array(rows["domain"].to_pylist())
     weights = np.zeros((len(domains), WEIGHTS + 1), np.float32)
     for k, domain in enumerate(domains):
         if (named == domain).any():

@@ -46,6 +46,11 @@ def hashed_features(column) -> list[np.ndarray]:
     return out
 
 
+def list_rows(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of an Arrow column as arrays, without one Python object for each number."""
+    return [x.values.to_numpy() for x in column]
+
+
 def train(rows: list[np.ndarray], labels: np.ndarray, updates: int = 20_000, alpha: float = 0.3,
           beta: float = 1.0, l1: float = 8.0, seed: int = 1) -> np.ndarray:
     """FTRL-Proximal over the rows in seeded random orders, as often as makes ``updates``; the last weight is the intercept."""
@@ -85,7 +90,7 @@ def learn_quality(labelled: DataFrame, learned: int = LEARNED_TEXTS) -> np.ndarr
 
     rows = in_batches(labelled).where(drawn).select("doc_id", F.col("label").cast("int").alias("label"), "text").mapInArrow(
         run, "doc_id long, label int, places array<int>").toArrow().sort_by("doc_id")
-    return train([np.array(x, np.int64) for x in rows["places"].to_pylist()],
+    return train(list_rows(rows["places"]),
                  rows["label"].to_numpy().astype(float))
 
 
