@@ -167,8 +167,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                      F.col("c.n").alias("na"), F.col("n").alias("nb")))
     close = ((F.col("a") != F.col("b"))
              & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
-    links = fixed(_verified(pairs.where(close).select("a", "b").distinct(), sets, percent))
-    found = connected(links, "a", "b")
+    found = connected(_verified(pairs.where(close).select("a", "b").distinct(), sets, percent), "a", "b")
 
     # Sets of na and nb elements that are similar enough differ in at most so many elements.
     apart = (100 - percent) * (F.col("na") + F.col("nb")) / (100 + percent)
@@ -192,8 +191,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         new = fixed(_verified(more, sets, percent))
         if not new.isEmpty():
-            links = links.union(new)
-            found = connected(links, "a", "b")
+            # What is joined already goes on as one link from each node to its component.
+            found = connected(found.union(new), "node", "component")
 
     groups = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "n", "high", "low", F.coalesce("component", "rep").alias("component_id"))

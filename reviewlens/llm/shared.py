@@ -12,11 +12,15 @@ from reviewlens.sources.tables import table_path
 def fixed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 
-    The rows survive a lost executor, and the files go when Spark's cleaner sees
-    that nothing refers to them any more.
+    The rows survive a lost executor. Spark removes checkpoints and shuffle files once
+    its JVM has collected what refers to them, so a collection is asked for after each
+    step; a loop over many steps would fill the disks otherwise.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    kept = df.checkpoint()
+    spark.sparkContext._jvm.System.gc()
+    return kept
 
 
 def in_batches(df: DataFrame, most: str = "4m") -> DataFrame:
