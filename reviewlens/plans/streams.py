@@ -63,23 +63,24 @@ def upsert_refetched_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the review table from records fetched before the cut-over, then
     merge the later re-fetches into it by ``review_id``."""
     records = Tables(spark, tables_dir).store_reviews
-    table = f"{job_folder(spark, 'upsert_refetched_reviews')}/reviews"
-    J.upsert_refetched(spark, table, records.where(F.col("fetched_at") < _cutover()))
-    J.upsert_refetched(spark, table, records.where(F.col("fetched_at") >= _cutover()))
-    return J.refetched_table(spark, table)
+    table = J.refetched_table(spark, f"{job_folder(spark, 'upsert_refetched_reviews')}/reviews")
+    table.add(records.where(F.col("fetched_at") < _cutover()), 0)
+    table.add(records.where(F.col("fetched_at") >= _cutover()), 1)
+    return table.read().select("review_id", "app_id", "score", "thumbs_up_count", "content",
+                               "first_fetched_at", "last_fetched_at")
 
 
 def incremental_prepare_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the prepared table from the first batch of records and analyses,
-    then rewrite only the reviews the second batch changes."""
+    then add only the reviews the second batch changes."""
     t = Tables(spark, tables_dir)
     stopwords = stopword_list(t)
-    table = f"{job_folder(spark, 'incremental_prepare_reviews')}/prepared"
+    table = J.prepared_table(spark, f"{job_folder(spark, 'incremental_prepare_reviews')}/prepared")
     records, tags = t.store_reviews, t.review_tags
     old_records = records.where(F.col("fetched_at") < _cutover())
     old_tags = tags.where(F.col("analyzed_at") < _cutover())
-    J.refresh_prepared(spark, table, old_records, old_tags, stopwords, None, version=1)
+    J.refresh_prepared(table, old_records, old_tags, stopwords, None, version=0)
     new_ids = (records.where(F.col("fetched_at") >= _cutover()).select("review_id")
                .unionByName(tags.where(F.col("analyzed_at") >= _cutover()).select("review_id")))
-    J.refresh_prepared(spark, table, records, tags, stopwords, new_ids, version=2)
-    return J.prepared_table(spark, table)
+    J.refresh_prepared(table, records, tags, stopwords, new_ids, version=1)
+    return table.read().select("review_id", "app_id", "score", "filtered_nouns_str", "label")

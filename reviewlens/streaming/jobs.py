@@ -2,35 +2,26 @@
 
 Landed store records and analyses arrive as append-only files. Structured
 Streaming reads them with a declared schema and keeps its progress in a
-checkpoint; every micro-batch is upserted by ``review_id`` into a bucketed
-table (see ``upsert``), and per-bucket partial counts are recomputed for the
-buckets it touched. Because the merges keep "the current record" or "the
-latest analysis", the result does not depend on arrival order, batch sizes,
-replays or restarts, and a late record with an older fetch never wins.
+checkpoint; every micro-batch is added to a table that merges its batches by
+``review_id`` when it is read (see ``upsert``). Because the merges keep "the
+current record" or "the latest analysis", the result does not depend on arrival
+order, batch sizes, replays or restarts, and a late record with an older fetch
+never wins. Counts are taken over the merged rows, so a review whose score or
+analysis changes leaves nothing behind under the old one.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.common import utc_date
 from reviewlens.operators.prepare import prepare_from_tags
 from reviewlens.operators.records import current_records, latest_analysis, noun_words
 from reviewlens.schema import REVIEW_TAGS, STORE_REVIEWS
-from reviewlens.streaming.upsert import (BUCKET, DEFAULT_BUCKETS, read_bucketed,
-                                         upsert_buckets)
-
-
-def _touched_rows(spark: SparkSession, table: str, buckets: list[int]) -> DataFrame:
-    return spark.read.parquet(table).where(F.col(BUCKET).isin(buckets))
-
-
-def _write_partials(partials: DataFrame, path: str) -> None:
-    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+from reviewlens.streaming.upsert import BatchTable
 
 
 def run_stream(stream: DataFrame, on_batch, checkpoint: str, available_now: bool = True):
@@ -47,27 +38,15 @@ def run_stream(stream: DataFrame, on_batch, checkpoint: str, available_now: bool
 class ReviewStream:
     """Landed store records streamed into a current-record table.
 
-    Folder layout under ``root``: ``reviews`` (bucketed current records),
-    ``score_partials`` (per-bucket counts by app and score) and
-    ``checkpoint`` (stream progress).
+    Folder layout under ``root``: ``reviews`` (the batches) and ``checkpoint`` (stream
+    progress). The two belong together: remove both or neither.
     """
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.n_buckets = n_buckets
-        self.table = os.path.join(root, "reviews")
-        self.partials = os.path.join(root, "score_partials")
+        self.table = BatchTable(spark, os.path.join(root, "reviews"), current_records, STORE_REVIEWS)
         self.checkpoint = os.path.join(root, "checkpoint")
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_buckets(self.spark, self.table, batch, current_records, self.n_buckets)
-        if touched:
-            rows = _touched_rows(self.spark, self.table, touched)
-            counts = (rows.where(F.col("score").isNotNull())
-                      .groupBy(BUCKET, "app_id", "score").agg(F.count("*").alias("n")))
-            _write_partials(counts, self.partials)
-
     def run(self, source: str, pattern: str | None = None,
             max_files_per_trigger: int | None = None, available_now: bool = True):
         """Stream the Parquet files of folder ``source`` (only names matching
@@ -77,42 +56,32 @@ class ReviewStream:
             reader = reader.option("pathGlobFilter", pattern)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return run_stream(reader.parquet(source), self.upsert, self.checkpoint, available_now)
+        return run_stream(reader.parquet(source), self.table.add, self.checkpoint, available_now)
 
     def reviews(self) -> DataFrame:
         """``review_id, app_id, review_date, score, thumbs_up, content, fetched_at``."""
-        return read_bucketed(self.spark, self.table).select(
+        return self.table.read().select(
             "review_id", "app_id", utc_date("at").alias("review_date"), "score",
             F.col("thumbs_up_count").cast("long").alias("thumbs_up"), "content", "fetched_at")
 
     def score_counts(self) -> DataFrame:
         """``app_id, score, n``: current reviews per app and score."""
-        return (self.spark.read.parquet(self.partials)
-                .groupBy("app_id", "score").agg(F.sum("n").cast("long").alias("n")))
+        return (self.table.read().where(F.col("score").isNotNull())
+                .groupBy("app_id", "score").agg(F.count("*").alias("n")))
 
 
 class NounStream:
-    """Analyser output streamed into latest analyses and noun counts."""
+    """Analyser output streamed into latest analyses and noun counts.
+
+    Folder layout under ``root``: ``analyses`` (the batches) and ``checkpoint``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = DEFAULT_BUCKETS,
-                 min_len: int = 2):
+    def __init__(self, spark: SparkSession, root: str, min_len: int = 2):
         self.spark = spark
-        self.root = root
-        self.n_buckets = n_buckets
         self.min_len = min_len
-        self.table = os.path.join(root, "analyses")
-        self.partials = os.path.join(root, "noun_partials")
+        self.table = BatchTable(spark, os.path.join(root, "analyses"), latest_analysis, REVIEW_TAGS)
         self.checkpoint = os.path.join(root, "checkpoint")
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_buckets(self.spark, self.table, batch, latest_analysis, self.n_buckets)
-        if touched:
-            rows = _touched_rows(self.spark, self.table, touched)
-            counts = (rows.select(BUCKET, F.explode(noun_words()).alias("term"))
-                      .where(F.length("term") >= self.min_len)
-                      .groupBy(BUCKET, "term").agg(F.count("*").alias("n")))
-            _write_partials(counts, self.partials)
-
     def run(self, source: str, pattern: str | None = None,
             max_files_per_trigger: int | None = None, available_now: bool = True):
         """Stream the Parquet files of folder ``source`` (only names matching
@@ -122,12 +91,13 @@ class NounStream:
             reader = reader.option("pathGlobFilter", pattern)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return run_stream(reader.parquet(source), self.upsert, self.checkpoint, available_now)
+        return run_stream(reader.parquet(source), self.table.add, self.checkpoint, available_now)
 
     def noun_counts(self) -> DataFrame:
         """``term, n``: occurrences over every review's latest analysis."""
-        return (self.spark.read.parquet(self.partials).groupBy("term")
-                .agg(F.sum("n").cast("long").alias("n")).where(F.col("n") > 0))
+        return (self.table.read().select(F.explode(noun_words()).alias("term"))
+                .where(F.length("term") >= self.min_len)
+                .groupBy("term").agg(F.count("*").alias("n")))
 
 
 # Batch upserts.
@@ -143,8 +113,6 @@ def _with_fetch_span(df: DataFrame) -> DataFrame:
 
 def merge_refetched(rows: DataFrame) -> DataFrame:
     """Current record per review plus the span of its fetch times."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("review_id")
     spanned = (_with_fetch_span(rows)
                .withColumn("first_fetched_at", F.min("first_fetched_at").over(w))
@@ -152,41 +120,31 @@ def merge_refetched(rows: DataFrame) -> DataFrame:
     return current_records(spanned)
 
 
-def upsert_refetched(spark: SparkSession, table: str, records: DataFrame,
-                     n_buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Merge landed records into the refetch table by ``review_id``."""
-    return upsert_buckets(spark, table, _with_fetch_span(records), merge_refetched, n_buckets)
-
-
-def refetched_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_bucketed(spark, table).select(
-        "review_id", "app_id", "score", "thumbs_up_count", "content",
-        "first_fetched_at", "last_fetched_at")
+def refetched_table(spark: SparkSession, path: str) -> BatchTable:
+    """Landed records merged by ``review_id``, with first and last fetch times."""
+    return BatchTable(spark, path, merge_refetched)
 
 
 def keep_newest_version(rows: DataFrame) -> DataFrame:
     """Per review, the rows of its highest ``_version``."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("review_id")
     return (rows.withColumn("_top", F.max("_version").over(w))
             .where(F.col("_version") == F.col("_top")).drop("_top"))
 
 
-def refresh_prepared(spark: SparkSession, table: str, records: DataFrame, tags: DataFrame,
-                     stopwords: list[str], changed_ids: DataFrame | None, version: int,
-                     n_buckets: int = DEFAULT_BUCKETS) -> list[int]:
+def prepared_table(spark: SparkSession, path: str) -> BatchTable:
+    """Prepared reviews, of which the newest version of each counts."""
+    return BatchTable(spark, path, keep_newest_version)
+
+
+def refresh_prepared(table: BatchTable, records: DataFrame, tags: DataFrame,
+                     stopwords: list[str], changed_ids: DataFrame | None, version: int) -> None:
     """Recompute the prepared rows of ``changed_ids`` (all reviews when None)
-    from all their records and analyses, and upsert them by ``review_id``."""
+    from all their records and analyses, and add them as batch ``version``."""
     if changed_ids is not None:
         ids = changed_ids.select("review_id").distinct()
         records = records.join(ids, "review_id", "left_semi")
         tags = tags.join(ids, "review_id", "left_semi")
     fresh = prepare_from_tags(current_records(records), tags, stopwords).withColumn(
         "_version", F.lit(version))
-    return upsert_buckets(spark, table, fresh, keep_newest_version, n_buckets)
-
-
-def prepared_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_bucketed(spark, table).select(
-        "review_id", "app_id", "score", "filtered_nouns_str", "label")
+    table.add(fresh, version)

@@ -1,70 +1,67 @@
-"""Upserts by review id into a Parquet table partitioned by hash bucket.
+"""Tables that grow by batches and are merged when they are read.
 
-Without a transactional table format, an upsert rewrites whole partitions. The
-table is partitioned by ``bucket = pmod(xxhash64(review_id), n_buckets)``; a
-batch of updates rewrites only the buckets it touches. Those buckets are read,
-merged with the updates, staged under the table's sibling staging folder (the
-job reads the very partitions it replaces), and written back with dynamic
-partition overwrite. Merges must be idempotent and order-independent (for
-example "keep the current record"), so a retried or replayed batch leaves the
-table unchanged, which is what makes streaming restarts exact.
+Without a transactional table format, a table cannot be updated in place and stay
+whole when a job stops half-way. So nothing is changed in place here: every batch goes
+to a folder of its own and a reader merges the batches, for example into the current
+record of each review. A folder counts only once Spark has marked it as complete.
+
+* A small batch writes its own rows only and leaves all earlier files as they are.
+* A batch that stopped half-way is ignored and written again under another name; one that
+  is complete is not written twice, so a stream may repeat its last batch.
+* Now and then a snapshot holds the merge of all batches so far. Readers start from
+  the newest one, so reading stays cheap however many batches there have been.
+
+Merges must not depend on order or grouping: merging some rows first and the result with
+the others later has to give what merging all of them at once gives.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
-
 
-def bucket_of(col="review_id", n_buckets: int = DEFAULT_BUCKETS):
-    c = F.col(col) if isinstance(col, str) else col
-    return F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
+SNAPSHOT_EVERY = 16
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    # Dynamic partition overwrite leaves no _SUCCESS marker at the root, so a
-    # table is any folder holding at least one bucket folder.
-    return any(st.getPath().getName().startswith(BUCKET + "=") for st in fs.listStatus(hadoop_path))
+class BatchTable:
+    """The merge of all batches under ``path``. ``schema`` is what it has before the first."""
 
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
+                 schema=None, snapshot_every: int = SNAPSHOT_EVERY):
+        self.spark, self.path, self.merge = spark, path, merge
+        self.schema, self.snapshot_every = schema, snapshot_every
 
-def upsert_buckets(spark: SparkSession, table_path: str, updates: DataFrame,
-                   merge: Callable[[DataFrame], DataFrame],
-                   n_buckets: int = DEFAULT_BUCKETS, key: str = "review_id") -> list[int]:
-    """Merge ``updates`` into the bucketed table at ``table_path``.
+    def _complete(self, kind: str) -> dict[int, str]:
+        """Batch number and folder of every complete batch or snapshot."""
+        context = self.spark.sparkContext
+        path_of = context._jvm.org.apache.hadoop.fs.Path
+        root = path_of(self.path)
+        fs = root.getFileSystem(context._jsc.hadoopConfiguration())
+        found = {}
+        for status in fs.listStatus(root) if fs.exists(root) else []:
+            name = status.getPath().getName()
+            if name.startswith(kind + "-") and fs.exists(path_of(status.getPath(), "_SUCCESS")):
+                found[int(name.split("-")[1])] = f"{self.path}/{name}"
+        return found
 
-    ``merge`` receives the union of the touched buckets' rows and the updates
-    (same columns, plus ``bucket``) and returns the rows to keep, with the
-    ``bucket`` column. Returns the rewritten buckets.
-    """
-    staged_updates = updates.withColumn(BUCKET, bucket_of(key, n_buckets))
-    touched = sorted(r[0] for r in staged_updates.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    if table_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-        combined = existing.unionByName(staged_updates, allowMissingColumns=True)
-    else:
-        combined = staged_updates
-    merged = merge(combined)
-    staging = os.path.join(os.path.dirname(table_path.rstrip("/")),
-                           "_staging", uuid.uuid4().hex)
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path))
-    return touched
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows.write.parquet(f"{self.path}/{kind}-{number}-{uuid.uuid4().hex}")
 
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Add batch ``number``. Numbers rise from 0, and each stands for the same rows for good."""
+        if number not in self._complete("batch"):
+            self._write(self.merge(rows), "batch", number)
+        if (number + 1) % self.snapshot_every == 0 and number not in self._complete("snapshot"):
+            self._write(self.read(), "snapshot", number)
 
-def read_bucketed(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(BUCKET)
+    def read(self) -> DataFrame:
+        """The merged rows of all complete batches."""
+        snapshots = self._complete("snapshot")
+        newest = max(snapshots, default=-1)
+        folders = [snapshots[newest]] if snapshots else []
+        folders += [folder for number, folder in self._complete("batch").items() if number > newest]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.parquet(*folders))

@@ -21,6 +21,7 @@ from reviewlens.operators.stats import most_helpful, term_counts
 from reviewlens.schema import REVIEW_TAGS, STORE_REVIEWS
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming.jobs import NounStream, ReviewStream
+from reviewlens.streaming.upsert import BatchTable
 
 UTC = datetime.timezone.utc
 
@@ -52,7 +53,7 @@ def test_review_stream_restart_and_late_records(spark, scratch):
     same_fetch_fewer = rec(2, 5, 1, 2, "a")
     dup = rec(3, 7, 0, 3, "c")
     source = os.path.join(scratch, "landing")
-    stream = ReviewStream(spark, os.path.join(scratch, "state"), n_buckets=4)
+    stream = ReviewStream(spark, os.path.join(scratch, "state"))
     write_part(landed(spark, [newest, same_fetch_fewer]), source, "part1")
     stream.run(source, max_files_per_trigger=1)
     write_part(landed(spark, [older, dup, dup]), source, "part2")
@@ -67,13 +68,50 @@ def test_review_stream_restart_and_late_records(spark, scratch):
     assert counts == {("app.x", 4): 1, ("app.x", 5): 1, ("app.x", 3): 1}
 
 
+def test_changed_reviews_leave_no_old_counts(spark, scratch):
+    source = os.path.join(scratch, "landing")
+    stream = ReviewStream(spark, os.path.join(scratch, "state"))
+    assert stream.score_counts().count() == 0
+    write_part(landed(spark, [rec(1, 5, 0, 4, "a")]), source, "part1")
+    stream.run(source)
+    assert [r["n"] for r in stream.score_counts().collect()] == [1]
+    write_part(landed(spark, [rec(1, 6, 0, None, "a")]), source, "part2")
+    stream.run(source)
+    assert stream.score_counts().count() == 0 and stream.reviews().count() == 1
+
+
+def files_below(folder):
+    return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns
+            for d, _, names in os.walk(folder) for n in names}
+
+
+def test_batches_stay_whole_through_stops_replays_and_snapshots(spark, scratch):
+    path = os.path.join(scratch, "table")
+    batches = [[rec(1, 3, 0, 4, "a"), rec(2, 3, 0, 1, "b")], [rec(1, 4, 0, 2, "c")],
+               [rec(3, 1, 0, 5, "d")], [rec(2, 1, 9, 3, "late")], [rec(3, 2, 0, None, "e")]]
+    table_ = BatchTable(spark, path, current_records, STORE_REVIEWS, snapshot_every=2)
+    for number, rows in enumerate(batches):
+        # What a job that stopped while writing this batch or its snapshot leaves behind.
+        for kind in ("batch", "snapshot"):
+            landed(spark, [rec(9, 9, 9, 1, "half")]).write.parquet(f"{path}/{kind}-{number}-stopped")
+            os.remove(f"{path}/{kind}-{number}-stopped/_SUCCESS")
+        before = files_below(path)
+        table_.add(landed(spark, rows), number)
+        after = files_below(path)
+        assert before.items() <= after.items()
+        table_.add(landed(spark, rows), number)
+        assert files_below(path) == after
+        seen = landed(spark, [r for b in batches[:number + 1] for r in b])
+        assert table(table_.read().collect()) == table(current_records(seen).collect())
+
+
 def test_noun_stream_keeps_latest_analysis(spark, scratch):
     def tags(rid, day, nouns):
         return (rid, "tagger-1", datetime.datetime(2024, 1, day, tzinfo=UTC),
                 [{"word": w, "pos": "Noun"} for w in nouns] + [{"word": "을", "pos": "Josa"}])
 
     source = os.path.join(scratch, "tags")
-    stream = NounStream(spark, os.path.join(scratch, "state"), n_buckets=4)
+    stream = NounStream(spark, os.path.join(scratch, "state"))
     write_part(spark.createDataFrame([tags(1, 5, ["가나", "가나"]), tags(2, 1, ["다라"])],
                                      REVIEW_TAGS), source, "p1")
     stream.run(source)
@@ -160,7 +198,7 @@ def test_review_stream_any_order_and_batches(spark, small_dir, scratch, seed):
     cuts = sorted(rng.sample(range(1, len(rows)), 4))
     parts = [rows[a:b] for a, b in zip([0] + cuts, cuts + [len(rows)])]
     source = os.path.join(scratch, "landing")
-    stream = ReviewStream(spark, os.path.join(scratch, "state"), n_buckets=8)
+    stream = ReviewStream(spark, os.path.join(scratch, "state"))
     for i, part in enumerate(parts):
         write_part(landed(spark, part), source, f"part{i}")
         if i == 2:
@@ -197,7 +235,7 @@ def test_noun_stream_any_order_and_batches(spark, small_dir, scratch, seed):
     rng.shuffle(rows)
     cuts = sorted(rng.sample(range(1, len(rows)), 3))
     source = os.path.join(scratch, "tags")
-    stream = NounStream(spark, os.path.join(scratch, "state"), n_buckets=8)
+    stream = NounStream(spark, os.path.join(scratch, "state"))
     for i, (a, b) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
         write_part(spark.createDataFrame(rows[a:b], REVIEW_TAGS), source, f"p{i}")
         if i == 1:
