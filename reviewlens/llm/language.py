@@ -70,20 +70,31 @@ class LanguageModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit(rows: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-3,
+def _unit(packed: np.ndarray) -> np.ndarray:
+    """Packed presence bits as rows of unit length."""
+    rows = np.unpackbits(packed, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+
+
+def fit(packed: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-3,
         seed: int = 1) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on Nyström features."""
+    """One-versus-rest kernel ridge regression on Nyström features.
+
+    ``packed`` holds each text's presence bits, eight to a byte. They are unpacked a block at
+    a time, so that only the landmarks take their full size.
+    """
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((1, BUCKETS), np.float32), np.zeros((1, 1), np.float32))
-    chosen = np.random.default_rng(seed).permutation(len(rows))[:landmarks]
-    marks = rows[chosen]
+    chosen = np.random.default_rng(seed).permutation(len(packed))[:landmarks]
+    marks = _unit(packed[chosen])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])  # kernel of the landmarks to the power -1/2
-    features = (rows @ marks.T).astype(np.float64) @ root
+    alike = np.concatenate([_unit(packed[at:at + _ROWS]) @ marks.T for at in range(0, len(packed), _ROWS)])
+    features = alike.astype(np.float64) @ root
     wanted = np.array([[float(x == y) for y in languages] for x in labels])
-    system = features.T @ features + ridge * len(rows) * np.eye(features.shape[1])
+    system = features.T @ features + ridge * len(packed) * np.eye(features.shape[1])
     weights = root @ np.linalg.solve(system, features.T @ wanted)
     return LanguageModel(languages, marks, weights.astype(np.float32))
 
@@ -98,7 +109,7 @@ def learn_languages(docs: DataFrame, expected: int = LEARNED_TEXTS) -> LanguageM
     known = docs.where(F.col("lang").isNotNull() & (F.col("lang") != UNKNOWN))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        return fit(np.zeros((0, BUCKETS), np.float32), [])
+        return fit(np.zeros((0, BUCKETS // 8), np.uint8), [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, expected / n))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < F.element_at(share, F.col("lang"))
 
@@ -112,9 +123,8 @@ def learn_languages(docs: DataFrame, expected: int = LEARNED_TEXTS) -> LanguageM
     sample = (in_batches(known).where(drawn & F.col("text").isNotNull()).select("lang", "text")
               .mapInPandas(bits, "lang string, bits binary").collect())
     sample = sorted((r["lang"], bytes(r["bits"])) for r in sample)
-    rows = np.array([np.unpackbits(np.frombuffer(b, np.uint8)) for _, b in sample], np.float32)
-    rows = rows.reshape(-1, BUCKETS)
-    return fit(rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1)), [lang for lang, _ in sample])
+    packed = np.frombuffer(b"".join(b for _, b in sample), np.uint8).reshape(-1, BUCKETS // 8)
+    return fit(packed, [lang for lang, _ in sample])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
