@@ -1,95 +1,86 @@
 """Nouns straight from review text, for reviews without an analysis.
 
 A morphological analyzer is a per-row, dictionary-driven library; this job
-replaces it with corpus-level Spark work. Hangul runs of the text are split
-off their trailing particle, and a candidate stem is kept when it is a known
-noun. The known nouns are learned from the analyses that do exist (every word
-ever tagged as a noun), so the extractor improves as more analyses land.
-Words the analyses tag as verbs or adjectives are dropped; unknown words lose
-their particle and are kept.
+replaces it with corpus-level Spark work. Known nouns and particles are learned
+from the analyses that do exist (every word ever tagged as one), so the extractor
+improves as more analyses land. Each distinct word of the texts is split into a
+stem and a particle once, however often it occurs, and the answer is joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import bounded_broadcast
-
-# Korean case and auxiliary particles that follow a noun, longest first.
-PARTICLES = ("에서", "으로", "까지", "보다", "부터", "하고", "만", "의", "랑", "를", "에",
-             "는", "로", "와", "을", "가", "이", "과", "도", "은")
+from reviewlens.functions.text import keep_script, split_tokens
 
 HANGUL_RUN = "[\\x{AC00}-\\x{D7A3}]+"
 
 
-def _candidates(tok):
-    """The token itself (rank 0), then the token with each particle removed,
-    longer particles first (rank 1, 2, ...)."""
-    options = [F.struct(F.lit(0).alias("rank"), tok.alias("stem"))]
-    for i, p in enumerate(sorted(PARTICLES, key=len, reverse=True), start=1):
-        stripped = F.when(tok.endswith(p) & (F.length(tok) > len(p)),
-                          F.substr(tok, F.lit(1), F.length(tok) - len(p)))
-        options.append(F.struct(F.lit(i).alias("rank"), stripped.alias("stem")))
-    return F.filter(F.array(*options), lambda o: o["stem"].isNotNull())
+def _resolved(words: DataFrame, known_words: DataFrame, unknown: bool) -> DataFrame:
+    """``word, noun`` of the distinct ``words`` that hold a noun."""
+    particles = known_words.where("is_particle").select(F.col("word").alias("tail"))
+    longest = particles.agg(F.max(F.length("tail"))).first()[0] or 0
+    word = F.col("word")
+    cuts = F.sequence(F.lit(0), F.least(F.lit(longest), F.length(word) - 1))
+    parts = words.select("word", F.explode(cuts).alias("cut")).select(
+        "word", F.substr(word, F.lit(1), F.length(word) - F.col("cut")).alias("stem"),
+        F.substr(word, F.length(word) - F.col("cut") + 1).alias("tail"))
+    parts = parts.where("tail = ''").union(parts.where("tail != ''").join(particles, "tail", "left_semi")
+                                           .select("word", "stem", "tail"))
+    tagged = parts.join(known_words.select(F.col("word").alias("stem"), "is_noun"), "stem", "left")
+    stem = F.struct(F.length("stem").alias("n"), "stem")
+    best = tagged.groupBy("word").agg(
+        F.max(F.when(F.col("is_noun"), stem)).alias("known"), F.min(stem).alias("shortest"),
+        F.max((F.col("tail") == "") & ~F.col("is_noun")).alias("other"))
+    guess = F.when(F.lit(unknown) & ~F.coalesce("other", F.lit(False)), F.col("shortest.stem"))
+    return best.select("word", F.coalesce("known.stem", guess).alias("noun")).where("noun IS NOT NULL")
+
 
+def _nouns_of(df: DataFrame, words, known_words: DataFrame, unknown: bool, out: str) -> DataFrame:
+    # The outer explode keeps reviews without any word (as one row with no word), so every
+    # review reaches the grouping and no join back to the input is needed.
+    toks = df.select("review_id", F.posexplode_outer(words).alias("pos", "word"))
+    some = toks.where("word IS NOT NULL")
+    nouns = _resolved(some.select("word").distinct(), known_words, unknown)
+    # Rows without a word skip the join: a null key would send them all to one task.
+    found = some.join(nouns, "word", "left").select("review_id", "pos", "noun").union(
+        toks.where("word IS NULL").select("review_id", "pos", F.lit(None).cast("string")))
+    kept = F.when(F.col("noun").isNotNull(), F.struct("pos", "noun"))
+    return found.groupBy("review_id").agg(F.array_sort(F.collect_list(kept)).alias("_s")).select(
+        "review_id", F.transform("_s", lambda s: s["noun"]).alias(out))
 
-def extract_terms(df: DataFrame, text_col: str = "content",
-                  known_words: DataFrame | None = None, out: str = "nouns") -> DataFrame:
+
+def extract_terms(df: DataFrame, known_words: DataFrame, text_col: str = "content",
+                  out: str = "nouns") -> DataFrame:
     """``review_id, nouns``: nouns of each row's text in order, repeats kept;
     null or empty text gives [].
 
-    ``known_words`` (``word, is_noun``) holds words an analyzer has tagged.
-    A token is kept as itself or as its stem without a particle when that is
-    a known noun (the whole token first, then longer particles first). A
-    token that is a known non-noun (a verb or adjective form) is dropped. Any
-    other token is an unknown word: its stem without the longest particle is
-    kept, or the token itself when no particle ends it. Without
-    ``known_words`` every token is treated as unknown.
+    Words are runs of Hangul syllables; ``known_words`` is what ``tagged_words`` returns.
+    A word gives the longest known noun that it is, alone or before one particle. Other
+    words that an analyzer has tagged (verb or adjective forms) give nothing. A word never
+    seen gives itself without its longest particle.
+    """
+    runs = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(HANGUL_RUN), 0)
+    return _nouns_of(df, runs, known_words, True, out)
+
+
+def known_terms(df: DataFrame, known_words: DataFrame, text_col: str = "content",
+                out: str = "nouns") -> DataFrame:
+    """As ``extract_terms``, but for known nouns only, in words parted by spaces.
+
+    All characters other than Hangul and the space are deleted first, so punctuation,
+    digits and emoji inside a word do not hide its noun.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    # Outer explodes keep reviews without any Hangul run (as one row with no
-    # token), so every review reaches the final grouping and no join back to
-    # the input is needed.
-    toks = df.select("review_id", F.posexplode_outer(
-        F.regexp_extract_all(text, F.lit(HANGUL_RUN), 0)).alias("pos", "tok"))
-    cands = toks.select("review_id", "pos",
-                        F.explode_outer(_candidates(F.col("tok"))).alias("c")) \
-        .select("review_id", "pos", "c.rank", "c.stem")
-    if known_words is not None:
-        words = bounded_broadcast(known_words.groupBy(F.col("word").alias("stem"))
-                                  .agg(F.max(F.col("is_noun").cast("int")).alias("_noun")))
-        # Rows without a stem (reviews without Hangul) skip the join: a null
-        # key would send them all to one task if the join shuffles.
-        cands = cands.where(F.col("stem").isNotNull()).join(words, "stem", "left").unionByName(
-            cands.where(F.col("stem").isNull()).withColumn("_noun", F.lit(None).cast("int")))
-    else:
-        cands = cands.withColumn("_noun", F.lit(None).cast("int"))
-    token = Window.partitionBy("review_id", "pos")
-    known_other = F.max(F.when((F.col("rank") == 0) & (F.col("_noun") == 0), 1)
-                        .otherwise(0)).over(token)
-    preference = (F.when(F.col("_noun") == 1, F.col("rank"))
-                  .when(F.col("_noun").isNull() & (F.col("rank") > 0), 1000 + F.col("rank"))
-                  .when(F.col("_noun").isNull(), F.lit(2000)))
-    # Dropped candidates stay as rows (marked not kept) so that a review whose
-    # tokens are all dropped still yields its empty list.
-    keep = (known_other == 0) & preference.isNotNull() & F.col("stem").isNotNull()
-    ranked = cands.withColumn("_keep", keep).withColumn(
-        "_pref", F.when(F.col("_keep"), preference).otherwise(F.lit(1 << 30)))
-    chosen = (ranked.withColumn("_r", F.row_number().over(token.orderBy("_pref")))
-              .where("_r = 1"))
-    kept = F.when(F.col("_keep"), F.struct("pos", "stem"))
-    grouped = chosen.groupBy("review_id").agg(F.array_sort(F.collect_list(kept)).alias("_s"))
-    nouns = F.coalesce(F.transform("_s", lambda s: s["stem"]), F.array().cast("array<string>"))
-    return grouped.select("review_id", nouns.alias(out))
+    return _nouns_of(df, split_tokens(keep_script(text_col)), known_words, False, out)
 
 
 def tagged_words(review_tags: DataFrame) -> DataFrame:
-    """``word, is_noun``: every tagged word and whether it was tagged a noun."""
-    return (review_tags.select(F.explode("tokens").alias("t"))
-            .select(F.col("t.word").alias("word"), (F.col("t.pos") == "Noun").alias("is_noun"))
-            .where(F.col("word").isNotNull())
-            .groupBy("word").agg(F.max("is_noun").alias("is_noun")))
+    """``word, is_noun, is_particle``: every tagged word and what it was ever tagged as."""
+    return (review_tags.select(F.explode("tokens").alias("t")).where("t.word != ''")
+            .groupBy(F.col("t.word").alias("word"))
+            .agg(F.coalesce(F.max(F.col("t.pos") == "Noun"), F.lit(False)).alias("is_noun"),
+                 F.coalesce(F.max(F.col("t.pos") == "Josa"), F.lit(False)).alias("is_particle")))
 
 
 def agreement(extracted: DataFrame, reference: DataFrame, col: str = "nouns") -> DataFrame:

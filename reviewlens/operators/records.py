@@ -55,6 +55,20 @@ def current_records(store_reviews: DataFrame) -> DataFrame:
     return first_per_key(store_reviews, "review_id", current_order() + rest)
 
 
+def newest_values(store_reviews: DataFrame, *columns: str) -> DataFrame:
+    """``review_id, value, tied``: ``columns`` of each review's newest record as a struct.
+
+    Records are ordered by fetch time, thumbs-up and review time only. ``tied`` marks
+    reviews whose first records in this order differ in ``columns``.
+    """
+    narrow = dict.fromkeys(("review_id", "fetched_at", "thumbs_up_count", "at", *columns))
+    w = Window.partitionBy("review_id").orderBy(*current_order()[:3])
+    first = store_reviews.select(*narrow).withColumn("_rank", F.rank().over(w)).where("_rank = 1")
+    value = F.struct(*columns)
+    return first.groupBy("review_id").agg(F.min(value).alias("value"), F.max(value).alias("_most")).select(
+        "review_id", "value", (~F.col("value").eqNullSafe(F.col("_most"))).alias("tied"))
+
+
 def canonical_reviews(current: DataFrame) -> DataFrame:
     """Project current records onto the canonical review table."""
     return current.select(

@@ -21,8 +21,7 @@ def extract_nouns_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``review_id, nouns`` of every current review, read from its raw text
     with the noun vocabulary learned from the existing analyses."""
     t = Tables(spark, tables_dir)
-    return extract_terms(current_records(t.store_reviews), "content",
-                         known_words=tagged_words(t.review_tags))
+    return extract_terms(current_records(t.store_reviews), tagged_words(t.review_tags))
 
 
 def batch_classify(spark: SparkSession, tables_dir: str, batch_size: int = 256) -> DataFrame:

@@ -15,7 +15,7 @@ from reviewlens.operators import neural as N
 from reviewlens.operators import stats as S
 from reviewlens.operators.model import seeded_split as seeded
 from reviewlens.operators.records import current_records, nouns_from_tags
-from reviewlens.plans.common import job_folder
+from reviewlens.plans.common import current_values, job_folder
 from reviewlens.sources.files import write_term_counts
 from reviewlens.sources.stopwords import stopword_entries, stopword_set as distinct_stopwords
 from reviewlens.sources.tables import Tables
@@ -27,25 +27,29 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_records(Tables(spark, tables_dir).store_reviews)
 
 
+def _values(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return current_values(Tables(spark, tables_dir).store_reviews, *columns)
+
+
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews per app and star score, with each score's share."""
-    return S.score_distribution(_current(spark, tables_dir)).select(
+    return S.score_distribution(_values(spark, tables_dir, "app_id", "score")).select(
         "app_id", "score", "n", "share")
 
 
 def average_rating_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating and review counts per app, plus an all-apps row."""
-    return S.average_rating(_current(spark, tables_dir))
+    return S.average_rating(_values(spark, tables_dir, "app_id", "score"))
 
 
 def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews and mean rating per app and UTC month of writing."""
-    return S.monthly_rating(_current(spark, tables_dir))
+    return S.monthly_rating(_values(spark, tables_dir, "app_id", "at", "score"))
 
 
 def rating_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews and mean rating per app and app version."""
-    return S.rating_by_version(_current(spark, tables_dir))
+    return S.rating_by_version(_values(spark, tables_dir, "app_id", "app_version", "score"))
 
 
 def most_helpful_reviews(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -140,7 +144,7 @@ def term_counts_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Noun occurrences over rated reviews beside those of three stars or fewer."""
     t = Tables(spark, tables_dir)
     scored = nouns_from_tags(t.review_tags).join(
-        current_records(t.store_reviews).select("review_id", "score"), "review_id")
+        current_values(t.store_reviews, "score"), "review_id")
     return S.term_counts_by_band(scored)
 
 
@@ -158,7 +162,7 @@ def stopword_candidates(spark: SparkSession, tables_dir: str, k: int = 50) -> Da
 
 def _nouns_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    apps = current_records(t.store_reviews).select("review_id", "app_id")
+    apps = current_values(t.store_reviews, "app_id")
     occ = nouns_from_tags(t.review_tags).join(apps, "review_id")
     return occ.select("app_id", F.explode("nouns").alias("term"))
 
@@ -182,7 +186,7 @@ def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.labelled_predictions(_predictions(spark, tables_dir),
-                                  N.review_labels(_current(spark, tables_dir)))
+                                  N.review_labels(_values(spark, tables_dir, "score")))
 
 
 def neural_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +213,7 @@ def attach_predictions(spark: SparkSession, tables_dir: str,
 def neural_corrected_rating(spark: SparkSession, tables_dir: str,
                             model: str = NEURAL_MODEL) -> DataFrame:
     """Per-app rating before and after dropping classifier contradictions."""
-    return N.neural_corrected_rating(_current(spark, tables_dir),
+    return N.neural_corrected_rating(_values(spark, tables_dir, "app_id", "score"),
                                      _predictions(spark, tables_dir), model)
 
 
@@ -230,9 +234,9 @@ def top_terms_by_sentiment(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def version_rating_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app and version, the mean rating and its change from the previous
     version, to spot releases that hurt ratings."""
-    return S.version_changes(_current(spark, tables_dir))
+    return S.version_changes(_values(spark, tables_dir, "app_id", "app_version", "at", "score"))
 
 
 def helpful_weighted_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app and overall, the plain and the thumbs-up-weighted mean rating."""
-    return S.helpful_weighted_rating(_current(spark, tables_dir))
+    return S.helpful_weighted_rating(_values(spark, tables_dir, "app_id", "score", "thumbs_up_count"))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.common import utc_month
+from reviewlens.functions.labels import label_from_score
 from reviewlens.operators import audit as A
 from reviewlens.operators import features as FT
 from reviewlens.operators import model as M
 from reviewlens.operators.ordering import global_position
-from reviewlens.plans.common import job_folder, materialize, prepared
+from reviewlens.plans.common import current_values, job_folder, materialize, prepared
 from reviewlens.sources.files import read_prepared, write_prepared
 from reviewlens.sources.tables import Tables
 
@@ -97,16 +98,20 @@ def hashed_term_frequencies(spark: SparkSession, tables_dir: str,
     return FT.vector_entries(hashed, "tf_vec", "bucket", "tf")
 
 
+def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``review_id, label`` of current reviews with a score; no text or analysis is read."""
+    scores = current_values(Tables(spark, tables_dir).store_reviews, "score")
+    return scores.select("review_id", label_from_score("score").alias("label")).where("label IS NOT NULL")
+
+
 def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label values and their indices, most frequent first."""
-    return M.index_labels(_prepared(spark, tables_dir, "index_labels")[1])
+    return M.index_labels(_labels(spark, tables_dir))
 
 
 def exact_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly ceil(0.2 N) seeded test rows among labelled prepared reviews."""
-    _, prep = _prepared(spark, tables_dir, "exact_split")
-    return M.exact_split(prep.where(F.col("label").isNotNull()).select("review_id")).select(
-        "review_id", "is_test")
+    return M.exact_split(_labels(spark, tables_dir).select("review_id"))
 
 
 # The closed-form lexicon and what is derived from it.
@@ -175,10 +180,8 @@ def presence_corrected_rating(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def contradiction_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app and UTC month of writing, the share of flagged reviews."""
-    from reviewlens.operators.records import current_records
-
     counts = _closed_form(spark, tables_dir, "contradiction_rate_by_month")[3]
-    months = (current_records(Tables(spark, tables_dir).store_reviews)
+    months = (current_values(Tables(spark, tables_dir).store_reviews, "at")
               .select("review_id", utc_month("at").alias("month"))
               .where(F.col("month").isNotNull()))
     flags = A.flag_contradictions(counts).join(months, "review_id")
@@ -194,11 +197,8 @@ def corrected_rating_by_country(spark: SparkSession, tables_dir: str) -> DataFra
     """Per app and fetch country (of the current record), the mean rating
     before and after removing flagged contradictions, with row counts, to see
     whether contradictions cluster in one store."""
-    from reviewlens.operators.records import current_records
-
     counts = _closed_form(spark, tables_dir, "corrected_rating_by_country")[3]
-    countries = current_records(Tables(spark, tables_dir).store_reviews).select(
-        "review_id", "country")
+    countries = current_values(Tables(spark, tables_dir).store_reviews, "country")
     flags = A.flag_contradictions(counts).join(countries, "review_id")
     kept = F.when(F.col("flag").isNull(), F.col("score"))
     return flags.groupBy("app_id", "country").agg(

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from conftest import table
 from reviewlens.operators.audit import polarity_counts
-from reviewlens.operators.nouns import agreement, extract_terms, tagged_words
+from reviewlens.operators.nouns import agreement, extract_terms, known_terms, tagged_words
 from reviewlens.operators.records import (canonical_reviews, current_records, latest_analysis,
-                                          nouns_from_tags)
+                                          newest_values, nouns_from_tags)
 from reviewlens.operators.stats import most_helpful, term_counts
 from reviewlens.schema import REVIEW_TAGS, STORE_REVIEWS
 from reviewlens.sources.tables import Tables
@@ -145,10 +145,9 @@ def test_default_paths_have_no_python_or_cartesian(spark, small_dir):
     assert "BroadcastHashJoin" in plan_of(polarity_counts(prepared, lexicon))
 
 
-def test_scans_prune_columns(spark, small_dir):
-    df = current_records(Tables(spark, small_dir).store_reviews).select("review_id", "score")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan
+def test_ratings_do_not_read_texts(spark, small_dir):
+    plan = plan_of(newest_values(Tables(spark, small_dir).store_reviews, "app_id", "score"))
+    assert "ReadSchema" in plan and "content" not in plan
 
 
 def test_text_nouns_agree_with_held_out_analyses(spark, small_dir):
@@ -180,12 +179,14 @@ def test_current_records_ignore_partitioning(spark, rows):
 def test_extract_terms_keeps_every_review(spark):
     # Made-up review texts and tagged words for the test.
     texts = spark.createDataFrame(
-        [(1, None), (2, ""), (3, "abc 123"), (4, "쮸까도 느리지만 ㅋㅋ 새툦"), (5, "느리지만")],
+        [(1, None), (2, ""), (3, "abc 123"), (4, "쮸까한테 느리지만 ㅋㅋ 새툦"), (5, "느리지만")],
         "review_id long, content string")
-    words = spark.createDataFrame([("쮸까", True), ("느리지만", False)],
-                                  "word string, is_noun boolean")
+    words = spark.createDataFrame([("쮸까", True, False), ("느리지만", False, False), ("한테", False, True)],
+                                  "word string, is_noun boolean, is_particle boolean")
     got = {r["review_id"]: r["nouns"] for r in extract_terms(texts, known_words=words).collect()}
     assert got == {1: [], 2: [], 3: [], 4: ["쮸까", "새툦"], 5: []}
+    known = {r["review_id"]: r["nouns"] for r in known_terms(texts, words).collect()}
+    assert known == {1: [], 2: [], 3: [], 4: ["쮸까"], 5: []}
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
