@@ -140,6 +140,11 @@ def rating_before_after(flags: DataFrame, group: str = "app_id",
                         flag_counts: str = "total") -> DataFrame:
     """Per ``group`` and overall: rows, flag counts and the mean non-null score
     before and after dropping flagged rows (null when nothing remains)."""
+    return with_all_apps(flags, group, before_after(flag_counts))
+
+
+def before_after(flag_counts: str = "total") -> list:
+    """The aggregates of ``rating_before_after``, for any grouping of flagged rows."""
     kept_score = F.when(F.col("flag").isNull(), F.col("score"))
     aggs = [F.count("*").alias("n_reviews")]
     if flag_counts == "total":
@@ -148,4 +153,4 @@ def rating_before_after(flags: DataFrame, group: str = "app_id",
         aggs += [F.count_if(F.col("flag") == INFLATED).cast("long").alias("n_inflated"),
                  F.count_if(F.col("flag") == DEFLATED).cast("long").alias("n_deflated")]
     aggs += [F.avg("score").alias("mean_before"), F.avg(kept_score).alias("mean_after")]
-    return with_all_apps(flags, group, aggs)
+    return aggs

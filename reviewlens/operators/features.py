@@ -54,13 +54,15 @@ def term_statistics(tf: DataFrame) -> DataFrame:
 
 
 def first_occurrences(df: DataFrame, terms_col: str = "terms", keep=()) -> DataFrame:
-    """One row per token: ``keep..., term, first`` where ``first`` marks the
-    token's first occurrence in its row (so it counts towards document
-    frequency)."""
-    exploded = df.select(*keep, F.col(terms_col).alias("_terms"),
-                         F.posexplode(terms_col).alias("_pos", "term"))
-    first = F.array_position(F.col("_terms"), F.col("term")) == F.col("_pos") + 1
-    return exploded.select(*keep, "term", first.alias("first"))
+    """One row per token: ``keep..., term, first`` where ``first`` marks one
+    occurrence of each term in its row (so it counts towards document frequency).
+
+    Tokens are sorted inside the row, and each change of value is marked."""
+    tokens = F.sort_array(terms_col)
+    before = F.concat(F.array(F.lit(None).cast("string")), tokens)
+    pairs = F.explode(F.arrays_zip(tokens.alias("term"), before.alias("before")))
+    return (df.select(*keep, pairs.alias("_p")).where("_p.term IS NOT NULL")
+            .select(*keep, "_p.term", (~F.col("_p.term").eqNullSafe(F.col("_p.before"))).alias("first")))
 
 
 def token_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:

@@ -34,18 +34,20 @@ def remove_stopwords(df: DataFrame, col: str, stopwords: list[str], out: str,
     return remover.transform(staged).drop("_sw_in")
 
 
-def prepare_reviews(current: DataFrame, nouns: DataFrame, stopwords: list[str]) -> DataFrame:
+def prepare_reviews(current: DataFrame, nouns: DataFrame, stopwords: list[str],
+                    keep=("app_id", "score")) -> DataFrame:
     """``review_id, app_id, score, filtered_nouns, filtered_nouns_str, label``.
 
     ``current`` holds one current record per review; ``nouns`` holds
     ``review_id, nouns``. Every current review is kept, including those without
-    an analysis or without nouns (they get an empty list and '').
+    an analysis or without nouns (they get an empty list and ''). ``keep`` names the
+    columns of ``current`` to carry along; ``score`` must be among them.
     """
-    joined = (current.select("review_id", "app_id", "score")
+    joined = (current.select("review_id", *keep)
               .join(nouns, "review_id", "left"))
     filtered = remove_stopwords(joined, "nouns", stopwords, "filtered_nouns")
     return filtered.select(
-        "review_id", "app_id", "score", "filtered_nouns",
+        "review_id", *keep, "filtered_nouns",
         join_tokens("filtered_nouns").alias("filtered_nouns_str"),
         label_from_score("score").alias("label"),
     )

@@ -17,6 +17,7 @@ from reviewlens.operators import audit as A
 from reviewlens.operators import features as FT
 from reviewlens.operators import model as M
 from reviewlens.operators.ordering import global_position
+from reviewlens.operators.stats import top_per_group
 from reviewlens.plans.common import current_values, job_folder, materialize, prepared
 from reviewlens.sources.files import read_prepared, write_prepared
 from reviewlens.sources.tables import Tables
@@ -241,3 +242,30 @@ def encode_prepared(prep: DataFrame, max_len: int = ENCODE_MAX_LEN) -> DataFrame
 def encode_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixed-length token ids and attention masks of each prepared review."""
     return encode_prepared(_prepared(spark, tables_dir, "encode_reviews")[1])
+
+
+def praise_and_complaints(prep: DataFrame, k: int = 10) -> DataFrame:
+    """``app_id, side, rank, term, high_share, low_share``: per app, the ``k`` terms whose
+    share of high-rated reviews most exceeds that of low-rated ones, and the reverse.
+
+    A review counts once for each of its terms. Differences are compared as whole
+    numbers (over a common denominator), so equal ones tie exactly and go by term.
+    """
+    rows = FT.with_terms(prep.where("label IS NOT NULL"))
+    high, low = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    sizes = rows.groupBy("app_id").agg(high.alias("n_high"), low.alias("n_low"))
+    counts = (rows.select("app_id", "label", F.explode(F.array_distinct("terms")).alias("term"))
+              .groupBy("app_id", "term").agg(high.alias("high"), low.alias("low")))
+    whole = lambda x: F.greatest(F.col(x), F.lit(1)).cast("decimal(19,0)")
+    gap = F.col("high") * whole("n_low") - F.col("low") * whole("n_high")
+    ranked = counts.join(sizes, "app_id").select(
+        "app_id", F.when(gap > 0, F.lit("praise")).when(gap < 0, F.lit("complaint")).alias("side"), "term",
+        F.abs(gap).alias("gap"), (F.col("high") / whole("n_high").cast("double")).alias("high_share"),
+        (F.col("low") / whole("n_low").cast("double")).alias("low_share")).where("side IS NOT NULL")
+    return top_per_group(ranked, ("app_id", "side"), [F.desc("gap"), F.col("term")], k).select(
+        "app_id", "side", "rank", "term", "high_share", "low_share")
+
+
+def app_praise_and_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the users of each app praise and complain about, by its reviews' nouns."""
+    return praise_and_complaints(_prepared(spark, tables_dir, "app_praise_and_complaints")[1])
