@@ -28,31 +28,6 @@ def with_terms(prepared: DataFrame, text_col: str = "filtered_nouns_str",
     return prepared.withColumn(out, word_tokens(text_col))
 
 
-def term_frequencies(df: DataFrame, terms_col: str = "terms",
-                     keep=("label",)) -> DataFrame:
-    """``review_id, term, tf`` (+ ``keep`` columns): occurrences per review.
-
-    Grouping on ``review_id`` first reuses the partitioning of the prepared
-    table, so this adds no shuffle of its own.
-    """
-    keep = [c for c in keep if c in df.columns]
-    exploded = df.select("review_id", *keep, F.explode(terms_col).alias("term"))
-    return exploded.groupBy("review_id", *keep, "term").agg(F.count("*").alias("tf"))
-
-
-def term_statistics(tf: DataFrame) -> DataFrame:
-    """``term, n, doc_freq, n_pos, n_neg`` over a term-frequency table.
-
-    ``n_pos`` and ``n_neg`` are occurrences in rows labelled 1 and 0, when a
-    label column is present. Partial aggregation absorbs hot terms.
-    """
-    aggs = [F.sum("tf").alias("n"), F.count("*").alias("doc_freq")]
-    if "label" in tf.columns:
-        aggs += [F.sum(F.when(F.col("label") == 1, F.col("tf")).otherwise(0)).alias("n_pos"),
-                 F.sum(F.when(F.col("label") == 0, F.col("tf")).otherwise(0)).alias("n_neg")]
-    return tf.groupBy("term").agg(*aggs)
-
-
 def first_occurrences(df: DataFrame, terms_col: str = "terms", keep=()) -> DataFrame:
     """One row per token: ``keep..., term, first`` where ``first`` marks one
     occurrence of each term in its row (so it counts towards document frequency).
@@ -97,11 +72,19 @@ def build_vocabulary(prepared: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     return top_terms(stats, size).select("term", "term_index", "n", "doc_freq")
 
 
-def count_vectors_long(tf: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``review_id, term_index, term, tf`` for vocabulary terms only."""
-    v = F.broadcast(vocab.select("term", "term_index"))
-    return tf.join(v, "term").select("review_id", "term_index", "term",
-                                     F.col("tf").cast("long").alias("tf"))
+def _named(entries: DataFrame, vocab: DataFrame) -> DataFrame:
+    return entries.join(F.broadcast(vocab.select("term", "term_index")), "term_index")
+
+
+def count_vectors_long(df: DataFrame, vocab: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
+    """``review_id, term_index, term, tf`` for vocabulary terms only.
+
+    ``df`` holds ``review_id`` and ``terms``. Terms are counted inside each row, so
+    nothing is shuffled.
+    """
+    counts = _counter(collect_vocabulary(vocab, size)[0], "terms", "_tf_vec").transform(df)
+    return _named(vector_entries(counts, "_tf_vec", "term_index", "tf"), vocab).select(
+        "review_id", "term_index", "term", F.col("tf").cast("long").alias("tf"))
 
 
 def idf_weights_long(counts: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
@@ -111,17 +94,16 @@ def idf_weights_long(counts: DataFrame, vocab: DataFrame, n_docs: int) -> DataFr
     return counts.join(v, "term").select("review_id", "term", (F.col("tf") * idf).alias("weight"))
 
 
-def tfidf_weights_long(counts: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
+def tfidf_weights_long(df: DataFrame, vocab: DataFrame, n_docs: int,
+                       size: int = VOCAB_SIZE) -> DataFrame:
     """``review_id, term, weight``: smoothed TF-IDF scaled to unit length.
 
-    Raw weight is ``tf * (ln((N+1)/(df+1)) + 1)``; each review's weights are
-    divided by their Euclidean norm.
+    Raw weight is ``tf * (ln((N+1)/(df+1)) + 1)``; each review's weights are divided by
+    their Euclidean norm. Both happen inside the row, as in ``tfidf_vectors``.
     """
-    v = F.broadcast(vocab.select("term", "doc_freq"))
-    idf = F.log((F.lit(n_docs) + 1) / (F.col("doc_freq") + 1)) + 1
-    raw = counts.join(v, "term").select("review_id", "term", (F.col("tf") * idf).alias("raw"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("review_id")))
-    return raw.select("review_id", "term", (F.col("raw") / norm).alias("weight"))
+    vectors = tfidf_vectors(df, *collect_vocabulary(vocab, size), n_docs)
+    return _named(vector_entries(vectors, "features", "term_index", "weight"), vocab).select(
+        "review_id", "term", "weight")
 
 
 def collect_vocabulary(vocab: DataFrame, size: int = VOCAB_SIZE):
@@ -134,12 +116,16 @@ def collect_vocabulary(vocab: DataFrame, size: int = VOCAB_SIZE):
     return [r["term"] for r in rows], np.array([r["doc_freq"] for r in rows], dtype=float)
 
 
+def _counter(terms: list[str], terms_col: str, out: str) -> CountVectorizerModel:
+    # A model needs a term; no token is empty, so this one matches nothing.
+    return CountVectorizerModel.from_vocabulary(terms or [""], inputCol=terms_col, outputCol=out)
+
+
 def tfidf_vectors(df: DataFrame, terms: list[str], doc_freq: np.ndarray, n_docs: int,
                   terms_col: str = "terms", out: str = "features") -> DataFrame:
     """Sparse smoothed TF-IDF vectors with unit L2 norm (empty rows stay zero)."""
-    counts = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col,
-                                                  outputCol="_tf_vec")
-    idf = np.log((n_docs + 1.0) / (doc_freq + 1.0)) + 1.0
+    counts = _counter(terms, terms_col, "_tf_vec")
+    idf = np.log((n_docs + 1.0) / (doc_freq + 1.0)) + 1.0 if terms else np.ones(1)
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf.tolist()),
                                inputCol="_tf_vec", outputCol="_tfidf_vec")
     norm = Normalizer(p=2.0, inputCol="_tfidf_vec", outputCol=out)

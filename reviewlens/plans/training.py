@@ -45,18 +45,13 @@ def read_prepared_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_prepared(spark, path).select("review_id", "score", "filtered_nouns_str", "label")
 
 
-def _tf(prep: DataFrame) -> DataFrame:
-    return FT.term_frequencies(FT.with_terms(prep), keep=("label",))
-
-
-def _vocab_and_tf(spark: SparkSession, tables_dir: str, job: str):
-    """Prepared rows, their per-review term counts (lazy) and the vocabulary
-    (with label-split occurrences), the last written once."""
+def _with_vocabulary(spark: SparkSession, tables_dir: str, job: str):
+    """Prepared rows with their terms, and the vocabulary with label-split occurrences."""
     folder, prep = _prepared(spark, tables_dir, job)
     stats = FT.token_statistics(FT.with_terms(prep).select("terms", "label"))
     vocab = materialize(FT.top_terms(stats).select("term", "term_index", "n", "doc_freq",
                                                    "n_pos", "n_neg"), folder, "vocabulary")
-    return folder, prep, _tf(prep), vocab
+    return folder, FT.with_terms(prep), vocab
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,28 +61,28 @@ def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per review and vocabulary term, its count (long form)."""
-    _, _, tf, vocab = _vocab_and_tf(spark, tables_dir, "count_vectors")
-    return FT.count_vectors_long(tf, vocab)
+    _, prep, vocab = _with_vocabulary(spark, tables_dir, "count_vectors")
+    return FT.count_vectors_long(prep, vocab)
 
 
 def count_vector_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column sums of the count matrix, named by term and ranked."""
-    _, _, tf, vocab = _vocab_and_tf(spark, tables_dir, "count_vector_totals")
-    totals = FT.count_vectors_long(tf, vocab).groupBy("term").agg(F.sum("tf").alias("total"))
+    # A column's sum is the term's number of occurrences, which the vocabulary already holds.
+    totals = _with_vocabulary(spark, tables_dir, "count_vector_totals")[2].withColumnRenamed("n", "total")
     w = Window.orderBy(F.desc("total"), F.asc("term"))
     return totals.select("term", "total", F.row_number().over(w).cast("int").alias("rank"))
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unnormalised TF-IDF weights per review and vocabulary term."""
-    _, prep, tf, vocab = _vocab_and_tf(spark, tables_dir, "idf_weights")
-    return FT.idf_weights_long(FT.count_vectors_long(tf, vocab), vocab, prep.count())
+    _, prep, vocab = _with_vocabulary(spark, tables_dir, "idf_weights")
+    return FT.idf_weights_long(FT.count_vectors_long(prep, vocab), vocab, prep.count())
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoothed TF-IDF weights with unit length per review."""
-    _, prep, tf, vocab = _vocab_and_tf(spark, tables_dir, "tfidf_weights")
-    return FT.tfidf_weights_long(FT.count_vectors_long(tf, vocab), vocab, prep.count())
+    _, prep, vocab = _with_vocabulary(spark, tables_dir, "tfidf_weights")
+    return FT.tfidf_weights_long(prep, vocab, prep.count())
 
 
 def hashed_term_frequencies(spark: SparkSession, tables_dir: str,
@@ -118,7 +113,7 @@ def exact_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The closed-form lexicon and what is derived from it.
 
 def _closed_form(spark: SparkSession, tables_dir: str, job: str):
-    folder, prep, _, vocab = _vocab_and_tf(spark, tables_dir, job)
+    folder, prep, vocab = _with_vocabulary(spark, tables_dir, job)
     lexicon = materialize(A.closed_form_lexicon(vocab), folder, "lexicon")
     # Hit counts are a map-only projection of the stored prepared table, so
     # they are recomputed where used rather than stored.

@@ -19,13 +19,13 @@ def three_reviews(spark):
 
 
 def test_idf_and_tfidf_long_forms(three_reviews):
-    tf = FT.term_frequencies(FT.with_terms(three_reviews), keep=())
-    vocab = FT.top_terms(FT.term_statistics(tf))
-    counts = FT.count_vectors_long(tf, vocab)
+    vocab = FT.build_vocabulary(three_reviews)
+    terms_df = FT.with_terms(three_reviews)
+    counts = FT.count_vectors_long(terms_df, vocab)
     idf = {(r["review_id"], r["term"]): r["weight"]
            for r in FT.idf_weights_long(counts, vocab, 3).collect()}
     tfidf = {(r["review_id"], r["term"]): r["weight"]
-             for r in FT.tfidf_weights_long(counts, vocab, 3).collect()}
+             for r in FT.tfidf_weights_long(terms_df, vocab, 3).collect()}
     assert idf[(1, "aa")] == pytest.approx(0.0)
     assert idf[(1, "bb")] == pytest.approx(math.log(2))
     assert tfidf[(1, "aa")] == pytest.approx(0.763228, abs=1e-6)
@@ -36,8 +36,7 @@ def test_idf_and_tfidf_long_forms(three_reviews):
 
 def test_vector_form_matches_long_form(three_reviews):
     terms_df = FT.with_terms(three_reviews)
-    tf = FT.term_frequencies(terms_df, keep=())
-    vocab = FT.top_terms(FT.term_statistics(tf))
+    vocab = FT.build_vocabulary(three_reviews)
     terms, dfreq = FT.collect_vocabulary(vocab)
     vec = FT.tfidf_vectors(terms_df, terms, dfreq, 3)
     long = FT.vector_entries(vec, "features", "term_index", "weight")
