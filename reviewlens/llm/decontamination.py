@@ -10,7 +10,8 @@ sentence, which holds the answer, is there too.
 
 Only words of the benchmark can tell its items apart, so texts are turned into numbers of
 these words once, and all further passes read the numbers. The benchmark is searched in
-blocks of ``block`` items, so its size does not matter to a task's memory.
+blocks of ``block`` items, so its size does not matter to a task's memory. The space has more
+dimensions than a block has items, as items can only be told apart where each has room.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from reviewlens.llm.words import hashed_words, small_batches
 from reviewlens.sources.tables import table_path
 
 STRIDE = 24  # a passage is two strides of words; the next one starts one stride later
-RANK = 160
+SPARE = 32  # dimensions of the space besides one for each item
 COSINE = 0.45  # of what an item wholly inside a passage, or a passage inside an item, would have
 IN_ORDER, LOOSELY = 0.75, 0.5  # share of an item's words found in order, without and with its answer
 ANSWER = 0.6
@@ -150,7 +151,7 @@ def _product(encoded: DataFrame, idf: np.ndarray, drawn: np.ndarray) -> np.ndarr
     return out * idf[:, None]
 
 
-def latent_basis(encoded: DataFrame, items: Items, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_basis(encoded: DataFrame, items: Items, idf: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF passages of documents and items.
 
     The items' passages weigh as much in all as those of the documents, so that the
@@ -160,7 +161,7 @@ def latent_basis(encoded: DataFrame, items: Items, idf: np.ndarray, rank: int =
     for row, codes in enumerate(items.codes):
         np.add.at(own[row], codes, idf[codes])
     own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
-    rank = min(rank, len(idf))
+    rank = min(len(items.codes) + SPARE, len(idf))
     drawn = np.random.default_rng(3).standard_normal((len(idf), rank))
     corpus, mine = _product(encoded, idf, drawn), own.T @ (own @ drawn)
     scale = np.linalg.norm(mine) / max(np.linalg.norm(corpus), 1e-9)
@@ -188,10 +189,16 @@ def in_order(item: np.ndarray, words: np.ndarray) -> int:
 
 def _search(encoded: DataFrame, items: Items, idf: np.ndarray, basis: np.ndarray) -> DataFrame:
     own = np.stack([(idf[c, None] * basis[c]).sum(axis=0) for c in items.codes])
-    own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
+    inside = np.linalg.norm(own, axis=1)
+    own /= np.maximum(inside, 1e-9)[:, None]
     sizes = np.array([np.sqrt((idf[c] ** 2).sum()) for c in items.codes])
-    shared = encoded.sparkSession.sparkContext.broadcast(
-        (items.ids, items.codes, items.answers, idf, (basis * idf[:, None]).astype(np.float32), own.T.astype(np.float32), sizes))
+    # A copy's cosine shrinks by what the space drops of the item, so less is asked for.
+    whole = np.array([np.linalg.norm(np.bincount(c) * idf[:c.max() + 1]) for c in items.codes])
+    least = COSINE * np.minimum(inside / np.maximum(whole, 1e-9), 1)
+    # What each word adds to the product of its passage and each item inside the space.
+    adds = ((basis * idf[:, None]) @ own.T).astype(np.float32)
+    bounds = (least * sizes).astype(np.float32), (least / np.maximum(sizes, 1e-9)).astype(np.float32)
+    shared = encoded.sparkSession.sparkContext.broadcast((items.ids, items.codes, items.answers, idf, adds, bounds))
 
     def check(words, stride, k, codes, answers):
         item = codes[k]
@@ -203,22 +210,22 @@ def _search(encoded: DataFrame, items: Items, idf: np.ndarray, basis: np.ndarray
         return share if share >= IN_ORDER or answered else 0.0
 
     def run(batches):
-        ids, codes, answers, idf, basis, own, sizes = shared.value
+        ids, codes, answers, idf, adds, (inner, outer) = shared.value
         for batch in batches:
             out = []
             for at in range(0, len(batch), _SLICE):
                 part = batch.iloc[at:at + _SLICE]
                 rows, words, place, first = _strides(part["codes"])
-                sums, lengths = _passages(words, place, int(first[-1]), idf, basis)
-                length = np.sqrt(np.maximum(lengths, 1e-9))[:, None]
-                near = sums @ own / length
-                stride, item = np.nonzero(near >= COSINE * np.minimum(sizes / length, length / sizes))
+                near, lengths = _passages(words, place, int(first[-1]), idf, adds)
+                lengths = np.maximum(lengths, 1e-9).astype(np.float32)
+                stride, item = np.nonzero(near >= np.minimum(inner, lengths[:, None] * outer))
                 doc = np.searchsorted(first, stride, side="right") - 1
                 best: dict[tuple[int, int], tuple] = {}
                 for s, k, d in zip(stride.tolist(), item.tolist(), doc.tolist(), strict=True):
                     share = check(rows[d], s - int(first[d]), k, codes, answers)
-                    if share and (share, near[s, k]) > best.get((d, k), (0.0, 0.0))[:2]:
-                        best[d, k] = share, float(near[s, k]), (s - int(first[d])) * STRIDE
+                    cosine = float(near[s, k] / np.sqrt(lengths[s]))
+                    if share and (share, cosine) > best.get((d, k), (0.0, 0.0))[:2]:
+                        best[d, k] = share, cosine, (s - int(first[d])) * STRIDE
                 ids_here = part["doc_id"].tolist()
                 out += [(ids_here[d], ids[k], *v) for (d, k), v in best.items()]
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "share_in_order", "cosine", "first_word"])
@@ -227,7 +234,7 @@ def _search(encoded: DataFrame, items: Items, idf: np.ndarray, basis: np.ndarray
         run, "doc_id long, item_id long, share_in_order double, cosine double, first_word long")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, block: int = 2000) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, block: int = 250) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
@@ -246,7 +253,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block: int = 2000)
         counts, strides = _document_frequencies(encoded, len(items.terms))
         idf = np.log((strides + 2) / (counts + 1))
         idf[0] = np.median(idf[1:])  # words outside the benchmark only lengthen a passage
-        found = found.union(_search(encoded, items, idf, latent_basis(encoded, items, idf)))
+        # Fixed, so that the block's encoded documents can be freed.
+        found = found.union(fixed(_search(encoded, items, idf, latent_basis(encoded, items, idf))))
     return found
 
 

@@ -47,3 +47,13 @@ def test_planted_passages(spark):
         got = {(r.doc_id, r.item_id) for r in find_contamination(table, bench, block).collect()}
         assert want <= got and {x for x in got if x[0] < 900} <= planted_at and (902, 0) in got
     assert find_contamination(table.limit(0), bench).count() == find_contamination(table, bench.limit(0)).count() == 0
+
+
+def test_every_copy_is_found_however_large_the_benchmark(spark):
+    rng = random.Random(5)
+    text = lambda n: ["w%d" % (20_000 * rng.random() ** 3) for _ in range(n)]
+    items = [text(rng.randrange(15, 60)) for _ in range(2000)]
+    docs = [(i, " ".join(w for k in range(i, 2000, 400) for w in text(60) + items[k])) for i in range(400)]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k % 400, k) for k in range(2000)}
