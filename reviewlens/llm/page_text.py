@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,35 +27,44 @@ TEMPLATE_PAGES = 10  # pages of one host that share an element of its template
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>?|<[a-zA-Z][^<>]*(?:>|\Z)", re.S)
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN = frozenset("script style noscript template textarea title iframe svg object select".split())
-_ASIDE = frozenset("nav footer aside form button menu dialog".split())
+_ASIDE = frozenset("nav footer aside button menu dialog".split())
 _BLOCK = frozenset("""address article aside blockquote body dd details div dl dt fieldset figcaption figure
  footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot
  th thead tr ul""".split())
 _CLOSES_P = _BLOCK - {"td", "th", "tr", "tbody", "thead", "tfoot"}
-# Words of a class, id or role that say an element is not the article's own text.
+_KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())  # whatever their names say
+# A class, id or role made of these words says that an element is not the article's own text.
 _OTHER = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
  consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo
  related share sharing sidebar social sponsor sponsored subscribe""".split())
+# Words that may stand beside them. Any other, as in "with-sidebar" or "related-work", can mean the text itself.
+_BESIDE = frozenset("""area bar block box button buttons form item items link links list main post posts respond
+ section site slot top unit widget x""".split())
 
 
 def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _HIDDEN or tag in _ASIDE or tag == "header" and not in_article:
         return True
-    return any(not _OTHER.isdisjoint(re.split(r"[^a-z]+", "".join(v).lower()))
-               for v in _NAMED.findall(attributes)) if attributes else False
+    if tag in _KEPT or not attributes:
+        return False
+    names = " ".join("".join(v) for v in _NAMED.findall(attributes)).lower().split()
+    words = [set(re.split(r"[\W\d_]+", name)) - {""} for name in names]
+    return any(w & _OTHER and w <= _OTHER | _BESIDE for w in words)
 
 
 def blocks(html: str) -> list[tuple[str, bool, list[int]]]:
     """``(text, in_article, elements)`` of each block of a page, in page order.
 
-    ``elements`` are the hashes of the elements around a block outside of articles.
+    ``elements`` are the hashes of the elements around a block outside of articles. A form
+    is left out unless it holds an article or most of the text, as where it wraps the page.
     """
     found: list[tuple[str, bool, int]] = []  # text, in article, number of open elements' list
     opened: list[list] = []  # tag, left out, in article, first block
     closed: list[tuple[str, int, int]] = []
+    forms: list[tuple[int, int]] = []  # without an article
     words: list[str] = []
     place = 0
 
@@ -70,7 +80,11 @@ def blocks(html: str) -> list[tuple[str, bool, list[int]]]:
     def close(upto: int):
         while len(opened) > upto:
             tag, left_out, in_article, first = opened.pop()
-            if not left_out and not in_article and len(found) > first:
+            if left_out or len(found) == first:
+                continue
+            if tag == "form" and (in_article or not any(inside for _, inside in found[first:])):
+                forms.append((first, len(found)))
+            if not in_article:
                 closed.append((tag, first, len(found)))
 
     while place < len(html):
@@ -111,14 +125,16 @@ def blocks(html: str) -> list[tuple[str, bool, list[int]]]:
                        in_article or tag in ("article", "main"), len(found)])
     finish()
     close(0)
+    upto = [0, *accumulate(len(text) for text, _ in found)]
+    small = {k for first, end in forms if 2 * (upto[end] - upto[first]) <= upto[-1] for k in range(first, end)}
     around: list[list[int]] = [[] for _ in found]
     for tag, first, end in closed:
         if tag not in ("html", "body"):
-            joined = "\x1f".join([tag, *(text for text, _ in found[first:end])])
+            joined = "\x1f".join([tag, *(found[k][0] for k in range(first, end) if k not in small)])
             key = int(pd.util.hash_array(np.array([joined], object))[0].astype(np.int64))
             for k in range(first, end):
                 around[k].append(key)
-    return [(text, inside, keys) for (text, inside), keys in zip(found, around, strict=True)]
+    return [(*found[k], around[k]) for k in range(len(found)) if k not in small]
 
 
 def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:

@@ -19,6 +19,18 @@ def test_article_without_its_surroundings():
     assert [b[0] for b in blocks(PAGE) if b[1]] == ["Café & tea", "One line two", "a < b c", "x", "y"]
 
 
+def test_names_and_forms_that_hold_the_text():
+    text = "<h2 id='related-work'>Related work</h2><p>Words of the text.</p>"
+    for page in ("<body class='right-sidebar'>%s", "<article class='post comments-open'>%s</article>",
+                 "<div class='with-sidebar'>%s</div>", "<main id=share>%s</main>", "<div data-role='menu'>%s</div>",
+                 "<form id=f><div class='nav-menu'>Home</div>%s<form>Search</form></form>",
+                 "<form><article>%s</article>A long line of other words, longer than the text</form>"):
+        parts = blocks(page % text)
+        assert [b[0] for b in parts][:2] == ["Related work", "Words of the text."]
+    for name in ("comments", "comment-list", "main-menu", "ad ad-300x250", "wide cookie_notice"):
+        assert [b[0] for b in blocks("%s<div class='%s'>Other</div>" % (text, name))] == ["Related work", "Words of the text."]
+
+
 def test_site_template_goes_where_no_article_is_marked(spark):
     page = "<body><div>Welcome to our shop<p>Call us</p></div><div><p>Text number %d.</p></div><p>Same words</p>"
     rows = [(i, "https://h.example.com/%d" % i, page % i) for i in range(12)]
