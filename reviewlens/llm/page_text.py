@@ -4,8 +4,9 @@ A page is cut into blocks of text. Markup that names its purpose decides first:
 footers, sidebars, adverts, notices, forms, comments and code are left out, and where a page
 marks an article, only that stays. Pages without such marks are left with text of unknown
 purpose. For these, every element outside an article is hashed with all it holds, and Spark
-counts on how many pages of its host each one stands. Elements that recur are the site's
-template and go, with everything in them.
+counts on how many different pages of its host each one stands. Elements that stand on a good
+share of them are the site's template and go, with everything in them. A page served under
+several addresses counts once, and a share does not fall as more pages are collected.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from reviewlens.llm.shared import fixed, in_batches
 from reviewlens.sources.tables import table_path
 
-TEMPLATE_PAGES = 10  # pages of one host that share an element of its template
+TEMPLATE_PAGES = 10  # least number of different pages of one host that share an element of its template
+TEMPLATE_SHARE = 0.3  # and their least share of the host's different pages
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
@@ -137,7 +139,8 @@ def blocks(html: str) -> list[tuple[str, bool, list[int]]]:
     return [(*found[k], around[k]) for k in range(len(found)) if k not in small]
 
 
-def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
+                      template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``(page_id, url, html)``.
 
     Blocks are joined by an empty line; white space inside a block is one space. A null or
@@ -158,9 +161,13 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) ->
     parsed = fixed(in_batches(pages.select("page_id", "url", "html")).mapInPandas(
         run, "page_id long, url string, parts array<string>, around array<array<long>>"))
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    elements = (parsed.select("page_id", host.alias("host"), F.explode(F.array_distinct(F.flatten("around"))).alias("key"))
-                .where("host != ''"))
-    template = elements.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
+    hosted = parsed.select("page_id", host.alias("host"), F.xxhash64("parts").alias("content"), "parts", "around").where(
+        "host != '' AND size(parts) > 0")
+    elements = hosted.select("page_id", "host", "content", F.explode(F.array_distinct(F.flatten("around"))).alias("key"))
+    different = hosted.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    template = (elements.select("host", "key", "content").distinct().groupBy("host", "key").agg(F.count("*").alias("n"))
+                .where(F.col("n") >= template_pages).join(different, "host")
+                .where(F.col("n") >= template_share * F.col("pages")))
     gone = (elements.join(template.select("host", "key"), ["host", "key"])
             .groupBy("page_id").agg(F.collect_set("key").alias("gone")))
     kept = F.filter("parts", lambda x, i: F.col("gone").isNull() | ~F.arrays_overlap(

@@ -44,6 +44,17 @@ def test_site_template_goes_where_no_article_is_marked(spark):
     assert got[21].endswith("Same words") and got[22] == got[23] == "" and got[24] == "open"
 
 
+def test_repeated_text_is_no_template(spark):
+    page = "<div>Our menu</div><p>%s</p><p>%s</p>"
+    rows = [(i, "https://h.example.com/%d" % i, page % ("Text %d." % i, "A common line." if i < 12 else "Line %d." % i))
+            for i in range(60)]
+    rows += [(i, "https://h.example.com/%d" % i, page % ("One article,", "many addresses.")) for i in range(60, 90)]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(docs).collect()}
+    assert all(got[i] == "Text %d.\n\nA common line." % i for i in range(12))
+    assert all(got[i] == "One article,\n\nmany addresses." for i in range(60, 90))
+
+
 def test_landed_pages(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     raw = {r.page_id: r for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
