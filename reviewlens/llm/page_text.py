@@ -1,12 +1,12 @@
 """Main text of web pages, by removing what a site repeats.
 
 A page is cut into blocks of text. Markup that names its purpose decides first: menus,
-footers, sidebars, adverts, notices, forms, comments and code are left out, and where a page
-marks an article, only that stays. Pages without such marks are left with text of unknown
-purpose. For these, every element outside an article is hashed with all it holds, and Spark
+footers, sidebars, adverts, notices, forms, comments and code are left out. This leaves text of
+unknown purpose outside of marked articles. There, every element is hashed with all it holds, and Spark
 counts on how many different pages of its host each one stands. Elements that stand on a good
 share of them are the site's template and go, with everything in them. A page served under
-several addresses counts once, and a share does not fall as more pages are collected.
+several addresses counts once, and a share does not fall as more pages are collected. Where marked
+articles hold most of the text that is left, only they stay; a mere teaser does not decide.
 """
 
 from __future__ import annotations
@@ -149,17 +149,15 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
     """
     def run(batches):
         for batch in batches:
-            texts, keys = [], []
-            for html in batch["html"]:
-                parts = blocks(html) if html else []
-                if any(inside for _, inside, _ in parts):
-                    parts = [(text, True, []) for text, inside, _ in parts if inside]
-                texts.append([text for text, _, _ in parts])
-                keys.append([k for _, _, k in parts])
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "parts": texts, "around": keys})
+            pages = [blocks(html) if html else [] for html in batch["html"]]
+            yield pd.DataFrame({
+                "page_id": batch["page_id"], "url": batch["url"],
+                "parts": [[text for text, _, _ in page] for page in pages],
+                "inside": [[inside for _, inside, _ in page] for page in pages],
+                "around": [[[] if inside else keys for _, inside, keys in page] for page in pages]})
 
     parsed = fixed(in_batches(pages.select("page_id", "url", "html")).mapInPandas(
-        run, "page_id long, url string, parts array<string>, around array<array<long>>"))
+        run, "page_id long, url string, parts array<string>, inside array<boolean>, around array<array<long>>"))
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     hosted = parsed.select("page_id", host.alias("host"), F.xxhash64("parts").alias("content"), "parts", "around").where(
         "host != '' AND size(parts) > 0")
@@ -172,7 +170,11 @@ def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
             .groupBy("page_id").agg(F.collect_set("key").alias("gone")))
     kept = F.filter("parts", lambda x, i: F.col("gone").isNull() | ~F.arrays_overlap(
         F.get(F.col("around"), i), F.col("gone")))
-    return (parsed.join(gone, "page_id", "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
+    article = F.filter("parts", lambda x, i: F.get(F.col("inside"), i))
+    left = parsed.join(gone, "page_id", "left").select(
+        "page_id", "url", F.array_join(kept, "\n\n").alias("left"), F.array_join(article, "\n\n").alias("article"))
+    most = 2 * F.char_length("article") > F.char_length("left")
+    return (left.select("page_id", "url", F.when(most, F.col("article")).otherwise(F.col("left")).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 

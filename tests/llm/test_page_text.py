@@ -55,6 +55,19 @@ def test_repeated_text_is_no_template(spark):
     assert all(got[i] == "One article,\n\nmany addresses." for i in range(60, 90))
 
 
+def test_article_beside_the_text(spark):
+    text = "<div>Text %d, which is longer than what the page marks.</div>"
+    teaser = "<div>Our menu</div><article>Read this</article>" + text
+    marked = "<div>Our menu</div><article>Text %d.</article><div>Aside</div>"
+    plain = "<div>Our menu</div>" + text
+    rows = [(i, "https://h.example.com/%d" % i, (marked if i < 12 else teaser if i < 14 else plain) % i) for i in range(16)]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(docs).collect()}
+    long = "Text %d, which is longer than what the page marks."
+    assert all(got[i] == "Text %d." % i for i in range(12))
+    assert all(got[i] == "Read this\n\n" + long % i for i in (12, 13)) and all(got[i] == long % i for i in (14, 15))
+
+
 def test_landed_pages(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     raw = {r.page_id: r for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
