@@ -44,10 +44,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def utf8(column) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, offsets) of a string column; a null is an empty text."""
+    """(bytes, offsets) of a string or binary column; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, ends, data = column.buffers()
     offsets = np.frombuffer(ends, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     if data is None or len(column) == 0:
@@ -70,27 +70,29 @@ def small_batches(batches, most: int = 1 << 20):
             start = end
 
 
-def hashed_words(column, fold: bool = True):
-    """Hash every word of every text.
+def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray):
+    """First and end byte of every maximal run of bytes that ``inside`` marks, within one text.
 
-    Returns ``(hashes, starts, ends, bounds)``: the 64-bit hash, first byte and
-    end byte of each word, and for text ``i`` its words ``bounds[i]:bounds[i+1]``.
+    ``inside`` has one entry for each byte value.
     """
-    data, offsets = utf8(column)
     if not len(data):
-        none = np.zeros(0, np.int64)
-        return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
-    gap = _SPACE[data]
-    first = ~gap
-    first[1:] &= gap[:-1]
-    last = ~gap
-    last[:-1] &= gap[1:]
-    filled = offsets[:-1][offsets[:-1] < offsets[1:]]
-    first[filled] = ~gap[filled]
-    closing = offsets[1:][offsets[:-1] < offsets[1:]] - 1
-    last[closing] = ~gap[closing]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    bounds = np.searchsorted(starts, offsets)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    held = inside[data]
+    first, last = held.copy(), held.copy()
+    first[1:] &= ~held[:-1]
+    last[:-1] &= ~held[1:]
+    filled = offsets[:-1] < offsets[1:]
+    opening, closing = offsets[:-1][filled], offsets[1:][filled] - 1
+    first[opening] = held[opening]
+    last[closing] = held[closing]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """64-bit hashes of the byte spans ``starts[i]:ends[i]``, both in ascending order.
+
+    With ``fold``, A-Z count as a-z.
+    """
     table = _FOLDED if fold else _BYTE
     hashes = np.empty(len(starts), np.uint64)
     done = 0
@@ -103,7 +105,18 @@ def hashed_words(column, fold: bool = True):
         at, to = starts[done:upto] - base, ends[done:upto] - base
         hashes[done:upto] = (total[to] - total[at]) * _power(pow(_P, -1, 2**64), len(piece))[at]
         done = upto
-    return mix(hashes), starts, ends, bounds
+    return mix(hashes)
+
+
+def hashed_words(column, fold: bool = True):
+    """Hash every word of every text.
+
+    Returns ``(hashes, starts, ends, bounds)``: the 64-bit hash, first byte and
+    end byte of each word, and for text ``i`` its words ``bounds[i]:bounds[i+1]``.
+    """
+    data, offsets = utf8(column)
+    starts, ends = runs(data, offsets, ~_SPACE)
+    return span_hashes(data, starts, ends, fold), starts, ends, np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
