@@ -27,7 +27,7 @@ from reviewlens.llm.words import mix, runs, small_batches, span_hashes, utf8
 SCALE, PRIOR = 1_000_000_000, 5
 FIRST_LEVEL = 8  # bytes of the first level's prefixes
 _BITS = 24  # the bit table has 2**24 bits, 2 MB
-_CELLS = 1 << 22  # (source, term) cells compared at a time
+_CELLS = 1 << 17  # (source, term) cells compared at a time
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _LOWER = np.arange(256, dtype=np.uint8)

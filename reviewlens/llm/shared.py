@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.session import checkpoint_dir
+from reviewlens.session import checkpoint_dir, run_folder
 from reviewlens.sources.tables import table_path
 
 
@@ -23,6 +23,17 @@ def fixed(df: DataFrame) -> DataFrame:
     return kept
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared work folder, and read back.
+
+    Smaller than a checkpoint where columns compress well.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df.sparkSession.read.parquet(folder)
+
+
 def in_batches(df: DataFrame, most: str = "4m") -> DataFrame:
     """``df``, whose texts are to reach Python in batches of about ``most`` bytes.
 
