@@ -5,8 +5,9 @@ from __future__ import annotations
 import html
 import os
 import re
+import time
 
-from reviewlens.llm.page_text import blocks, extract_main_text, main_text_of_pages
+from reviewlens.llm.page_text import Page, extract_main_text, main_text_of_pages
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href="/">Home</a></ul></nav><!-- <p>x</p> --><div class="cookie-notice">We use</div>
@@ -16,7 +17,8 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 
 
 def test_article_without_its_surroundings():
-    assert [b[0] for b in blocks(PAGE) if b[1]] == ["Café & tea", "One line two", "a < b c", "x", "y"]
+    page = Page(PAGE)
+    assert [t for t, inside in zip(page.texts, page.in_article) if inside] == ["Café & tea", "One line two", "a < b c", "x", "y"]
 
 
 def test_names_and_forms_that_hold_the_text():
@@ -25,10 +27,26 @@ def test_names_and_forms_that_hold_the_text():
                  "<div class='with-sidebar'>%s</div>", "<main id=share>%s</main>", "<div data-role='menu'>%s</div>",
                  "<form id=f><div class='nav-menu'>Home</div>%s<form>Search</form></form>",
                  "<form><article>%s</article>A long line of other words, longer than the text</form>"):
-        parts = blocks(page % text)
-        assert [b[0] for b in parts][:2] == ["Related work", "Words of the text."]
-    for name in ("comments", "comment-list", "main-menu", "ad ad-300x250", "wide cookie_notice"):
-        assert [b[0] for b in blocks("%s<div class='%s'>Other</div>" % (text, name))] == ["Related work", "Words of the text."]
+        assert Page(page % text).texts[:2] == ["Related work", "Words of the text."]
+    for name in ("no-sidebar", "related-work", "entry-header", "menu-of-the-day", "main-content", "show-comments"):
+        assert Page("<article>%s<div class='%s'>More</div></article>" % (text, name)).texts[2:] == ["More"]
+    for name in """comments comment-list main-menu wide&#32;cookie_notice header site-header comment-body comment-text
+            reader-comments user-comment primary-menu sidebar-left right-sidebar ad-container newsletter-signup gdpr""".split():
+        for page in ("%s<div class='%s'>Other</div>", "<article>%s<div id='x' class='%s'><p>Other</p></div></article>"):
+            assert Page(page % (text, name.replace("&#32;", " "))).texts == ["Related work", "Words of the text."]
+
+
+def test_deep_pages_take_linear_time():
+    times = []
+    for depth in (5_000, 40_000):
+        start = time.process_time()
+        page = Page("<div>word " * depth)
+        content, keys = page.keys()
+        times.append(time.process_time() - start)
+        assert len(page.texts) == len(set(keys)) == depth
+        # An element's hash tells what it holds, wherever it stands.
+        assert Page("<p>before</p>" + "<div>word " * 5).keys()[1][1:] == keys[:5]
+    assert times[1] < 8 * 4 * times[0]
 
 
 def test_site_template_goes_where_no_article_is_marked(spark):
@@ -78,3 +96,7 @@ def test_landed_pages(spark, data_root):
         parts = [" ".join(html.unescape(re.sub("<[^>]*>", "", p.replace("<br>", " "))).split())
                  for p in re.split(r"</?(?:p|h1)>", body)]
         assert r.text == "\n\n".join(filter(None, parts)) and r.n_chars == len(r.text)
+
+
+def test_empty_table(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
