@@ -41,7 +41,7 @@ def test_planted_passages(spark):
         docs.append((i, " ".join(text).upper(), "x"))
     docs += [(900, None, "x"), (901, "", "x"), (902, " ".join(items[0]) * 2000, "x")]
     table = spark.createDataFrame(docs, "doc_id long, text string, item_id string")
-    bench = spark.createDataFrame([*((k, " ".join(x)) for k, x in enumerate(items)), (77, None), (78, "too short")],
+    bench = spark.createDataFrame([*((k, " ".join(x)) for k, x in enumerate(items)), (77, None), (78, " ")],
                                   "item_id long, text string")
     for block in (2000, 15):
         got = {(r.doc_id, r.item_id) for r in find_contamination(table, bench, block).collect()}
@@ -57,3 +57,15 @@ def test_every_copy_is_found_however_large_the_benchmark(spark):
     found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
                                spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k % 400, k) for k in range(2000)}
+
+
+def test_short_items_and_items_without_spaces(spark):
+    # Made up: questions of one to seven words, and two in a script without spaces.
+    short = {n: " ".join("q%dw%d" % (n, k) for k in range(n)) for n in range(1, 8)}
+    items = [*short.items(), (20, "天空为什么是蓝色的"), (21, "你好吗"), (22, "q3w0 q3w1 q3w2")]
+    docs = [(n, "some words %s and more" % text.upper()) for n, text in short.items()]
+    docs += [(20, "他问天空为什么是蓝色的。"), (21, "她说：你好吗？"), (30, "q3w0 q3w1 other q3w2"), (31, None), (32, "q4w0 q4w1 q4w2"),
+             (33, "你 好 们"), (34, "q7w1 " * 30)]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d, d) for d, _ in docs if d < 30} | {(3, 22)}
