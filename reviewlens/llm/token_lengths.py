@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import pyarrow as pa
 import tiktoken
@@ -19,6 +20,8 @@ from reviewlens.llm.shared import fixed, in_batches, texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
+# The pattern's search for the end of white space has no depth for longer runs than about this.
+_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 _BLOCK = 4096  # lengths whose sums are made together
 
 
@@ -28,15 +31,38 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, filter(bytes.strip, lines))}
 
 
+class Counter:
+    """Counts the tokens of texts."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.gaps = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str | None) -> int:
+        """Tokens of a whole text. Long runs of white space are encoded by themselves.
+
+        The pattern takes such a run as one piece, without its last character if a word follows.
+        """
+        if not text:
+            return 0
+        total, start = 0, 0
+        for gap in _GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            total += len(self.encoding.encode_ordinary(text[start:gap.start()]))
+            total += len(self.gaps.encode_ordinary(text[gap.start():end]))
+            start = end
+        return total + len(self.encoding.encode_ordinary(text[start:] if start else text))
+
+
 def encoded_lengths(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``n_tokens`` of every row's ``text``; null and empty texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        count = Counter(shared.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(
-                [len(encoding.encode_ordinary(t)) if t else 0 for t in batch["text"].to_pylist()], pa.int64())],
+                [count(t) for t in batch["text"].to_pylist()], pa.int64())],
                 names=["n_tokens"])
 
     return in_batches(docs.select("text")).mapInArrow(run, "n_tokens long")

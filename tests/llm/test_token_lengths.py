@@ -7,7 +7,7 @@ import random
 
 import tiktoken
 
-from reviewlens.llm.token_lengths import (PATTERN, RANKS, document_token_lengths, encoded_lengths,
+from reviewlens.llm.token_lengths import (PATTERN, RANKS, Counter, document_token_lengths, encoded_lengths,
                                           length_histogram, read_ranks, total_within)
 
 
@@ -36,3 +36,14 @@ def test_documents_and_odd_texts(spark, small_dir, small_docs):
     check(document_token_lengths(spark, small_dir).collect(), [len(plain.encode_ordinary(t)) for t in small_docs.text])
     odd = spark.createDataFrame([(None,), ("",), ("a",), ("word " * 100_000,)], "text string")
     assert sorted(r.n_tokens for r in encoded_lengths(odd, ranks).collect())[:3] == [0, 0, 1]
+
+
+def test_long_white_space():
+    ranks = {bytes([b]): b for b in range(256)}
+    ranks |= {b" " * 2 ** k: 255 + k for k in range(1, 6)} | {b"\n\n": 300, b" \n": 301, b" w": 302}
+    count = Counter(ranks)
+    plain = tiktoken.Encoding("x", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for gap in (" " * 4096, " \n" * 2500, "\n" * 5000, "\u3000 " * 3000):
+        for text in ("a%sw b" % gap, gap, gap + "w", "a " + gap, "a%sw%s." % (gap, gap), "\x1c" * 5 + gap):
+            assert count(text) == len(plain.encode_ordinary(text))
+    assert count(" " * 1_000_000 + "w") == 31_250 + 4 + 1
