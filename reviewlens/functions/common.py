@@ -18,6 +18,13 @@ def strict_int(col, type_: str = "int") -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(type_))
 
 
+def strict_double(col) -> Column:
+    """The text as a double when, after trimming spaces, it is an optional sign and digits
+    with at most one decimal point; otherwise null. Never fails."""
+    t = F.trim(as_col(col))
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), t.try_cast("double"))
+
+
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros = F.unix_micros(as_col(ts))

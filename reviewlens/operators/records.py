@@ -43,16 +43,19 @@ def first_per_key(df: DataFrame, key, order) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def current_records(store_reviews: DataFrame) -> DataFrame:
-    """One row per ``review_id``: its current record, all columns kept.
+def whole_order(store_reviews: DataFrame) -> list:
+    """The current order, and for rows that tie on it the remaining columns.
 
-    Rows that tie on the whole order are compared on the remaining columns,
-    non-null values first, so the more complete copy survives and the choice
+    Non-null values come first, so the more complete copy survives and the choice
     does not depend on partitioning.
     """
-    rest = [F.col(c).asc_nulls_last() for c in store_reviews.columns
-            if c not in ("review_id", "fetched_at", "thumbs_up_count", "at", "content")]
-    return first_per_key(store_reviews, "review_id", current_order() + rest)
+    return current_order() + [F.col(c).asc_nulls_last() for c in store_reviews.columns
+                              if c not in ("review_id", "fetched_at", "thumbs_up_count", "at", "content")]
+
+
+def current_records(store_reviews: DataFrame) -> DataFrame:
+    """One row per ``review_id``: its current record, all columns kept."""
+    return first_per_key(store_reviews, "review_id", whole_order(store_reviews))
 
 
 def newest_values(store_reviews: DataFrame, *columns: str) -> DataFrame:

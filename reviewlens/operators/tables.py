@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.common import strict_double
 from reviewlens.functions.labels import sentiment_name
 
 # Landed store columns and their names in the canonical review table.
@@ -36,11 +37,9 @@ def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:
 
 
 def coerce_numeric(df: DataFrame, cols) -> DataFrame:
-    """Cast columns to double; values that are not numbers become null."""
-    out = df
-    for c in cols:
-        out = out.withColumn(c, F.col(c).cast("string").try_cast("double"))
-    return out
+    """Turn columns into doubles; texts that are not plain numbers become null."""
+    texts = {f.name for f in df.schema if f.dataType.simpleString() == "string"}
+    return df.withColumns({c: strict_double(c) if c in texts else F.col(c).cast("double") for c in cols})
 
 
 def filter_reviews(df: DataFrame, scores=None, sentiment: str | None = None,

@@ -49,8 +49,7 @@ def train_sentiment(spark: SparkSession, prepared_df: DataFrame, folder: str,
                         folder, "vocabulary")
     terms, doc_freq = FT.collect_vocabulary(vocab, size)
     split = M.exact_split(labeled, n_rows=n_docs)
-    feats = FT.tfidf_vectors(split, terms, doc_freq, n_docs) if terms else \
-        split.withColumn("features", F.lit(None))
+    feats = FT.tfidf_vectors(split, terms, doc_freq, n_docs)
     train = feats.where(~F.col("is_test"))
     test = feats.where(F.col("is_test"))
     n_train = train.count()

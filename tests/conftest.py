@@ -1,10 +1,7 @@
-"""Shared fixtures: one local Spark session, the test-data folder, DuckDB."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import datetime
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -13,9 +10,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-LANDED = ["store_reviews", "store_urls", "review_pages", "export_lines", "stopword_lines",
-          "review_tags", "neural_scores"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,35 +38,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="reviewlens-case-")
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in LANDED:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, datetime.date):
-        return v.isoformat()
-    return v
-
-
-def table(rows) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)

@@ -124,3 +124,11 @@ def test_holdout_margins_match_python(trained):
         assert p["prediction"] == (1 if margin > 0 else 0)
         hits += p["prediction"] == p["label"]
     assert run.accuracy == pytest.approx(hits / len(got))
+
+
+def test_training_without_any_noun(spark, scratch):
+    from reviewlens.plans.audit import train_sentiment
+
+    rows = [(i, i % 2, "") for i in range(12)]
+    run = train_sentiment(spark, spark.createDataFrame(rows, "review_id long, label int, filtered_nouns_str string"), scratch)
+    assert run.coefficients.count() == 0 and run.predictions.count() == run.n_test == 3

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
-from conftest import duck, table
+from comparing import duck, folders, table
 from reviewlens.plans import audit, inference, ingest, reports, streams, training
 from reviewlens.plans.reference_sql import QUERIES
 
@@ -24,16 +22,6 @@ def job_of(name):
     raise LookupError(name)
 
 
-def folders(root):
-    out = [os.path.join(root, "sf0.001")]
-    odd = os.path.join(root, "odd")
-    if not os.path.isdir(odd):
-        odd = os.path.join(os.path.dirname(os.path.normpath(root)), "odd")
-    if os.path.isdir(odd):
-        out.append(odd)
-    return out
-
-
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_reference_sql(spark, data_root, name):
     for folder in folders(data_root):

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import table
+from comparing import table
 from reviewlens.operators.audit import polarity_counts
 from reviewlens.operators.nouns import agreement, extract_terms, known_terms, tagged_words
 from reviewlens.operators.records import (canonical_reviews, current_records, latest_analysis,
