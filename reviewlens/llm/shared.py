@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+import time
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,9 @@ from reviewlens.session import checkpoint_dir, run_folder
 from reviewlens.sources.tables import table_path
 
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of tables that ``stored`` returned
+
+
 def fixed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 
@@ -23,15 +30,34 @@ def fixed(df: DataFrame) -> DataFrame:
     return kept
 
 
+def release(spark: SparkSession) -> None:
+    """Free the shuffle files of finished steps now that nothing refers to their plans.
+
+    The JVM keeps a plan until Python has let go of it, which the bridge between the two tells it
+    with a delay of about a second.
+    """
+    gc.collect()
+    time.sleep(1.5)
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder of the shared work folder, and read back.
 
-    Smaller than a checkpoint where columns compress well.
+    Smaller than a checkpoint where columns compress well. ``discard`` removes it again.
     """
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.parquet(folder)
+    table = df.sparkSession.read.parquet(folder)
+    _FOLDERS[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files behind a table that ``stored`` returned, once nothing reads it any more."""
+    spark, folder = table.sparkSession, _FOLDERS.pop(table)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def in_batches(df: DataFrame, most: str = "4m") -> DataFrame:

@@ -52,6 +52,17 @@ def test_made_up_texts_match_brute_force(spark):
     assert {tuple(r) for r in remove_repeats(docs, width=5).collect()} == brute_force(rows, 5)
 
 
+def test_passage_twice_in_the_first_document_that_has_it_whole(spark):
+    rng = random.Random(2)
+    words = lambda n: " ".join("w%d" % rng.randrange(10**6) for _ in range(n))
+    rows = []
+    for i in range(0, 200, 2):
+        passage = words(60)
+        rows += [(i, " ".join([words(5), *passage.split()[20:20 + rng.randrange(13, 25)], words(5)])), (i + 1, passage + " " + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in remove_repeats(docs).collect()} == brute_force(rows)
+
+
 def test_landed_documents_match_brute_force(spark, small_dir, small_docs):
     got = {tuple(r) for r in documents_without_repeats(spark, small_dir).collect()}
     assert got == {(i, n, gone, hashlib.sha256(kept.encode()).hexdigest())
