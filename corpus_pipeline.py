@@ -44,10 +44,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each document's ``rate`` and ``copies``, and drop those used no time at all."""
+    """Add each document's ``rate`` and ``copies``, and drop those used no time at all.
+
+    Poor and toxic texts are thinned out where they have more than their shares; good ones stay. Columns
+    of the documents with one of the two names are replaced.
+    """
     labels = label_domain(spark.read.parquet(table_path(tables_dir, "labels")))
-    rates = mix(docs, docs.join(labels, "doc_id")).where("copies > 0").select("doc_id", "rate", "copies")
-    return docs.join(rates, "doc_id")
+    rates = mix(docs, docs.select("doc_id", "text").join(labels, "doc_id"), rest="good")
+    return docs.drop("rate", "copies").join(rates.where("copies > 0").select("doc_id", "rate", "copies"), "doc_id")
 
 
 STAGES = [

@@ -3,14 +3,12 @@
 A document need not belong to one domain. A classifier learned from a labelled table gives
 each text its probabilities of the domains, and a document's tokens count towards them in
 these shares. Each document then gets a rate: how often it is to be used. Rates start at
-one and are fitted by least squares until the expected tokens of each domain match the
-targets. Gradient steps are summed, and the sum is projected to rates of at least zero (lazy
-projection). Documents of the same probabilities get the same rate, whatever their length.
-
-A step needs only the current totals of each domain. Every pass over the corpus works out
-the rates anew from the summed steps, one number for each domain, so no rate is stored
-or shuffled. A small penalty on leaving the rate of one keeps rates bounded where targets
-are out of reach.
+one and are fitted by least squares, by projected gradient steps: every step moves all rates
+against the gradient and puts those below zero back to zero, until the expected tokens of each domain
+match the targets. Documents of the same probabilities get the same rate, whatever their length.
+
+A gradient is one number for each domain. So every pass over the corpus works out the rates anew
+from the steps so far, and no rate is stored or shuffled.
 """
 
 from __future__ import annotations
@@ -79,66 +77,76 @@ def posteriors(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return in_batches(docs.select("doc_id", "text")).mapInArrow(run, "doc_id long, tokens long, shares array<double>")
 
 
-def _rates(shares: np.ndarray, moved: np.ndarray) -> np.ndarray:
-    return np.maximum(0.0, 1.0 - shares @ moved)
+def rates_after(shares: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Rates of documents with these domain probabilities after all steps, each followed by the projection."""
+    rates = np.ones(len(shares))
+    for step in steps:
+        rates = np.maximum(rates - shares @ step, 0.0)
+    return rates
+
+
+def expected_tokens(parts: DataFrame, steps: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each domain's share of all tokens at the rates after ``steps``, and how it moves with each domain's step."""
+    names = ["tokens", *(f"s{k}" for k in range(n)), *(f"c{k}" for k in range(n * n))]
+
+    def run(batches):
+        for batch in batches:
+            shares = np.stack(batch["shares"].to_list()) if len(batch) else np.zeros((0, n))
+            tokens, rates = batch["tokens"].to_numpy(float), rates_after(shares, steps)
+            used = shares * (tokens * (rates > 0))[:, None]
+            yield pd.DataFrame([[tokens.sum(), *(shares.T @ (tokens * rates)), *(shares.T @ used).ravel()]], columns=names)
+
+    sums = parts.select("tokens", "shares").mapInPandas(run, ", ".join(f"{c} double" for c in names))
+    sums = sums.agg(*[F.sum(c).alias(c) for c in names]).first()
+    values = np.array(sums, float) / sums["tokens"] if sums["tokens"] else np.zeros(len(names))
+    return values[1:n + 1], values[n + 1:].reshape(n, n)
 
 
-def fit_rates(parts: DataFrame, targets: np.ndarray, penalty: float = 1e-3, most: int = 25,
-              close: float = 1e-5) -> np.ndarray:
-    """Summed gradient steps after which the expected tokens match ``targets`` (shares of all tokens).
+def fit_rates(parts: DataFrame, targets: np.ndarray, most: int = 100, close: float = 1e-6) -> np.ndarray:
+    """The gradient steps after which the expected tokens match ``targets`` (shares of all tokens).
 
-    A document's rate is one less its domain probabilities times these, and at least zero.
-    Each step is scaled by the curvature that the documents still in use have, so domains
-    of few tokens settle as fast as large ones; a step that makes things worse is halved.
+    A step's length follows the curvature that the step before it met, so small domains settle
+    about as fast as large ones. Where the targets are out of reach, the rates are those with the least
+    sum of squared differences.
     """
-    n, moved = len(targets), np.zeros(len(targets))
-    names = ["all", *(f"s{k}" for k in range(n)), *(f"c{k}" for k in range(n * n))]
-
-    def totals_at(moved):
-        def run(batches):
-            for batch in batches:
-                shares = np.stack(batch["shares"].to_list()) if len(batch) else np.zeros((0, n))
-                tokens, rates = batch["tokens"].to_numpy(float), _rates(shares, moved)
-                used = shares * (tokens * (rates > 0))[:, None]
-                yield pd.DataFrame([[tokens.sum(), *(shares.T @ (tokens * rates)), *(shares.T @ used).ravel()]],
-                                   columns=names)
-
-        sums = parts.select("tokens", "shares").mapInPandas(run, ", ".join(f"{c} double" for c in names))
-        sums = sums.agg(*[F.sum(c).alias(c) for c in names]).first()
-        values = np.array(sums, float) / sums["all"] if sums["all"] else np.zeros(len(names))
-        return values[1:n + 1] - targets - penalty * moved, values[n + 1:].reshape(n, n)
-
-    off, curve = totals_at(moved)
-    if not curve.any():
-        return moved
-    step = np.linalg.solve(curve + penalty * np.eye(n), off)
-    for _ in range(most):
-        new_off, new_curve = totals_at(moved + step)
-        if np.linalg.norm(new_off) > np.linalg.norm(off):
-            step = step / 2
-            continue
-        moved, off = moved + step, new_off
-        if np.abs(off).max() < close:
+    steps: list[np.ndarray] = []
+    before = now = None
+    safe = 0.0
+    while len(steps) < most:
+        before, (now, curve) = now, expected_tokens(parts, np.array(steps), len(targets))
+        off = now - targets
+        safe = safe or curve.sum(axis=1).max()  # of all documents, so it holds whichever are in use
+        if not safe or np.abs(off if before is None else now - before).max() < close:
             break
-        step = np.linalg.solve(new_curve + penalty * np.eye(n), off)
-    return moved
+        length = 1 / safe
+        if steps and (met := steps[-1] @ (turn := before - now)) > 0:
+            # Two estimates of the curvature by turns: the long steps and the short ones settle together.
+            length = np.clip(steps[-1] @ steps[-1] / met if len(steps) % 2 else met / (turn @ turn), 1 / safe, 1000 / safe)
+        steps.append(length * off)
+    return np.array(steps)
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS, rest: str | None = None) -> DataFrame:
     """``(doc_id, tokens, domains, rate, copies)`` for every document.
 
     ``domains`` maps each domain to its probability. ``copies`` is the rate rounded up or
     down by a hash of the id, so that sums stay right; 0 leaves a document out. Null and
-    empty texts have no tokens and change no total. ``doc_id`` is unique.
+    empty texts have no tokens and change no total. ``doc_id`` is unique. Where a domain ``rest`` is
+    named, the targets of all others are upper limits: they keep smaller shares as they are, and ``rest``
+    takes what they leave.
     """
     domains = sorted(targets)
     wanted = np.array([targets[d] for d in domains], float)
     parts = fixed(posteriors(docs, learn_domains(labelled, domains)))
-    moved = fit_rates(parts, wanted / wanted.sum())
+    wanted /= wanted.sum()
+    if rest is not None:
+        wanted = np.minimum(wanted, expected_tokens(parts, np.zeros((0, len(domains))), len(domains))[0])
+        wanted[domains.index(rest)] += 1 - wanted.sum()
+    steps = fit_rates(parts, wanted)
 
     @F.pandas_udf("double")
     def rate(shares: pd.Series) -> pd.Series:
-        return pd.Series(_rates(np.stack(shares.to_list()), moved) if len(shares) else [], dtype=float)
+        return pd.Series(rates_after(np.stack(shares.to_list()), steps) if len(shares) else [], dtype=float)
 
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return (parts.withColumn("rate", rate("shares"))
