@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.plans.common import job_folder, stopword_list
+from reviewlens.operators.prepare import prepare_from_tags
+from reviewlens.operators.records import current_records
+from reviewlens.plans.common import job_folder, materialize, stopword_list
 from reviewlens.sources.tables import Tables
 from reviewlens.streaming import jobs as J
 
@@ -63,24 +65,24 @@ def upsert_refetched_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the review table from records fetched before the cut-over, then
     merge the later re-fetches into it by ``review_id``."""
     records = Tables(spark, tables_dir).store_reviews
-    table = J.refetched_table(spark, f"{job_folder(spark, 'upsert_refetched_reviews')}/reviews")
-    table.add(records.where(F.col("fetched_at") < _cutover()), 0)
-    table.add(records.where(F.col("fetched_at") >= _cutover()), 1)
-    return table.read().select("review_id", "app_id", "score", "thumbs_up_count", "content",
-                               "first_fetched_at", "last_fetched_at")
+    folder = job_folder(spark, "upsert_refetched_reviews")
+    table = materialize(J.upsert_records(None, records.where(F.col("fetched_at") < _cutover())), folder, "before")
+    table = materialize(J.upsert_records(table, records.where(F.col("fetched_at") >= _cutover())), folder, "reviews")
+    return table.select("review_id", "app_id", "score", "thumbs_up_count", "content",
+                        "first_fetched_at", "last_fetched_at")
 
 
 def incremental_prepare_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the prepared table from the first batch of records and analyses,
-    then add only the reviews the second batch changes."""
+    then prepare only the reviews anew that the second batch changes."""
     t = Tables(spark, tables_dir)
     stopwords = stopword_list(t)
-    table = J.prepared_table(spark, f"{job_folder(spark, 'incremental_prepare_reviews')}/prepared")
+    folder = job_folder(spark, "incremental_prepare_reviews")
     records, tags = t.store_reviews, t.review_tags
     old_records = records.where(F.col("fetched_at") < _cutover())
     old_tags = tags.where(F.col("analyzed_at") < _cutover())
-    J.refresh_prepared(table, old_records, old_tags, stopwords, None, version=0)
+    table = materialize(prepare_from_tags(current_records(old_records), old_tags, stopwords), folder, "before")
     new_ids = (records.where(F.col("fetched_at") >= _cutover()).select("review_id")
                .unionByName(tags.where(F.col("analyzed_at") >= _cutover()).select("review_id")))
-    J.refresh_prepared(table, records, tags, stopwords, new_ids, version=1)
-    return table.read().select("review_id", "app_id", "score", "filtered_nouns_str", "label")
+    table = materialize(J.refresh_prepared(table, records, tags, stopwords, new_ids), folder, "prepared")
+    return table.select("review_id", "app_id", "score", "filtered_nouns_str", "label")

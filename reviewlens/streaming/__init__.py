@@ -1,2 +1 @@
-"""Structured Streaming and incremental maintenance: idempotent upserts by
-review id into hash-bucketed tables, with per-bucket partial counts."""
+"""Structured Streaming and incremental maintenance of the review tables."""

@@ -1,13 +1,11 @@
 """Streaming and incremental maintenance of the review tables.
 
-Landed store records and analyses arrive as append-only files. Structured
-Streaming reads them with a declared schema and keeps its progress in a
-checkpoint; every micro-batch is added to a table that merges its batches by
-``review_id`` when it is read (see ``upsert``). Because the merges keep "the
-current record" or "the latest analysis", the result does not depend on arrival
-order, batch sizes, replays or restarts, and a late record with an older fetch
-never wins. Counts are taken over the merged rows, so a review whose score or
-analysis changes leaves nothing behind under the old one.
+Landed store records and analyses arrive as append-only files. Structured Streaming copies them
+into a Parquet table of all landed rows; its file sink logs what each batch wrote, so a restart or a
+repeated batch leaves no row out and none twice. What readers want is taken from this table by
+ordinary jobs: the current record or the latest analysis of each review. So the result does not depend
+on arrival order or batch sizes, a late record with an older fetch never wins, and a review whose score
+or analysis changes leaves nothing behind under the old one.
 """
 
 from __future__ import annotations
@@ -21,130 +19,98 @@ from reviewlens.functions.common import utc_date
 from reviewlens.operators.prepare import prepare_from_tags
 from reviewlens.operators.records import current_records, latest_analysis, noun_words
 from reviewlens.schema import REVIEW_TAGS, STORE_REVIEWS
-from reviewlens.streaming.upsert import BatchTable
 
 
-def run_stream(stream: DataFrame, on_batch, checkpoint: str, available_now: bool = True):
-    """Run ``on_batch(df, batch_id)`` over the stream until the input present
-    at start is processed (or forever when ``available_now`` is false)."""
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+class LandedStream:
+    """Landed Parquet files of one schema, streamed into a table of all their rows.
 
-
-class ReviewStream:
-    """Landed store records streamed into a current-record table.
-
-    Folder layout under ``root``: ``reviews`` (the batches) and ``checkpoint`` (stream
-    progress). The two belong together: remove both or neither.
+    Folder layout under ``root``: ``landed`` (the table) and ``checkpoint`` (stream progress). The
+    two belong together: remove both or neither.
     """
 
+    schema = None
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = BatchTable(spark, os.path.join(root, "reviews"), current_records, STORE_REVIEWS)
+        self.path = os.path.join(root, "landed")
         self.checkpoint = os.path.join(root, "checkpoint")
 
-    def run(self, source: str, pattern: str | None = None,
-            max_files_per_trigger: int | None = None, available_now: bool = True):
-        """Stream the Parquet files of folder ``source`` (only names matching
-        ``pattern`` when given) into the table."""
-        reader = self.spark.readStream.schema(STORE_REVIEWS)
+    def run(self, source: str, pattern: str | None = None, max_files_per_trigger: int | None = None,
+            available_now: bool = True):
+        """Stream the Parquet files of folder ``source`` (only names matching ``pattern`` when given)
+        until those present at start are processed, or forever when ``available_now`` is false."""
+        reader = self.spark.readStream.schema(self.schema)
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return run_stream(reader.parquet(source), self.table.add, self.checkpoint, available_now)
+        writer = (reader.parquet(source).writeStream.format("parquet").option("path", self.path)
+                  .option("checkpointLocation", self.checkpoint))
+        query = (writer.trigger(availableNow=True) if available_now else writer).start()
+        if available_now:
+            query.awaitTermination()
+        return query
+
+    def rows(self) -> DataFrame:
+        """All rows landed so far; none before the first run."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
+class ReviewStream(LandedStream):
+    """Landed store records, read as current reviews."""
+
+    schema = STORE_REVIEWS
 
     def reviews(self) -> DataFrame:
         """``review_id, app_id, review_date, score, thumbs_up, content, fetched_at``."""
-        return self.table.read().select(
+        return current_records(self.rows()).select(
             "review_id", "app_id", utc_date("at").alias("review_date"), "score",
             F.col("thumbs_up_count").cast("long").alias("thumbs_up"), "content", "fetched_at")
 
     def score_counts(self) -> DataFrame:
         """``app_id, score, n``: current reviews per app and score."""
-        return (self.table.read().where(F.col("score").isNotNull())
+        return (current_records(self.rows()).where(F.col("score").isNotNull())
                 .groupBy("app_id", "score").agg(F.count("*").alias("n")))
 
 
-class NounStream:
-    """Analyser output streamed into latest analyses and noun counts.
+class NounStream(LandedStream):
+    """Landed analyses, read as noun counts over each review's latest one."""
 
-    Folder layout under ``root``: ``analyses`` (the batches) and ``checkpoint``.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, min_len: int = 2):
-        self.spark = spark
-        self.min_len = min_len
-        self.table = BatchTable(spark, os.path.join(root, "analyses"), latest_analysis, REVIEW_TAGS)
-        self.checkpoint = os.path.join(root, "checkpoint")
-
-    def run(self, source: str, pattern: str | None = None,
-            max_files_per_trigger: int | None = None, available_now: bool = True):
-        """Stream the Parquet files of folder ``source`` (only names matching
-        ``pattern`` when given) into the table."""
-        reader = self.spark.readStream.schema(REVIEW_TAGS)
-        if pattern:
-            reader = reader.option("pathGlobFilter", pattern)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return run_stream(reader.parquet(source), self.table.add, self.checkpoint, available_now)
+    schema = REVIEW_TAGS
 
-    def noun_counts(self) -> DataFrame:
-        """``term, n``: occurrences over every review's latest analysis."""
-        return (self.table.read().select(F.explode(noun_words()).alias("term"))
-                .where(F.length("term") >= self.min_len)
+    def noun_counts(self, min_len: int = 2) -> DataFrame:
+        """``term, n``: occurrences of nouns of at least ``min_len`` characters."""
+        return (latest_analysis(self.rows()).select(F.explode(noun_words()).alias("term"))
+                .where(F.length("term") >= min_len)
                 .groupBy("term").agg(F.count("*").alias("n")))
 
 
 # Batch upserts.
 
-def _with_fetch_span(df: DataFrame) -> DataFrame:
-    """Fill first/last fetch times of fresh records from their own fetch."""
-    if "first_fetched_at" not in df.columns:
-        return df.withColumn("first_fetched_at", F.col("fetched_at")) \
-                 .withColumn("last_fetched_at", F.col("fetched_at"))
-    return df.withColumn("first_fetched_at", F.coalesce("first_fetched_at", "fetched_at")) \
-             .withColumn("last_fetched_at", F.coalesce("last_fetched_at", "fetched_at"))
-
-
-def merge_refetched(rows: DataFrame) -> DataFrame:
-    """Current record per review plus the span of its fetch times."""
-    w = Window.partitionBy("review_id")
-    spanned = (_with_fetch_span(rows)
-               .withColumn("first_fetched_at", F.min("first_fetched_at").over(w))
-               .withColumn("last_fetched_at", F.max("last_fetched_at").over(w)))
-    return current_records(spanned)
-
-
-def refetched_table(spark: SparkSession, path: str) -> BatchTable:
-    """Landed records merged by ``review_id``, with first and last fetch times."""
-    return BatchTable(spark, path, merge_refetched)
+def upsert_records(table: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """``table`` with ``fresh`` landed records merged into it by ``review_id``.
 
-
-def keep_newest_version(rows: DataFrame) -> DataFrame:
-    """Per review, the rows of its highest ``_version``."""
-    w = Window.partitionBy("review_id")
-    return (rows.withColumn("_top", F.max("_version").over(w))
-            .where(F.col("_version") == F.col("_top")).drop("_top"))
-
-
-def prepared_table(spark: SparkSession, path: str) -> BatchTable:
-    """Prepared reviews, of which the newest version of each counts."""
-    return BatchTable(spark, path, keep_newest_version)
-
-
-def refresh_prepared(table: BatchTable, records: DataFrame, tags: DataFrame,
-                     stopwords: list[str], changed_ids: DataFrame | None, version: int) -> None:
-    """Recompute the prepared rows of ``changed_ids`` (all reviews when None)
-    from all their records and analyses, and add them as batch ``version``."""
-    if changed_ids is not None:
-        ids = changed_ids.select("review_id").distinct()
-        records = records.join(ids, "review_id", "left_semi")
-        tags = tags.join(ids, "review_id", "left_semi")
-    fresh = prepare_from_tags(current_records(records), tags, stopwords).withColumn(
-        "_version", F.lit(version))
-    table.add(fresh, version)
+    A table has the current record of each review, and the times of its first and last fetch. Merging
+    a batch twice changes nothing. Without a table, the records make a new one.
+    """
+    rows = fresh.withColumns({"first_fetched_at": F.col("fetched_at"), "last_fetched_at": F.col("fetched_at")})
+    if table is not None:
+        rows = table.unionByName(rows)
+    review = Window.partitionBy("review_id")
+    return current_records(rows.withColumns({
+        "first_fetched_at": F.min("first_fetched_at").over(review),
+        "last_fetched_at": F.max("last_fetched_at").over(review)}))
+
+
+def refresh_prepared(table: DataFrame, records: DataFrame, tags: DataFrame, stopwords: list[str],
+                     changed: DataFrame) -> DataFrame:
+    """The prepared ``table`` with the reviews in ``changed`` prepared anew from all their records and
+    analyses; all others stay as they are."""
+    ids = changed.select("review_id").distinct()
+    fresh = prepare_from_tags(current_records(records.join(ids, "review_id", "left_semi")),
+                              tags.join(ids, "review_id", "left_semi"), stopwords)
+    return table.join(ids, "review_id", "left_anti").unionByName(fresh)

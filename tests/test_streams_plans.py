@@ -20,8 +20,7 @@ from reviewlens.operators.records import (canonical_reviews, current_records, la
 from reviewlens.operators.stats import most_helpful, term_counts
 from reviewlens.schema import REVIEW_TAGS, STORE_REVIEWS
 from reviewlens.sources.tables import Tables
-from reviewlens.streaming.jobs import NounStream, ReviewStream
-from reviewlens.streaming.upsert import BatchTable
+from reviewlens.streaming.jobs import NounStream, ReviewStream, upsert_records
 
 UTC = datetime.timezone.utc
 
@@ -80,29 +79,32 @@ def test_changed_reviews_leave_no_old_counts(spark, scratch):
     assert stream.score_counts().count() == 0 and stream.reviews().count() == 1
 
 
-def files_below(folder):
-    return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns
-            for d, _, names in os.walk(folder) for n in names}
-
-
-def test_batches_stay_whole_through_stops_replays_and_snapshots(spark, scratch):
-    path = os.path.join(scratch, "table")
+def test_a_batch_that_is_repeated_counts_once(spark, scratch):
+    source = os.path.join(scratch, "landing")
+    stream = ReviewStream(spark, os.path.join(scratch, "state"))
+    rows = [rec(1, 3, 0, 4, "a"), rec(2, 3, 0, 1, "b"), rec(1, 4, 0, 2, "c")]
+    for number, row in enumerate(rows):
+        write_part(landed(spark, [row]), source, f"part{number}")
+        stream.run(source)
+        # As if the job had stopped after writing the batch, before its progress was noted.
+        commits = os.path.join(stream.checkpoint, "commits")
+        for name in os.listdir(commits):
+            if name.strip(".").split(".")[0] == str(number):
+                os.remove(os.path.join(commits, name))
+        stream.run(source)
+        assert table(stream.rows().collect()) == table(landed(spark, rows[:number + 1]).collect())
+    assert {r.review_id: r.content for r in stream.reviews().collect()} == {1: "c", 2: "b"}
+
+
+def test_upserts_in_any_order_and_repeated(spark):
     batches = [[rec(1, 3, 0, 4, "a"), rec(2, 3, 0, 1, "b")], [rec(1, 4, 0, 2, "c")],
                [rec(3, 1, 0, 5, "d")], [rec(2, 1, 9, 3, "late")], [rec(3, 2, 0, None, "e")]]
-    table_ = BatchTable(spark, path, current_records, STORE_REVIEWS, snapshot_every=2)
-    for number, rows in enumerate(batches):
-        # What a job that stopped while writing this batch or its snapshot leaves behind.
-        for kind in ("batch", "snapshot"):
-            landed(spark, [rec(9, 9, 9, 1, "half")]).write.parquet(f"{path}/{kind}-{number}-stopped")
-            os.remove(f"{path}/{kind}-{number}-stopped/_SUCCESS")
-        before = files_below(path)
-        table_.add(landed(spark, rows), number)
-        after = files_below(path)
-        assert before.items() <= after.items()
-        table_.add(landed(spark, rows), number)
-        assert files_below(path) == after
-        seen = landed(spark, [r for b in batches[:number + 1] for r in b])
-        assert table(table_.read().collect()) == table(current_records(seen).collect())
+    whole = table(upsert_records(None, landed(spark, [r for b in batches for r in b])).collect())
+    for order in ([0, 1, 2, 3, 4], [4, 2, 2, 0, 3, 1, 0]):
+        merged = None
+        for number in order:
+            merged = upsert_records(merged, landed(spark, batches[number]))
+        assert table(merged.collect()) == whole
 
 
 def test_noun_stream_keeps_latest_analysis(spark, scratch):
