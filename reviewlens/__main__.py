@@ -14,9 +14,10 @@ import argparse
 import inspect
 import sys
 
-from reviewlens.plans import audit, inference, ingest, reports, streams, training
+from reviewlens.plans import (audit, audit_sources, dictionary, evaluation, history, inference, ingest, reports, streams,
+                              targets, topics, training)
 
-MODULES = (ingest, reports, training, audit, inference, streams)
+MODULES = (ingest, reports, training, audit, audit_sources, dictionary, evaluation, history, inference, streams, targets, topics)
 
 
 def jobs() -> dict:

@@ -121,6 +121,11 @@ def _counter(terms: list[str], terms_col: str, out: str) -> CountVectorizerModel
     return CountVectorizerModel.from_vocabulary(terms or [""], inputCol=terms_col, outputCol=out)
 
 
+def count_terms(df: DataFrame, terms: list[str], terms_col: str = "terms", out: str = "tf") -> DataFrame:
+    """Add ``out``: how often each of ``terms`` occurs in a row, as a sparse vector."""
+    return _counter(terms, terms_col, out).transform(df)
+
+
 def tfidf_vectors(df: DataFrame, terms: list[str], doc_freq: np.ndarray, n_docs: int,
                   terms_col: str = "terms", out: str = "features") -> DataFrame:
     """Sparse smoothed TF-IDF vectors with unit L2 norm (empty rows stay zero)."""
@@ -143,18 +148,15 @@ def hashed_frequencies(df: DataFrame, n_buckets: int = VOCAB_SIZE,
         staged).drop("_tokens")
 
 
-_SPARSE_JSON = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-
-
 def vector_entries(df: DataFrame, vec_col: str, index_col: str, value_col: str,
                    keep=("review_id",)) -> DataFrame:
     """Long form of the stored entries of a sparse vector column.
 
-    The vector's JSON form exposes its indices and values to native array
-    functions, so the work is proportional to the non-zeros, never the size.
+    Its stored indices and values are read as arrays, so the work is proportional to
+    the non-zeros, never the size.
     """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vec_col).alias("v"))), _SPARSE_JSON)["v"]
-    pairs = F.arrays_zip(parsed["indices"].alias("i"), parsed["values"].alias("x"))
+    stored = F.unwrap_udt(vec_col)
+    pairs = F.arrays_zip(stored["indices"].alias("i"), stored["values"].alias("x"))
     exploded = df.select(*keep, F.explode(pairs).alias("_e"))
     return (exploded.select(*keep, F.col("_e.i").alias(index_col), F.col("_e.x").alias(value_col))
             .where(F.col(value_col) != 0))

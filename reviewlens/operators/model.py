@@ -25,14 +25,17 @@ def split_key(review_id, seed: int = 42):
     return F.concat(F.lit(f"{seed}:"), rid.cast("string"))
 
 
+def hash_bucket(n: int, seed: int = 42, id_col: str = "review_id"):
+    """A number from 0 to ``n - 1`` for each id: the first eight hex digits of
+    ``md5('<seed>:<id>')``, as an unsigned integer, modulo ``n``."""
+    return F.pmod(F.conv(F.substring(F.md5(split_key(id_col, seed)), 1, 8), 16, 10).cast("long"), F.lit(n))
+
+
 def seeded_split(df: DataFrame, test: float = 0.2, seed: int = 42,
                  id_col: str = "review_id") -> DataFrame:
-    """Add ``is_test``: true unless the first eight hex digits of
-    ``md5('<seed>:<id>')``, as an unsigned integer, modulo 100 are below
+    """Add ``is_test``: true unless the id's ``hash_bucket`` of 100 is below
     ``100 * (1 - test)``. A per-row rule: no shuffle, no dependence on order."""
-    bucket = F.pmod(F.conv(F.substring(F.md5(split_key(id_col, seed)), 1, 8), 16, 10)
-                    .cast("long"), F.lit(100))
-    return df.withColumn("is_test", ~(bucket < F.lit(round(100 * (1 - test)))))
+    return df.withColumn("is_test", ~(hash_bucket(100, seed, id_col) < F.lit(round(100 * (1 - test)))))
 
 
 # Rows the boundary bucket of an exact split may hold; the prefix length of

@@ -126,6 +126,17 @@ def audit_app_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_prepared(prep, run.coefficients, folder)
 
 
+def learned_coefficients(prep: DataFrame, folder: str) -> DataFrame:
+    """``term, doc_freq, coefficient`` trained on ``prep``; no rows if it has too few rated reviews or nouns.
+
+    One review leaves nothing to train on beside the test row, and without nouns there are no terms.
+    """
+    rated = prep.where(F.col("label").isNotNull())
+    if rated.limit(2).count() > 1 and not rated.where("filtered_nouns_str != ''").isEmpty():
+        return train_sentiment(prep.sparkSession, prep, folder).coefficients
+    return prep.sparkSession.createDataFrame([], "term string, doc_freq bigint, coefficient double")
+
+
 def first_target_url(tables: Tables) -> str | None:
     """The submitted URL with the smallest id that names an app."""
     row = (tables.store_urls.where(app_id_param("url") != "")
@@ -151,13 +162,7 @@ def audit_app_from_url(spark: SparkSession, tables_dir: str, url: str | None = N
             [(app, 0, None, None, None, None)],
             "app_id string, n_reviews bigint, mean_before double, n_inflated bigint, "
             "n_deflated bigint, mean_after double")
-    rated = prep.where(F.col("label").isNotNull())
-    # One review leaves nothing to train on beside the test row, and without nouns there are no terms.
-    if rated.limit(2).count() > 1 and not rated.where("filtered_nouns_str != ''").isEmpty():
-        coefficients = train_sentiment(spark, prep, folder).coefficients
-    else:
-        coefficients = spark.createDataFrame([], "term string, doc_freq bigint, coefficient double")
-    audited = audit_prepared(prep, coefficients, folder, show_examples=False)
+    audited = audit_prepared(prep, learned_coefficients(prep, folder), folder, show_examples=False)
     return audited.where(F.col("app_id").isNotNull())
 
 

@@ -1,11 +1,13 @@
-"""The rating audit over other inputs: raw texts, CSV exports and several countries.
+"""The rating audit over other inputs: raw texts, CSV exports, several countries and new reviews.
 
-All of them train one sentiment model on their own rows, flag the reviews whose words
+All of them train one sentiment model (on their own rows, or on earlier ones for new reviews), flag the reviews whose words
 contradict their stars, and report ratings with and without these.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from reviewlens.operators import audit as A
 from reviewlens.operators.nouns import known_terms, tagged_words
 from reviewlens.operators.prepare import prepare_reviews
 from reviewlens.operators.records import current_records, nouns_from_tags
-from reviewlens.plans.audit import audit_prepared, train_sentiment
+from reviewlens.plans.audit import audit_prepared, learned_coefficients, train_sentiment
 from reviewlens.plans.common import current_values, job_folder, materialize, stopword_list
 from reviewlens.sources import exports as X
 from reviewlens.sources.files import write_prepared, write_table
@@ -71,3 +73,22 @@ def audit_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags = A.flag_contradictions(A.polarity_counts(prep, lexicon, keep=keep))
     return flags.groupBy("app_id", "country").agg(*A.before_after("split")).select(
         "app_id", "country", "n_reviews", "mean_before", "n_inflated", "n_deflated", "mean_after")
+
+
+def audit_new_reviews(spark: SparkSession, tables_dir: str,
+                      cutoff: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Judge newly landed reviews with a lexicon learned from what was known before ``cutoff``.
+
+    Only records fetched and analyses made before it train the model, so new reviews never change
+    the lexicon that judges them. A review fetched before is not new when it is fetched again.
+    """
+    tables, keep = Tables(spark, tables_dir), ("app_id", "score")
+    folder, stopwords = job_folder(spark, "audit_new_reviews"), stopword_list(tables)
+    records, tags = tables.store_reviews, tables.review_tags
+    before = records.where(F.col("fetched_at") < F.lit(cutoff))
+    earlier = prepare_reviews(current_values(before, *keep),
+                              nouns_from_tags(tags.where(F.col("analyzed_at") < F.lit(cutoff))), stopwords)
+    coefficients = learned_coefficients(materialize(earlier, folder, "earlier"), folder)
+    landed = records.join(before.select("review_id").distinct(), "review_id", "left_anti")
+    new = materialize(prepare_reviews(current_values(landed, *keep), nouns_from_tags(tags), stopwords), folder, "new")
+    return audit_prepared(new, coefficients, folder, show_examples=False)

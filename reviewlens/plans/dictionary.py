@@ -42,6 +42,12 @@ def ranked_dictionary(tables: Tables, first_id: int = 2) -> DataFrame:
         "term", (F.col("pos") + (first_id - 1)).cast("int").alias("id"))
 
 
+def nouns_in_texts(reviews: DataFrame, tables: Tables) -> DataFrame:
+    """``review_id, nouns`` of ``reviews`` (``review_id, content``), cut into words of the analyses."""
+    return D.read_words(reviews, split_tokens(keep_script("content")), tagged_dictionary(tables), D.nouns_in_cut,
+                        "nouns", "string")
+
+
 def segment_review_nouns(spark: SparkSession, tables_dir: str, make_analyzer: Callable | None = None) -> DataFrame:
     """``review_id, nouns`` of every current review, from its raw text, in order with repeats.
 
@@ -53,7 +59,7 @@ def segment_review_nouns(spark: SparkSession, tables_dir: str, make_analyzer: Ca
     current = current_records(t.store_reviews).select("review_id", "content")
     if make_analyzer is not None:
         return D.apply_model(current, make_analyzer, "content", "nouns", "string")
-    return D.read_words(current, split_tokens(keep_script("content")), tagged_dictionary(t), D.nouns_in_cut, "nouns", "string")
+    return nouns_in_texts(current, t)
 
 
 def encode_review_text(spark: SparkSession, tables_dir: str, max_len: int = 64,

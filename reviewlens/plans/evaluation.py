@@ -1,15 +1,22 @@
-"""How good the trained sentiment model is: on unseen reviews and beside neural classifiers."""
+"""How good the trained sentiment model and the noun extraction are on reviews they have not seen."""
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from reviewlens.operators import features as FT
 from reviewlens.operators import model as M
 from reviewlens.operators import neural as N
+from reviewlens.operators.nouns import known_terms, tagged_words
+from reviewlens.operators.prepare import prepare_reviews
+from reviewlens.operators.records import current_records, latest_analysis, noun_words, nouns_from_tags
 from reviewlens.plans.audit import predict_sentiment
-from reviewlens.plans.common import job_folder, materialize, prepared
+from reviewlens.plans.common import current_values, job_folder, materialize, prepared, stopword_list
+from reviewlens.plans.dictionary import nouns_in_texts
 from reviewlens.sources.tables import Tables
 
 TRAINING_TERMS = 5_000
@@ -67,3 +74,96 @@ def compare_predictions(linear: DataFrame, scores: DataFrame) -> DataFrame:
 def compare_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each neural classifier beside the linear model, on the same held-out reviews."""
     return compare_predictions(predict_sentiment(spark, tables_dir), Tables(spark, tables_dir).neural_scores)
+
+
+def right_by_penalty(labeled: DataFrame, penalties: tuple, folder: str, folds: int = 3,
+                     size: int = TRAINING_TERMS, parallelism: int = 8) -> dict[float, int]:
+    """How many rows of ``labeled`` (``review_id, label, terms``) each penalty predicts right.
+
+    Each fold is predicted by a model that has seen the other folds only, vocabulary and weights
+    included. The vectors of a fold are written once and serve all penalties. A fit is a long row of
+    short jobs, so up to ``parallelism`` fits run side by side.
+    """
+    right = dict.fromkeys(penalties, 0)
+    fits = []
+    for fold in range(folds):
+        split = labeled.withColumn("is_test", M.hash_bucket(folds) == fold)
+        train = split.where("NOT is_test")
+        n_train = train.count()
+        if n_train == 0:  # nothing to learn from: every row is predicted 0
+            zeros = split.where("label = 0").count()
+            right = {c: n + zeros for c, n in right.items()}
+            continue
+        terms, doc_freq = FT.collect_vocabulary(FT.top_terms(FT.token_statistics(train.select("terms")), size), size)
+        vectors = FT.tfidf_vectors(split, terms, doc_freq, n_train).select("review_id", "label", "is_test", "features")
+        vectors = materialize(vectors, folder, f"fold_{fold}")
+        fits += [(c, n_train, vectors) for c in penalties]
+
+    def tested(fit: tuple) -> int:
+        c, n_train, vectors = fit
+        # Predictions settle long before the last digits of the coefficients do.
+        model = M.fit_logistic(vectors.where("NOT is_test"), c=c, n_train=n_train, tol=1e-6)
+        return M.predict_margins(model, vectors.where("is_test")).where("prediction = label").count()
+
+    with ThreadPool(parallelism) as pool:
+        for (c, *_), n in zip(fits, pool.map(inheritable_thread_target(labeled.sparkSession)(tested), fits)):
+            right[c] += n
+    return right
+
+
+def tune_sentiment_model(spark: SparkSession, tables_dir: str, penalties: tuple = (0.1, 1.0, 10.0)) -> DataFrame:
+    """Choose the model's penalty, and whether to remove stopwords, by cross-validated accuracy.
+
+    ``stopwords, c, n_reviews, accuracy, chosen``; equally good settings go to the smaller ``c``,
+    then to removed stopwords.
+    """
+    tables, folder = Tables(spark, tables_dir), job_folder(spark, "tune_sentiment_model")
+    current = materialize(current_values(tables.store_reviews, "app_id", "score"), folder, "current")
+    nouns = materialize(nouns_from_tags(tables.review_tags), folder, "nouns")
+    tried = []
+    for stopwords, words in (("removed", stopword_list(tables)), ("kept", [])):
+        prep = prepare_reviews(current, nouns, words).where("label IS NOT NULL")
+        labeled = materialize(FT.with_terms(prep).select("review_id", "label", "terms"), folder, stopwords)
+        n = labeled.count()
+        right = right_by_penalty(labeled, penalties, f"{folder}/{stopwords}_folds")
+        tried += [(stopwords, float(c), n, right[c]) for c in penalties]
+    best = min(tried, key=lambda t: (-t[3], t[1], t[0] != "removed"))
+    return spark.createDataFrame([(s, c, n, right / n if n else None, (s, c) == best[:2]) for s, c, n, right in tried],
+                                 "stopwords string, c double, n_reviews bigint, accuracy double, chosen boolean")
+
+
+def compare_nouns(given: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
+    """Precision and recall of the nouns that each method of ``found`` gives, against ``given``.
+
+    All tables have ``review_id, nouns`` for the same reviews. A noun found as often in a review as
+    it is given there is right each time; what is found beyond that is wrong. Null words do not count.
+    """
+    def counted(nouns: DataFrame, name: str) -> DataFrame:
+        return nouns.select("review_id", F.explode("nouns").alias("noun"), F.lit(name).alias("by")).where("noun IS NOT NULL")
+
+    every = counted(given, "given")
+    for method, nouns in found.items():
+        every = every.union(counted(nouns, method))
+    times = every.groupBy("review_id", "noun").agg(*(F.count_if(F.col("by") == name).alias(name) for name in ("given", *found)))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    sums = times.agg(total("given").alias("n_given"), F.array(*(
+        F.struct(F.lit(m).alias("method"), total(m).alias("n_found"), total(F.least("given", m)).alias("n_right")) for m in found)).alias("by"))
+    share = lambda whole: F.coalesce(F.try_divide("n_right", whole), F.lit(0.0))
+    return sums.select("n_given", F.inline("by")).select(
+        "method", F.lit(given.count()).cast("long").alias("n_reviews"), "n_given", "n_found", "n_right",
+        share(F.col("n_found")).alias("precision"), share(F.col("n_given")).alias("recall"))
+
+
+def evaluate_noun_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nouns read from raw text beside delivered analyses, on reviews that the words were not learned from.
+
+    ``longest`` takes the longest known noun of each word, ``segmented`` cuts words into known parts.
+    """
+    tables, folder = Tables(spark, tables_dir), job_folder(spark, "evaluate_noun_extraction")
+    unseen = tables.country_reviews.join(tables.review_tags.select("review_id").distinct(), "review_id", "left_anti")
+    given = latest_analysis(tables.country_review_tags).where("tokens IS NOT NULL").select("review_id", noun_words().alias("nouns"))
+    both = materialize(current_records(unseen).select("review_id", "content").join(given, "review_id"), folder, "reviews")
+    texts = both.select("review_id", "content")
+    return compare_nouns(both.select("review_id", "nouns"), {
+        "longest": known_terms(texts, materialize(tagged_words(tables.review_tags), folder, "tagged_words")),
+        "segmented": nouns_in_texts(texts, tables)})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens.plans.common import job_folder
 from reviewlens.sources import exports as X
 from reviewlens.sources import store as ST
-from reviewlens.sources.files import export_by_app, write_table
+from reviewlens.sources.files import DAILY_HEADER, export_by_app, write_table
 from reviewlens.sources.pages import reviews_from_pages as pages_to_reviews
 from reviewlens.sources.tables import Tables
 
@@ -23,16 +23,17 @@ def app_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_store_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine landed records that break the record rules, with reasons.
 
-    Quarantined rows (with their reasons) and the rows that pass are written
-    under the run folder; the passing rows are the input of ingest.
+    Quarantined rows (with their reasons) are written under the run folder. The rows
+    that pass are ingested: ``reviews`` beside them is their canonical table.
     """
     t = Tables(spark, tables_dir)
-    checked = ST.check_records(t.store_reviews, ST.target_apps(t.store_urls))
+    targets = ST.target_apps(t.store_urls)
+    checked = ST.check_records(t.store_reviews, targets)
     folder = job_folder(spark, "validate_store_records")
     checked.write.mode("overwrite").parquet(f"{folder}/checked")
     checked = spark.read.parquet(f"{folder}/checked")
     checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    ST.passed_records(checked).write.mode("overwrite").parquet(f"{folder}/passed")
+    ST.write_canonical(ST.ingest_reviews(ST.passed_records(checked), targets), f"{folder}/reviews")
     return ST.quarantine_summary(checked)
 
 
@@ -94,7 +95,7 @@ def reviews_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = spark.read.parquet(f"{folder}/reviews")
     daily = reviews.select("page_id", "position", "app_id", "review_date", "score",
                            F.lit(None).cast("long").alias("thumbs_up"), "content")
-    export_by_app(daily, f"{folder}/daily_exports", order_cols=("page_id", "position"))
+    export_by_app(daily, f"{folder}/daily_exports", order_cols=("page_id", "position"), header=DAILY_HEADER)
     return reviews
 
 

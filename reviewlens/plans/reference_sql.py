@@ -438,6 +438,55 @@ SELECT f.app_id, c.country, count(*) AS n_reviews, count(f.flag) AS n_flagged,
        avg(f.score) AS mean_before, avg(f.score) FILTER (WHERE f.flag IS NULL) AS mean_after
 FROM flags f JOIN cur c USING (review_id) GROUP BY f.app_id, c.country"""
 
+RATING_TURNING_POINTS = "WITH " + CURRENT + """,
+days AS (SELECT app_id, timezone('UTC', "at")::DATE AS day, count(*) AS n, sum(score) AS s
+         FROM cur WHERE score IS NOT NULL AND "at" IS NOT NULL GROUP BY ALL),
+cuts AS (SELECT c.app_id, c.day, (sum(d.n) FILTER (d.day < c.day))::BIGINT AS n_earlier,
+                (sum(d.n) FILTER (d.day >= c.day))::BIGINT AS n_later,
+                sum(d.s) FILTER (d.day < c.day) AS earlier, sum(d.s) FILTER (d.day >= c.day) AS later
+         FROM days c JOIN days d USING (app_id) GROUP BY ALL),
+valued AS (SELECT *, (later * n_earlier - earlier * n_later)::DOUBLE ** 2 / n_earlier / n_later AS value
+           FROM cuts WHERE n_earlier > 0),
+best AS (SELECT *, max(value) OVER (PARTITION BY app_id) AS most FROM valued)
+SELECT app_id, day AS turning_day, n_earlier, earlier / n_earlier AS mean_earlier, n_later, later / n_later AS mean_later
+FROM best WHERE value > 0 AND value >= most * (1 - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY day) = 1"""
+
+# Every month looks at all records fetched before its end.
+RATING_AS_KNOWN_BY_MONTH = """WITH months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(timezone('UTC', fetched_at))),
+                                date_trunc('month', max(timezone('UTC', fetched_at))), INTERVAL 1 MONTH)) AS m
+  FROM store_reviews),
+state AS (
+  SELECT m, r.*, min(timezone('UTC', fetched_at)) OVER (PARTITION BY m, review_id) AS first_fetch
+  FROM months JOIN store_reviews r ON timezone('UTC', fetched_at) < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (
+    PARTITION BY m, review_id
+    ORDER BY fetched_at DESC, thumbs_up_count DESC NULLS LAST, "at" DESC NULLS LAST, content ASC NULLS FIRST,
+             app_id, language, country, fetch_rank, score, app_version) = 1)
+SELECT s.app_id, strftime(s.m, '%Y-%m') AS month, count(*) AS n_reviews, avg(s.score) AS mean_score,
+       count(*) FILTER (s.first_fetch >= s.m) AS n_new,
+       count(*) FILTER (b.review_id IS NOT NULL AND b.score IS DISTINCT FROM s.score) AS n_rescored
+FROM state s LEFT JOIN state b ON b.review_id = s.review_id AND b.m = s.m - INTERVAL 1 MONTH
+GROUP BY s.app_id, s.m"""
+
+EMERGING_COMPLAINTS = "WITH " + PREPARED + """,
+low AS (SELECT p.app_id, p.review_id, date_trunc('quarter', timezone('UTC', c."at")) AS q,
+               list_distinct(regexp_extract_all(lower(filtered_nouns_str), '[\\p{L}\\p{N}_]{2,}')) AS terms
+        FROM prepared p JOIN cur c USING (review_id) WHERE p.label = 0 AND c."at" IS NOT NULL),
+quarters AS (SELECT DISTINCT app_id, q FROM low),
+sizes AS (SELECT k.app_id, k.q, count(*) FILTER (l.q = k.q) AS n, count(*) FILTER (l.q < k.q) AS n_before
+          FROM quarters k JOIN low l USING (app_id) GROUP BY ALL),
+used AS (SELECT app_id, q, unnest(terms) AS term FROM low),
+counts AS (SELECT k.app_id, k.q, u.term, count(*) FILTER (u.q = k.q) AS has, count(*) FILTER (u.q < k.q) AS had
+           FROM quarters k JOIN used u USING (app_id) GROUP BY ALL)
+SELECT app_id, strftime(q, '%Y') || 'Q' || quarter(q) AS quarter,
+       (row_number() OVER (PARTITION BY app_id, q ORDER BY has * n_before - had * n DESC, term))::INT AS rank,
+       term, has / n AS share, had / n_before AS earlier_share
+FROM counts JOIN sizes USING (app_id, q) WHERE n_before > 0 AND has * n_before > had * n
+QUALIFY rank <= 10"""
+
+
 QUERIES = {
     "rating_histogram": RATING_HISTOGRAM,
     "average_rating_by_app": AVERAGE_RATING_BY_APP,
@@ -492,4 +541,7 @@ QUERIES = {
     "version_rating_change": VERSION_RATING_CHANGE,
     "helpful_weighted_rating": HELPFUL_WEIGHTED_RATING,
     "corrected_rating_by_country": CORRECTED_RATING_BY_COUNTRY,
+    "rating_turning_points": RATING_TURNING_POINTS,
+    "rating_as_known_by_month": RATING_AS_KNOWN_BY_MONTH,
+    "emerging_complaints": EMERGING_COMPLAINTS,
 }

@@ -3,7 +3,8 @@
 CSV is written the way spreadsheet tools read it: a header, quotes doubled
 inside quoted fields, edge spaces kept, and fields with a comma, quote or line
 break quoted. Readers use the same options with ``multiLine`` so quoted line
-breaks survive a round trip.
+breaks survive a round trip. ``multiLine`` gives each file to one task, which suits files
+that Spark wrote; raw exports may be of any size and are read line by line instead.
 """
 
 from __future__ import annotations
@@ -12,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.operators.joins import bounded_broadcast
+from reviewlens.operators.ordering import global_position
 from reviewlens.schema import PREPARED_CSV
+from reviewlens.sources.exports import (four_field_lines, four_field_quarantine, four_field_split, parse_exports,
+                                        raw_records)
 
 CSV_OPTIONS = {
     "header": "true",
@@ -97,18 +102,21 @@ def read_term_counts(spark: SparkSession, path: str) -> DataFrame:
             .schema("term string, n long").csv(path))
 
 
-def export_by_app(reviews: DataFrame, path: str, order_cols=("review_id",)) -> DataFrame:
+EXPORT_HEADER = ("row_index", "review_date", "score", "thumbs_up", "content")
+#: The header of the store's daily exports; the index has no name.
+DAILY_HEADER = ("", "at", "score", "thumbsUpCount", "content")
+
+
+def export_by_app(reviews: DataFrame, path: str, order_cols=("review_id",), header=EXPORT_HEADER) -> DataFrame:
     """Write one CSV output per app (``app_id=<id>`` folders) with a 0-based
     ``row_index`` in ``order_cols`` order, and return per-app totals
-    (``app_id, n_rows, min_<first order col>, max_<first order col>``).
+    (``app_id, n_rows, min_<first order col>, max_<first order col>``). ``header``
+    names the five columns in the files.
 
     Rows are numbered per app from exact global positions over
     (app, order), so a hot app is never sorted in one task; each app's first
     position is its offset.
     """
-    from reviewlens.operators.joins import bounded_broadcast
-    from reviewlens.operators.ordering import global_position
-
     order_cols = list(order_cols)
     ranked = global_position(reviews, [F.col("app_id")] + [F.col(c) for c in order_cols],
                              out="_pos")
@@ -118,7 +126,7 @@ def export_by_app(reviews: DataFrame, path: str, order_cols=("review_id",)) -> D
     out_cols = ["row_index", F.date_format("review_date", "yyyy-MM-dd").alias("review_date"),
                 "score", "thumbs_up", "content", "app_id"]
     (indexed.select(*out_cols).repartitionByRange("app_id", "row_index")
-     .sortWithinPartitions("app_id", "row_index")
+     .sortWithinPartitions("app_id", "row_index").toDF(*header, "app_id")
      .write.mode("overwrite").partitionBy("app_id").options(**CSV_OPTIONS).csv(path))
     first = order_cols[0]
     return reviews.groupBy("app_id").agg(
@@ -141,16 +149,27 @@ def read_export_by_app(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schema)
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_id, line_no, line``: the physical lines of CSV files, for ``parse_exports``.
+
+    A large file is read by many tasks. Where each of them began in the file puts their lines in
+    order again. ``file_name`` is the whole path; ``line_id`` counts from 1 over all files,
+    ``line_no`` from 0 in each. A carriage return before the line break is dropped.
+    """
+    read = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+    placed = global_position(read, ["file_name", "block", "row"], "line_id").drop("block", "row")
+    first = placed.groupBy("file_name").agg(F.min("line_id").alias("first"))
+    return placed.join(bounded_broadcast(first), "file_name").select(
+        "file_name", "line_id", (F.col("line_id") - F.col("first")).alias("line_no"), "line")
+
+
 def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     """All-string scan of uncleaned CSV exports: a byte-order mark, an unnamed
     index column (named ``row_index`` here), quoted text with doubled quotes
-    and line breaks. Field texts are kept as written."""
-    df = (spark.read.options(**CSV_READ_OPTIONS).option("encoding", "UTF-8")
-          .option("inferSchema", "false").csv(path))
-    first = df.columns[0]
-    renamed = df.withColumnRenamed(first, "row_index") if first.lstrip("﻿") in ("", "_c0") \
-        else df
-    return renamed.toDF(*[c.lstrip("﻿") for c in renamed.columns])
+    and line breaks. Field texts are kept as written. Files of both layouts may be mixed."""
+    return raw_records(parse_exports(read_export_lines(spark, path)))
 
 
 def read_review_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -160,8 +179,5 @@ def read_review_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"), F.lit(1).alias("line_no"),
         F.col("value").alias("line"))
-    from reviewlens.sources.exports import (four_field_lines, four_field_quarantine,
-                                            four_field_split)
-
     split = four_field_split(lines)
     return four_field_lines(split), four_field_quarantine(split)

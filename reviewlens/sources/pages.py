@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from reviewlens.functions.dates import parse_review_date
 from reviewlens.functions.text import html_text
 
-# Regular expressions for the three per-review fields of a store page.
+# Regular expressions for the three per-review fields of a store page; for the body, of its opening tag.
 SELECTORS = {
     "date": r'<span class="rv-date"[^>]*>(.*?)</span>',
-    "body": r'(?s)<div class="rv-body"[^>]*>(.*?)</div>',
+    "body": r'<div class="rv-body"[^>]*>',
     "stars": r'<div class="rv-stars"[^>]*?aria-label="([^"]*)"',
 }
 
@@ -34,6 +34,28 @@ def rating_from_label(col, skip: int = 5):
     return F.regexp_extract(rest, r"([0-9]+)", 1).try_cast("int")
 
 
+def inner_html(html: str, opening: str, tag: str = "div"):
+    """The inner HTML of every ``tag`` element whose opening tag matches ``opening``, in page order.
+
+    Elements of the same tag may be nested inside. One that is never closed is left out.
+    """
+    def inside(rest):
+        # The n-th closing tag ends the element once n - 1 nested ones were opened before it.
+        parts = F.split(rest, f"</{tag}>")
+        start = F.struct(F.lit(0).alias("closed"), F.lit(0).alias("opened"), F.lit(0).alias("end"))
+
+        def step(seen, part):
+            opened = seen["opened"] + F.size(F.split(part, rf"<{tag}\b")) - 1
+            end = F.when((seen["end"] == 0) & (opened == seen["closed"]), seen["closed"] + 1).otherwise(seen["end"])
+            return F.struct((seen["closed"] + 1).alias("closed"), opened.alias("opened"), end.alias("end"))
+
+        end = F.aggregate(F.slice(parts, 1, F.size(parts) - 1), start, step)["end"]
+        return F.when(end > 0, F.array_join(F.slice(parts, 1, end), f"</{tag}>"))
+
+    pieces = F.split(html, opening)
+    return F.filter(F.transform(F.slice(pieces, 2, F.size(pieces)), inside), lambda text: text.isNotNull())
+
+
 def reviews_from_pages(pages: DataFrame, selectors: dict | None = None,
                        skip: int = FEATURED_BLOCKS) -> DataFrame:
     """``page_id, app_id, position, review_date, score, content`` per kept pair."""
@@ -41,7 +63,7 @@ def reviews_from_pages(pages: DataFrame, selectors: dict | None = None,
     fields = pages.select(
         "page_id", "app_id",
         F.regexp_extract_all("html", F.lit(sel["date"]), 1).alias("_d"),
-        F.regexp_extract_all("html", F.lit(sel["body"]), 1).alias("_b"),
+        inner_html("html", sel["body"]).alias("_b"),
         F.regexp_extract_all("html", F.lit(sel["stars"]), 1).alias("_s"))
     n = F.least(F.size("_d"), F.size("_b"), F.size("_s"))
     paired = fields.select("page_id", "app_id", F.posexplode(F.arrays_zip("_d", "_b", "_s"))

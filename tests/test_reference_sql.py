@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from comparing import duck, folders, table
-from reviewlens.plans import audit, inference, ingest, reports, streams, training
+from reviewlens.plans import audit, history, inference, ingest, reports, streams, training
 from reviewlens.plans.reference_sql import QUERIES
 
-MODULES = (ingest, reports, training, audit, streams, inference)
+MODULES = (history, ingest, reports, training, audit, streams, inference)
 RENAMED = {"nouns_from_tags": reports.nouns_from_tags_job}
 
 

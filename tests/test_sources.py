@@ -20,7 +20,7 @@ from reviewlens.operators.ordering import global_position
 from reviewlens.sources import exports as X
 from reviewlens.sources.files import (read_export_by_app, read_prepared, read_raw_export,
                                       read_review_lines, read_term_counts,
-                                      write_prepared, write_term_counts, export_by_app)
+                                      write_prepared, write_term_counts, export_by_app, DAILY_HEADER)
 from reviewlens.sources.pages import reviews_from_pages
 
 BOM = "﻿"
@@ -207,12 +207,55 @@ def test_read_raw_export_file(spark, scratch):
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write(EXPORTS["app.a-b000.csv"] + "\n")
     df = read_raw_export(spark, path)
-    assert df.columns == ["row_index", "at", "score", "content"]
+    assert df.columns == ["file_name", "first_line_id", "row_index", "at", "score", "thumbs_up_count", "content"]
     rows = {r["row_index"]: r for r in df.collect()}
     assert rows["2"]["content"] == '두 줄\n이어진 "인용" 글'
     assert rows["1"]["content"] == "쉼표, 있는 글" and rows["3"]["content"] is None
 
 
+def test_large_export_is_read_by_several_tasks(spark, scratch):
+    """Made-up reviews with quoted line breaks, also where one task's part of the file ends."""
+    texts = [f"{i} " + ('a "b"\n\n, c ' if i % 3 else "plain ") * (i % 40) for i in range(4000)]
+    path = os.path.join(scratch, "app.big-b000.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\ufeff")
+        writer = csv.writer(fh, lineterminator="\r\n")
+        writer.writerow(["", "at", "score", "thumbsUpCount", "content"])
+        writer.writerows([i, "2024-01-02", i % 5 + 1, i, t] for i, t in enumerate(texts))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        got = sorted((int(r.row_index), r.thumbs_up_count, r.content) for r in read_raw_export(spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i, str(i), t) for i, t in enumerate(texts)]
+
+
+def test_daily_export_of_pages_reads_back(spark, scratch):
+    df = spark.createDataFrame([(1, "app.a", 4, 'two\nlines, "q"'), (2, "app.a", None, "x"), (3, "app.b", 1, None)],
+                               "review_id long, app_id string, score int, content string").selectExpr(
+        "*", "DATE'2024-01-02' AS review_date", "CAST(NULL AS LONG) AS thumbs_up")
+    path = os.path.join(scratch, "daily")
+    export_by_app(df, path, header=DAILY_HEADER)
+    part = next(os.path.join(at, f) for at, _, files in os.walk(path) for f in files if f.endswith(".csv"))
+    with open(part, encoding="utf-8") as fh:
+        assert fh.readline().replace('""', "") == ",at,score,thumbsUpCount,content\n"
+    back = read_raw_export(spark, f"{path}/app_id=*")
+    assert sorted((r.row_index, r.at, r.score or "", r.content or "") for r in back.collect()) == [
+        ("0", "2024-01-02", "1", ""), ("0", "2024-01-02", "4", 'two\nlines, "q"'), ("1", "2024-01-02", "", "x")]
+
+
+def test_nested_elements_stay_in_a_review_body(spark):
+    from reviewlens.sources.pages import inner_html
+
+    page = ('<div><div class="b">one<div>in <div>ner</div></div> end</div><div class="c"></div>'
+            '<div class="b"></div><div class="b" id="x">two</div></div><div class="b">never closed')
+    df = spark.createDataFrame([(page,), ("",), (None,)], "html string")
+    got = [r[0] for r in df.select(inner_html("html", '<div class="b"[^>]*>')).collect()]
+    assert got == [["one<div>in <div>ner</div></div> end", "", "two"], [], None]
+
+
 def test_read_review_lines_file(spark, scratch):
     path = os.path.join(scratch, "lines.txt")
     with open(path, "w", encoding="utf-8") as fh:
