@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import features as FT
+from reviewlens.operators.allocation import fit_topics, topic_shares
 from reviewlens.plans.common import job_folder, materialize, prepared
 from reviewlens.sources.tables import Tables
 
@@ -29,18 +29,20 @@ def topics_by_app(prep: DataFrame, folder: str, n_topics: int = 10, vocabulary:
     names, _ = FT.collect_vocabulary(vocab, vocabulary)
     if not names:
         return spark.createDataFrame([], OUT)
-    counted = materialize(FT.count_terms(rows, names, out="counts").where(F.size(F.unwrap_udt("counts")["indices"]) > 0),
-                          folder, "counts")
-    model = LDA(k=n_topics, maxIter=passes, seed=seed, featuresCol="counts", subsamplingRate=1.0).fit(counted)
-    topics = spark.createDataFrame(
-        [(r.topic, [names[i] for i in r.termIndices]) for r in model.describeTopics(n_terms).collect()],
-        "topic int, terms array<string>")
-    shares = vector_to_array("topicDistribution")
-    each = model.transform(counted).select("app_id", F.array_position(shares, F.array_max(shares)).alias("main"),
-                                           F.posexplode(shares).alias("topic", "share"))
-    by_app = each.groupBy("app_id", "topic").agg(
-        F.avg("share").alias("share"), F.count_if(F.col("main") == F.col("topic") + 1).cast("long").alias("n_reviews"))
-    return by_app.join(F.broadcast(topics), "topic").select("app_id", "topic", "share", "n_reviews", "terms")
+    stored = F.unwrap_udt("counts")
+    counted = FT.count_terms(rows, names, out="counts").select(
+        "app_id", stored["indices"].alias("terms"), stored["values"].alias("counts")).where(F.size("terms") > 0)
+    counted = materialize(counted, folder, "counts")
+    model = fit_topics(counted, len(names), n_topics, passes, seed)
+    likeliest = np.argsort(-model.weights, axis=1, kind="stable")[:, :n_terms]
+    topics = spark.createDataFrame([(k, [names[i] for i in terms]) for k, terms in enumerate(likeliest.tolist())],
+                                   "topic int, terms array<string>")
+    main = F.array_position("shares", F.array_max("shares")) - 1
+    by_app = topic_shares(counted, model, "app_id").withColumn("main", main).groupBy("app_id").agg(F.array(*(
+        F.struct(F.lit(k).alias("topic"), F.avg(F.col("shares")[k]).alias("share"),
+                 F.count_if(F.col("main") == k).cast("long").alias("n_reviews")) for k in range(n_topics))).alias("topics"))
+    return (by_app.select("app_id", F.inline("topics")).join(F.broadcast(topics), "topic")
+            .select("app_id", "topic", "share", "n_reviews", "terms"))
 
 
 def complaint_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
 import pytest
 
 from reviewlens.operators import features as FT
+from reviewlens.operators.allocation import Topics, digamma, fit_topics, topic_shares, trigamma
 from reviewlens.plans.audit_sources import audit_new_reviews
 from reviewlens.plans.evaluation import compare_nouns, right_by_penalty
 from reviewlens.plans.topics import topics_by_app
@@ -29,6 +31,33 @@ def test_topics_part_words_that_occur_apart(spark, scratch):
     assert topics_by_app(spark.createDataFrame([], PREPARED), f"{scratch}/none").count() == 0
 
 
+def test_rows_worked_on_together_get_the_topics_they_get_alone(spark):
+    draw = np.random.default_rng(5)
+    topics = Topics(draw.gamma(2, 1, (3, 40)), np.array([0.1, 0.2, 0.3]))
+    rows = [(str(i), sorted(draw.choice(40, size=i % 30, replace=False).tolist())) for i in range(3000)]
+    rows = [(i, terms, [float(1 + t % 4) for t in terms]) for i, terms in rows]
+    counted = spark.createDataFrame(rows, "app_id string, terms array<int>, counts array<double>")
+    got = {r.app_id: r.shares for r in topic_shares(counted.coalesce(1), topics, "app_id").collect()}
+    assert set(got) == {i for i, terms, _ in rows if terms}
+    likely = np.exp(digamma(topics.weights) - digamma(topics.weights.sum(1, keepdims=True)))
+    for i, terms, counts in rows[1:60]:
+        if terms:
+            found, before = topics.prior + sum(counts) / 3, np.full(3, np.inf)
+            while np.abs(found - before).mean() > 1e-3 * max(1, found.mean()):
+                before, theta = found, np.exp(digamma(found))
+                found = topics.prior + theta * (likely[:, terms] @ (counts / (theta @ likely[:, terms])))
+            assert got[i] == pytest.approx(found / found.sum(), abs=0.002)
+    fitted = fit_topics(counted, 40, 3, 2, 42)
+    again = fit_topics(counted.repartition(5), 40, 3, 2, 42)
+    assert fitted.weights == pytest.approx(again.weights, rel=1e-4)
+    assert fitted.prior == pytest.approx(again.prior, rel=1e-4)
+
+
+def test_derivatives_of_the_log_of_gamma():
+    assert digamma(np.array([0.1, 1.0, 10.0])) == pytest.approx([-10.4237549404, -0.5772156649, 2.2517525890], abs=1e-6)
+    assert trigamma(np.array([0.1, 1.0, 10.0])) == pytest.approx([101.4332991508, 1.6449340668, 0.1051663357], abs=1e-6)
+
+
 def test_penalties_are_judged_on_every_row_once(spark, scratch):
     rows = [(i, "app", i % 2, "good fine" if i % 2 else "bad poor") for i in range(60)]
     rows += [(100 + i, "app", 1, "bad poor") for i in range(3)]
