@@ -113,7 +113,9 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     copies = (spans.join(firsts.select("span", F.col("doc_id").alias("first")), "span").where("doc_id > first")
               .select("doc_id", F.explode("at").alias("at"), "n"))
     windows = firsts.select("doc_id", "at", F.posexplode("windows").alias("k", "window"))
-    others = (windows.join(_shared(windows, "window"), "window").where("doc_id > first")
+    shared = fixed(_shared(windows, "window"))  # frees one shuffle of all windows before the join needs another
+    release(spark)
+    others = (windows.join(shared, "window").where("doc_id > first")
               .select("doc_id", F.explode("at").alias("at"), "k")
               .select("doc_id", (F.col("at") + F.col("k")).alias("at"), F.lit(1).alias("n")))
     repeats = fixed(copies.union(others).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("repeats")))

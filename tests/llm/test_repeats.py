@@ -8,8 +8,9 @@ import re
 
 import numpy as np
 
-from reviewlens.llm import recompression
+from reviewlens.llm import recompression, repeats
 from reviewlens.llm.repeats import documents_without_repeats, remove_repeats
+from reviewlens.llm.shared import fixed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,3 +86,12 @@ def test_equal_windows_have_equal_marks(monkeypatch):
     monkeypatch.setattr(recompression, "_PIECE", 50)
     inside = text[:-7] == text[7:]
     assert (recompression.marks(words, text, 8)[inside] == marks[inside]).all()
+
+
+def test_shared_windows_are_known_before_windows_are_joined(spark, monkeypatch):
+    """The disks would hold two shuffles of all windows at once otherwise."""
+    kept = []
+    monkeypatch.setattr(repeats, "fixed", lambda df: kept.append(df.columns) or fixed(df))
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "x b c d")], "doc_id long, text string")
+    assert [(r.doc_id, r.repeats) for r in repeats.repeated_spans(docs, 3).collect()] == [(2, [(1, 1)])]
+    assert kept == [["mark"], ["window", "first"], ["doc_id", "repeats"]]
