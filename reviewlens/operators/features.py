@@ -13,7 +13,7 @@ import math
 import numpy as np
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, HashingTF,
                                 Normalizer)
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,19 +40,19 @@ def first_occurrences(df: DataFrame, terms_col: str = "terms", keep=()) -> DataF
             .select(*keep, "_p.term", (~F.col("_p.term").eqNullSafe(F.col("_p.before"))).alias("first")))
 
 
-def token_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """``term, n, doc_freq[, n_pos, n_neg]`` straight from the token arrays.
+def token_statistics(df: DataFrame, terms_col: str = "terms", by=()) -> DataFrame:
+    """``term, by..., n, doc_freq[, n_pos, n_neg]`` straight from the token arrays.
 
-    One aggregation by term, combined map-side, with no shuffle of
-    (review, term) pairs.
+    One aggregation by term and the columns ``by``, combined map-side, with no
+    shuffle of (review, term) pairs.
     """
     keep = ["label"] if "label" in df.columns else []
-    occ = first_occurrences(df, terms_col, keep)
+    occ = first_occurrences(df, terms_col, [*keep, *by])
     aggs = [F.count("*").alias("n"), F.count_if("first").cast("long").alias("doc_freq")]
     if keep:
         aggs += [F.count_if(F.col("label") == 1).cast("long").alias("n_pos"),
                  F.count_if(F.col("label") == 0).cast("long").alias("n_neg")]
-    return occ.groupBy("term").agg(*aggs)
+    return occ.groupBy("term", *by).agg(*aggs)
 
 
 def top_terms(stats: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
@@ -128,13 +128,18 @@ def count_terms(df: DataFrame, terms: list[str], terms_col: str = "terms", out:
 
 def tfidf_vectors(df: DataFrame, terms: list[str], doc_freq: np.ndarray, n_docs: int,
                   terms_col: str = "terms", out: str = "features") -> DataFrame:
-    """Sparse smoothed TF-IDF vectors with unit L2 norm (empty rows stay zero)."""
-    counts = _counter(terms, terms_col, "_tf_vec")
-    idf = np.log((n_docs + 1.0) / (doc_freq + 1.0)) + 1.0 if terms else np.ones(1)
+    """Sparse smoothed TF-IDF vectors with unit L2 norm (empty rows stay zero).
+
+    ``terms_col`` holds tokens, or their counts from ``count_terms``, which several weightings
+    can share. A term with a ``doc_freq`` of 0 weighs nothing.
+    """
+    counted = isinstance(df.schema[terms_col].dataType, VectorUDT)
+    counts = df if counted else count_terms(df, terms, terms_col, "_tf_vec")
+    idf = np.where(doc_freq > 0, np.log((n_docs + 1.0) / (doc_freq + 1.0)) + 1.0, 0.0) if terms else np.ones(1)
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf.tolist()),
-                               inputCol="_tf_vec", outputCol="_tfidf_vec")
+                               inputCol=terms_col if counted else "_tf_vec", outputCol="_tfidf_vec")
     norm = Normalizer(p=2.0, inputCol="_tfidf_vec", outputCol=out)
-    return norm.transform(scale.transform(counts.transform(df))).drop("_tf_vec", "_tfidf_vec")
+    return norm.transform(scale.transform(counts)).drop("_tf_vec", "_tfidf_vec")
 
 
 def hashed_frequencies(df: DataFrame, n_buckets: int = VOCAB_SIZE,

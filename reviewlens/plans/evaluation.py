@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
@@ -76,37 +77,54 @@ def compare_sentiment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_predictions(predict_sentiment(spark, tables_dir), Tables(spark, tables_dir).neural_scores)
 
 
+def fold_vocabularies(dealt: DataFrame, folder: str, folds: int, size: int) -> list[dict[str, float]]:
+    """For each fold of ``dealt`` (``fold, terms``), the most frequent terms of all other folds, with
+    the number of their rows that have the term.
+
+    The rows are counted once, by term and fold; a fold's figures are sums over the others.
+    """
+    stats = materialize(FT.token_statistics(dealt.select("fold", "terms"), by=["fold"]), folder, "statistics")
+    found = []
+    for fold in range(folds):
+        others = stats.where(F.col("fold") != fold).groupBy("term").agg(F.sum("n").alias("n"), F.sum("doc_freq").alias("doc_freq"))
+        found.append(dict(zip(*FT.collect_vocabulary(FT.top_terms(others, size), size))))
+    return found
+
+
 def right_by_penalty(labeled: DataFrame, penalties: tuple, folder: str, folds: int = 3,
-                     size: int = TRAINING_TERMS, parallelism: int = 8) -> dict[float, int]:
+                     size: int = TRAINING_TERMS, parallelism: int = 9) -> dict[float, int]:
     """How many rows of ``labeled`` (``review_id, label, terms``) each penalty predicts right.
 
     Each fold is predicted by a model that has seen the other folds only, vocabulary and weights
-    included. The vectors of a fold are written once and serve all penalties. A fit is a long row of
-    short jobs, so up to ``parallelism`` fits run side by side.
+    included. The terms of a row are looked up once for all folds, and its vectors are written once
+    for all penalties. A small fit is a long row of short jobs, so up to ``parallelism`` of them run
+    side by side. A large one keeps the cores busy and holds its rows in memory, so fewer do.
     """
-    right = dict.fromkeys(penalties, 0)
-    fits = []
-    for fold in range(folds):
-        split = labeled.withColumn("is_test", M.hash_bucket(folds) == fold)
-        train = split.where("NOT is_test")
-        n_train = train.count()
-        if n_train == 0:  # nothing to learn from: every row is predicted 0
-            zeros = split.where("label = 0").count()
-            right = {c: n + zeros for c, n in right.items()}
-            continue
-        terms, doc_freq = FT.collect_vocabulary(FT.top_terms(FT.token_statistics(train.select("terms")), size), size)
-        vectors = FT.tfidf_vectors(split, terms, doc_freq, n_train).select("review_id", "label", "is_test", "features")
-        vectors = materialize(vectors, folder, f"fold_{fold}")
-        fits += [(c, n_train, vectors) for c in penalties]
+    dealt = labeled.select("label", "terms", M.hash_bucket(folds).cast("int").alias("fold"))
+    n_rows = {(r["fold"], r["label"]): r["count"] for r in dealt.groupBy("fold", "label").count().collect()}
+    n_train = [sum(n for (other, _), n in n_rows.items() if other not in (None, fold)) for fold in range(folds)]
+    vocabularies = fold_vocabularies(dealt, folder, folds, size)
+    terms = sorted(set().union(*vocabularies))
+    vectors = FT.count_terms(dealt, terms, out="counts")
+    for fold, known in enumerate(vocabularies):
+        doc_freq = np.array([known.get(term, 0.0) for term in terms])
+        vectors = FT.tfidf_vectors(vectors, terms, doc_freq, n_train[fold], "counts", f"features_{fold}")
+    vectors = materialize(vectors.drop("terms", "counts"), folder, "vectors")
 
     def tested(fit: tuple) -> int:
-        c, n_train, vectors = fit
+        fold, c = fit
+        if n_train[fold] == 0:  # nothing to learn from: every row is predicted 0
+            return n_rows.get((fold, 0), 0)
+        rows = vectors.select("label", "fold", F.col(f"features_{fold}").alias("features"))
         # Predictions settle long before the last digits of the coefficients do.
-        model = M.fit_logistic(vectors.where("NOT is_test"), c=c, n_train=n_train, tol=1e-6)
-        return M.predict_margins(model, vectors.where("is_test")).where("prediction = label").count()
-
-    with ThreadPool(parallelism) as pool:
-        for (c, *_), n in zip(fits, pool.map(inheritable_thread_target(labeled.sparkSession)(tested), fits)):
+        model = M.fit_logistic(rows.where(F.col("fold") != fold), c=c, n_train=n_train[fold], tol=1e-6)
+        return M.predict_margins(model, rows.where(F.col("fold") == fold), keep=["label"]).where("prediction = label").count()
+
+    spark, right = labeled.sparkSession, dict.fromkeys(penalties, 0)
+    fits = [(fold, c) for fold in range(folds) for c in penalties]
+    filling = 2 * spark.sparkContext.defaultParallelism * M.ROWS_PER_TRAINING_PARTITION // max(1, *n_train)
+    with ThreadPool(min(parallelism, max(len(penalties), filling))) as pool:
+        for (_, c), n in zip(fits, pool.map(inheritable_thread_target(spark)(tested), fits)):
             right[c] += n
     return right
 

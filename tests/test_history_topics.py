@@ -10,7 +10,7 @@ import pytest
 from reviewlens.operators import features as FT
 from reviewlens.operators.allocation import Topics, digamma, fit_topics, topic_shares, trigamma
 from reviewlens.plans.audit_sources import audit_new_reviews
-from reviewlens.plans.evaluation import compare_nouns, right_by_penalty
+from reviewlens.plans.evaluation import compare_nouns, fold_vocabularies, right_by_penalty
 from reviewlens.plans.topics import topics_by_app
 from reviewlens.schema import TABLES
 
@@ -68,6 +68,29 @@ def test_penalties_are_judged_on_every_row_once(spark, scratch):
     assert right_by_penalty(one, (1.0,), f"{scratch}/one") == {1.0: one.count()}
 
 
+def test_terms_are_looked_up_once_for_all_folds(spark, scratch, monkeypatch):
+    calls = []
+    for name in ("token_statistics", "count_terms"):
+        monkeypatch.setattr(FT, name, lambda *a, _run=getattr(FT, name), _name=name, **k: calls.append(_name) or _run(*a, **k))
+    rows = [(i, "app", i % 2, f"{'good' if i % 2 else 'bad'} word{i % 7}") for i in range(60)]
+    labeled = FT.with_terms(spark.createDataFrame(rows, PREPARED)).select("review_id", "label", "terms")
+    assert right_by_penalty(labeled, (1.0,), scratch, folds=4) == {1.0: 60}
+    assert sorted(calls) == ["count_terms", "token_statistics"]
+
+
+def test_a_fold_is_weighted_by_the_terms_of_the_others(spark, scratch):
+    rows = [(i % 3, ["all", f"only{i % 3}", "all"]) for i in range(9)]
+    dealt = spark.createDataFrame(rows, "fold int, terms array<string>")
+    assert fold_vocabularies(dealt, scratch, 3, 10) == [
+        {"all": 6, **{f"only{k}": 3 for k in range(3) if k != fold}} for fold in range(3)]
+    terms, doc_freq = ["all", "only0", "only1", "only2"], np.array([6.0, 0, 3, 3])
+    shared = FT.tfidf_vectors(FT.count_terms(dealt, terms, out="counts"), terms, doc_freq, 6, "counts")
+    alone = FT.tfidf_vectors(dealt, terms[:1] + terms[2:], doc_freq[[0, 2, 3]], 6)
+    for a, b in zip(shared.collect(), alone.collect()):
+        assert a.features[1] == 0
+        assert np.delete(a.features.toArray(), 1) == pytest.approx(b.features.toArray())
+
+
 def test_nouns_agree_as_often_as_both_have_them(spark):
     table = lambda rows: spark.createDataFrame(rows, "review_id long, nouns array<string>")
     given = table([(1, ["a", "a", "b", None]), (2, []), (3, ["c"])])
