encode_review_text: bring answers for common words to the texts

Symptom: encoding 0.10 GB of reviews had written over 704 MB of shuffle when it ran out of its disk limit; 0.01 GB wrote 86 MB and read 118 MB.
Evidence: every occurrence of every word was sent to the word's answer (267 MB) and then back to its review (over 220 MB), though a few thousand words make up most of the text.
Fix: words that make up at least one in 100,000 of all words, so never more than 100,000 of them, are broadcast with their answers; only rarer words are shuffled. Distinct words are counted on the landed table, before its shuffle, and each is looked up once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1719 -> 1184 s, shuffle 5.98 -> 1.15 GB, spill 0.02 -> 0.00 GB, read 0.90 -> 1.31 GB, longest task 19 -> 31 s, peak JVM execution memory of a task 503 -> 554 MB; at 6 GB of input CPU 7659 -> 4258 s, shuffle 36.53 -> 5.83 GB, spill 2.86 -> 0.00 GB, read 5.39 -> 7.74 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 940 -> 554 MB; with hot keys, at 1 GB of input CPU 1902 -> 1122 s, shuffle 5.98 -> 1.15 GB, spill 0.02 -> 0.00 GB, read 0.90 -> 1.31 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 503 -> 554 MB.

@@ -3,7 +3,8 @@
 The dictionary may be as large as the corpus makes it, so it is never sent to every task. Each
 distinct word of the texts is looked up once, however often it occurs: its parts are joined with the
 dictionary, a small function chooses among those that are known, and the answer is joined back to the
-texts. Any word in very many texts costs one look-up.
+texts. Any word in very many texts costs one look-up, and its answer is brought to the texts instead of
+sending each occurrence to the answer.
 
 A model of the caller's own replaces all of this: it is loaded once in each task and sees the texts in
 Arrow batches.
@@ -17,8 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import run_folder
+
 ARROW = {"string": pa.string(), "int": pa.int32()}
 
+#: A word is common if at least one in so many words is this one. So there are no more common words than
+#: this, however many texts there are.
+MOST_COMMON = 100_000
+#: Characters of a common word, so that a table of them stays small.
+LONGEST_COMMON = 50
+
 
 def apply_model(df: DataFrame, make_model: Callable, text_col: str, out: str, kind: str) -> DataFrame:
     """``review_id, out``: a list of ``kind`` for every text, from a model of the caller's own.
@@ -37,7 +46,7 @@ def apply_model(df: DataFrame, make_model: Callable, text_col: str, out: str, ki
 
 
 def known_parts(words: DataFrame, known: DataFrame) -> DataFrame:
-    """``key, size, found`` for every row ``(key, word)`` of ``words``.
+    """``words`` with ``size`` and ``found`` beside each ``word``. No word may come twice.
 
     ``found`` lists the parts of the word that are a ``term`` of ``known``: first character ``at``
     (from 0), number of characters ``n``, and the other columns of ``known``. ``size`` is the
@@ -45,6 +54,7 @@ def known_parts(words: DataFrame, known: DataFrame) -> DataFrame:
     """
     longest = known.agg(F.max(F.length("term"))).first()[0] or 0
     size = F.length("word")
+    words = words.withColumn("key", F.md5("word"))
 
     def parts_from(at: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.least(F.lit(longest), size - at)), lambda n: F.struct(
@@ -54,29 +64,55 @@ def known_parts(words: DataFrame, known: DataFrame) -> DataFrame:
     values = [c for c in known.columns if c != "term"]
     found = (words.where(F.lit(longest > 0)).select("key", F.explode(parts).alias("part")).select("key", "part.*")
              .join(known, "term").groupBy("key").agg(F.collect_list(F.struct("at", "n", *values)).alias("found")))
-    return words.select("key", size.alias("size")).join(found, "key", "left")
+    return words.withColumn("size", size).join(found, "key", "left").drop("key")
 
 
-def read_words(df: DataFrame, words: Column, known: DataFrame, read: Callable, out: str, kind: str) -> DataFrame:
-    """``review_id, out``: what ``read`` makes of each of a text's ``words``, in text order.
+def look_up(words: DataFrame, known: DataFrame, read: Callable, kind: str) -> DataFrame:
+    """``word, times, read`` for the distinct words ``(word, times)``: what ``read`` makes of each.
 
-    ``read(size, found)`` returns the list for one word; see ``known_parts``. A text without words
-    gives an empty list.
+    ``read(size, found)`` returns the list for one word; see ``known_parts``. The answers are written
+    to the shared work folder, so that no word is read twice.
     """
     def run(batches):
         for batch in batches:
             found = [read(size, parts or []) for size, parts in zip(batch["size"].to_pylist(), batch["found"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(found, pa.list_(ARROW[kind]))], names=["key", "read"])
-
-    # The outer explode keeps texts without a word. They skip the join: a null key would send them to one task.
-    placed = df.select("review_id", F.posexplode_outer(words).alias("pos", "word")).withColumn("key", F.md5("word"))
-    some = placed.where("word IS NOT NULL")
-    answers = known_parts(some.select("key", "word").distinct(), known).mapInArrow(run, f"key string, read array<{kind}>")
-    joined = some.select("review_id", "pos", "key").join(answers, "key").select("review_id", "pos", "read").union(
-        placed.where("word IS NULL").select("review_id", "pos", F.array().cast(f"array<{kind}>")))
-    ordered = F.array_sort(F.collect_list(F.struct("pos", "read")))
-    return joined.groupBy("review_id").agg(ordered.alias("_read")).select(
-        "review_id", F.flatten(F.transform("_read", lambda x: x["read"])).alias(out))
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["times"], pa.array(found, pa.list_(ARROW[kind]))],
+                                             names=["word", "times", "read"])
+
+    folder = run_folder(words.sparkSession, "words")
+    known_parts(words, known).mapInArrow(run, f"word string, times long, read array<{kind}>").write.parquet(folder)
+    return words.sparkSession.read.parquet(folder)
+
+
+def read_words(df: DataFrame, words: Column, known: DataFrame, read: Callable, out: str, kind: str,
+               landed: DataFrame | None = None) -> DataFrame:
+    """``review_id, out``: what ``read`` makes of each of a text's ``words``, in text order.
+
+    ``read`` is as in ``look_up``. A text without words gives an empty list. ``landed`` may name a
+    table with all texts of ``df``, and perhaps more, that is cheaper to read than ``df``: the
+    distinct words are taken from there.
+
+    Most words of a text are common ones. Their answers go to every task, and only the other words leave
+    the task that holds their text.
+    """
+    counted = (df if landed is None else landed).select(F.explode(words).alias("word")).groupBy("word").agg(
+        F.count("*").alias("times"))
+    answers = look_up(counted, known, read, kind)
+    total = answers.agg(F.sum("times")).first()[0] or 0
+    common = answers.where((F.col("times") * MOST_COMMON >= total) & (F.length("word") <= LONGEST_COMMON))
+
+    # The outer explode keeps texts without a word.
+    placed = df.select("review_id", F.posexplode_outer(words).alias("pos", "word")).join(
+        F.broadcast(common.select("word", "read")), "word", "left")
+    part = F.when(F.col("read").isNotNull(), F.struct("pos", "read"))
+    near = placed.groupBy("review_id").agg(F.collect_list(part).alias("near"))
+    # A null id finds no partner in the last join, so all words of such a text count as rare.
+    rare = placed.where("word IS NOT NULL AND read IS NULL OR review_id IS NULL").drop("read")
+    far = rare.join(answers.select("word", "read"), "word", "left").groupBy("review_id").agg(
+        F.collect_list(part).alias("far"))
+    both = F.coalesce(F.concat("near", "far"), "near", "far")
+    return near.join(far, "review_id", "full").where("review_id IS NOT NULL OR far IS NOT NULL").select(
+        "review_id", F.flatten(F.transform(F.array_sort(both), lambda x: x["read"])).alias(out))
 
 
 def best_cut(size: int, found: list[dict]) -> list[dict | None]:

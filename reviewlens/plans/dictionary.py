@@ -42,10 +42,13 @@ def ranked_dictionary(tables: Tables, first_id: int = 2) -> DataFrame:
         "term", (F.col("pos") + (first_id - 1)).cast("int").alias("id"))
 
 
-def nouns_in_texts(reviews: DataFrame, tables: Tables) -> DataFrame:
-    """``review_id, nouns`` of ``reviews`` (``review_id, content``), cut into words of the analyses."""
+def nouns_in_texts(reviews: DataFrame, tables: Tables, landed: DataFrame | None = None) -> DataFrame:
+    """``review_id, nouns`` of ``reviews`` (``review_id, content``), cut into words of the analyses.
+
+    ``landed`` is as in ``reviewlens.operators.dictionary.read_words``.
+    """
     return D.read_words(reviews, split_tokens(keep_script("content")), tagged_dictionary(tables), D.nouns_in_cut,
-                        "nouns", "string")
+                        "nouns", "string", landed)
 
 
 def segment_review_nouns(spark: SparkSession, tables_dir: str, make_analyzer: Callable | None = None) -> DataFrame:
@@ -59,7 +62,7 @@ def segment_review_nouns(spark: SparkSession, tables_dir: str, make_analyzer: Ca
     current = current_records(t.store_reviews).select("review_id", "content")
     if make_analyzer is not None:
         return D.apply_model(current, make_analyzer, "content", "nouns", "string")
-    return nouns_in_texts(current, t)
+    return nouns_in_texts(current, t, t.store_reviews)
 
 
 def encode_review_text(spark: SparkSession, tables_dir: str, max_len: int = 64,
@@ -76,5 +79,5 @@ def encode_review_text(spark: SparkSession, tables_dir: str, max_len: int = 64,
         encoded = D.apply_model(current, make_encoder, "content", "ids", "int")
     else:
         words = F.filter(F.split(F.coalesce("content", F.lit("")), GAPS), lambda w: w != "")
-        encoded = D.read_words(current, words, ranked_dictionary(t), D.longest_first, "ids", "int")
+        encoded = D.read_words(current, words, ranked_dictionary(t), D.longest_first, "ids", "int", t.store_reviews)
     return D.in_windows(encoded, "ids", max_len)

@@ -15,7 +15,9 @@ import pytest
 from comparing import folders
 from pyspark.sql import functions as F
 
-from reviewlens.operators.dictionary import apply_model, best_cut, in_windows, longest_first
+from reviewlens.functions.text import split_tokens
+from reviewlens.operators import dictionary
+from reviewlens.operators.dictionary import apply_model, best_cut, in_windows, longest_first, read_words
 from reviewlens.operators.records import current_records
 from reviewlens.plans.dictionary import encode_review_text, segment_review_nouns
 from reviewlens.sources.tables import Tables
@@ -137,3 +139,32 @@ def test_windows_keep_every_id(spark):
     assert sorted(tuple(r) for r in got) == [
         (1, 0, [0, 0, 0], [0, 0, 0]), (2, 0, [5, 6, 0], [1, 1, 0]), (3, 0, [5, 6, 7], [1, 1, 1]),
         (4, 0, [5, 6, 7], [1, 1, 1]), (4, 1, [8, 0, 0], [1, 0, 0])]
+
+
+@pytest.mark.parametrize("most_common", [0, 9, 10**6])
+def test_common_and_rare_words_give_the_same_lists(spark, monkeypatch, most_common):
+    monkeypatch.setattr(dictionary, "MOST_COMMON", most_common)
+    texts = [(1, "ab ab xab"), (2, None), (3, ""), (4, "  "), (None, "c ab zz"), (5, "zz"), (5, "ab c"), (6, "c" * 60 + " ab ab")]
+    df = spark.createDataFrame(texts, "review_id long, content string")
+    known = spark.createDataFrame([("ab", 7), ("c", 8)], "term string, id int")
+    words = split_tokens("content")
+    want = {1: [7, 7, 1, 7], 2: [], 3: [], 4: [], None: [8, 7, 1, 1], 5: [1, 1, 7, 8], 6: [8] * 60 + [7, 7]}
+    more = spark.createDataFrame([*texts, (9, "ab ab never again"), (None, None)], df.schema)
+    for landed in (None, more):
+        got = read_words(df, words, known, longest_first, "ids", "int", landed).collect()
+        assert len(got) == len(want) and {r.review_id: r.ids for r in got} == want
+    assert read_words(df, words, known.limit(0), longest_first, "ids", "int").where("review_id = 1").first().ids == [1] * 7
+    assert read_words(df.limit(0), words, known, longest_first, "ids", "int").count() == 0
+
+
+def test_common_words_stay_with_their_texts(spark):
+    """Texts would be shuffled several times over if every word went to its answer and back."""
+    df = spark.createDataFrame([(1, "ab c")], "review_id long, content string").repartition("review_id")
+    known = spark.createDataFrame([("ab", 7)], "term string, id int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = read_words(df, split_tokens("content"), known, longest_first, "ids", "int")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
