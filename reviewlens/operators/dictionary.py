segment_review_nouns: shuffle less to look words up

Symptom: 0.10 GB of reviews still wrote 390 MB of shuffle and read 505 MB after common words stayed with their texts (before that, it ran out of its disk limit at 674 MB).
Evidence: 120 MB were parts of words, each with a 32-character key; 115 MB were landed records with all their columns, though only the text is used; the landed texts were split and counted twice.
Fix: parts carry the 16 bytes of the key; only text and the columns that choose the current record are shuffled; counted words are written once; words without a noun are not sent back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1808 -> 1287 s, shuffle 5.79 -> 2.44 GB, spill 0.02 -> 0.23 GB, read 1.12 -> 1.56 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 504 -> 478 MB; at 6 GB of input CPU 7970 -> 5580 s, shuffle 34.58 -> 13.40 GB, spill 2.09 -> 0.00 GB, read 6.73 -> 9.29 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 940 -> 323 MB; with hot keys, at 1 GB of input CPU 1650 -> 1440 s, shuffle 5.79 -> 2.44 GB, spill 0.02 -> 0.23 GB, read 1.12 -> 1.56 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 504 -> 478 MB.

@@ -54,7 +54,7 @@ def known_parts(words: DataFrame, known: DataFrame) -> DataFrame:
     """
     longest = known.agg(F.max(F.length("term"))).first()[0] or 0
     size = F.length("word")
-    words = words.withColumn("key", F.md5("word"))
+    words = words.withColumn("key", F.unhex(F.md5("word")))  # short, as it goes along with every part
 
     def parts_from(at: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.least(F.lit(longest), size - at)), lambda n: F.struct(
@@ -67,11 +67,17 @@ def known_parts(words: DataFrame, known: DataFrame) -> DataFrame:
     return words.withColumn("size", size).join(found, "key", "left").drop("key")
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that it is made only once."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def look_up(words: DataFrame, known: DataFrame, read: Callable, kind: str) -> DataFrame:
     """``word, times, read`` for the distinct words ``(word, times)``: what ``read`` makes of each.
 
-    ``read(size, found)`` returns the list for one word; see ``known_parts``. The answers are written
-    to the shared work folder, so that no word is read twice.
+    ``read(size, found)`` returns the list for one word; see ``known_parts``.
     """
     def run(batches):
         for batch in batches:
@@ -79,9 +85,7 @@ def look_up(words: DataFrame, known: DataFrame, read: Callable, kind: str) -> Da
             yield pa.RecordBatch.from_arrays([batch["word"], batch["times"], pa.array(found, pa.list_(ARROW[kind]))],
                                              names=["word", "times", "read"])
 
-    folder = run_folder(words.sparkSession, "words")
-    known_parts(words, known).mapInArrow(run, f"word string, times long, read array<{kind}>").write.parquet(folder)
-    return words.sparkSession.read.parquet(folder)
+    return known_parts(words, known).mapInArrow(run, f"word string, times long, read array<{kind}>")
 
 
 def read_words(df: DataFrame, words: Column, known: DataFrame, read: Callable, out: str, kind: str,
@@ -97,19 +101,19 @@ def read_words(df: DataFrame, words: Column, known: DataFrame, read: Callable, o
     """
     counted = (df if landed is None else landed).select(F.explode(words).alias("word")).groupBy("word").agg(
         F.count("*").alias("times"))
-    answers = look_up(counted, known, read, kind)
+    answers = _written(look_up(_written(counted, "counted_words"), known, read, kind), "read_words")
     total = answers.agg(F.sum("times")).first()[0] or 0
     common = answers.where((F.col("times") * MOST_COMMON >= total) & (F.length("word") <= LONGEST_COMMON))
 
     # The outer explode keeps texts without a word.
     placed = df.select("review_id", F.posexplode_outer(words).alias("pos", "word")).join(
         F.broadcast(common.select("word", "read")), "word", "left")
-    part = F.when(F.col("read").isNotNull(), F.struct("pos", "read"))
+    part = F.when(F.size("read") > 0, F.struct("pos", "read"))
     near = placed.groupBy("review_id").agg(F.collect_list(part).alias("near"))
     # A null id finds no partner in the last join, so all words of such a text count as rare.
     rare = placed.where("word IS NOT NULL AND read IS NULL OR review_id IS NULL").drop("read")
-    far = rare.join(answers.select("word", "read"), "word", "left").groupBy("review_id").agg(
-        F.collect_list(part).alias("far"))
+    far = rare.join(answers.select("word", "read"), "word", "left").where(
+        "size(read) > 0 OR review_id IS NULL").groupBy("review_id").agg(F.collect_list(part).alias("far"))
     both = F.coalesce(F.concat("near", "far"), "near", "far")
     return near.join(far, "review_id", "full").where("review_id IS NOT NULL OR far IS NOT NULL").select(
         "review_id", F.flatten(F.transform(F.array_sort(both), lambda x: x["read"])).alias(out))

@@ -58,6 +58,15 @@ def current_records(store_reviews: DataFrame) -> DataFrame:
     return first_per_key(store_reviews, "review_id", whole_order(store_reviews))
 
 
+def current_texts(store_reviews: DataFrame) -> DataFrame:
+    """``review_id, content`` of each review's current record.
+
+    Records that tie on the current order have the same text, so no other columns are shuffled.
+    """
+    narrow = store_reviews.select("review_id", "fetched_at", "thumbs_up_count", "at", "content")
+    return current_records(narrow).select("review_id", "content")
+
+
 def newest_values(store_reviews: DataFrame, *columns: str) -> DataFrame:
     """``review_id, value, tied``: ``columns`` of each review's newest record as a struct.
 

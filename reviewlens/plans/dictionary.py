@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import SCRIPTS, keep_script, split_tokens
 from reviewlens.operators import dictionary as D
 from reviewlens.operators.ordering import global_position
-from reviewlens.operators.records import current_records
+from reviewlens.operators.records import current_texts
 from reviewlens.sources.tables import Tables
 
 #: Spaces, tabs and line breaks part the words of a raw text.
@@ -59,7 +59,7 @@ def segment_review_nouns(spark: SparkSession, tables_dir: str, make_analyzer: Ca
     ``reviewlens.operators.dictionary.apply_model``; it returns the nouns of each text as stored.
     """
     t = Tables(spark, tables_dir)
-    current = current_records(t.store_reviews).select("review_id", "content")
+    current = current_texts(t.store_reviews)
     if make_analyzer is not None:
         return D.apply_model(current, make_analyzer, "content", "nouns", "string")
     return nouns_in_texts(current, t, t.store_reviews)
@@ -74,7 +74,7 @@ def encode_review_text(spark: SparkSession, tables_dir: str, max_len: int = 64,
     ``reviewlens.operators.dictionary.apply_model``; it returns the ids of each text.
     """
     t = Tables(spark, tables_dir)
-    current = current_records(t.store_reviews).select("review_id", "content")
+    current = current_texts(t.store_reviews)
     if make_encoder is not None:
         encoded = D.apply_model(current, make_encoder, "content", "ids", "int")
     else:

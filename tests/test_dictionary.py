@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import split_tokens
 from reviewlens.operators import dictionary
-from reviewlens.operators.dictionary import apply_model, best_cut, in_windows, longest_first, read_words
-from reviewlens.operators.records import current_records
+from reviewlens.operators.dictionary import (apply_model, best_cut, in_windows, known_parts, longest_first,
+                                             read_words)
+from reviewlens.operators.records import current_records, current_texts
 from reviewlens.plans.dictionary import encode_review_text, segment_review_nouns
 from reviewlens.sources.tables import Tables
 
@@ -168,3 +169,20 @@ def test_common_words_stay_with_their_texts(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan
+
+
+def test_current_texts_read_no_other_columns(spark, data_root):
+    for folder in folders(data_root):
+        reviews = Tables(spark, folder).store_reviews
+        got = current_texts(reviews)
+        assert {(r.review_id, r.content) for r in got.collect()} == set(_current(spark, folder).items())
+        assert "app_version" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_travel_with_a_short_key(spark):
+    words = spark.createDataFrame([("ab" * 40, 2), ("x", 1)], "word string, times long")
+    known = spark.createDataFrame([("ba", 5)], "term string, id int")
+    got = known_parts(words, known)
+    assert {r.word: (r.times, r.size, sorted((p.at, p.n, p.id) for p in r.found or [])) for r in got.collect()} == {
+        "ab" * 40: (2, 80, [(at, 2, 5) for at in range(1, 79, 2)]), "x": (1, 1, [])}
+    assert "unhex(md5" in got._jdf.queryExecution().executedPlan().toString()
