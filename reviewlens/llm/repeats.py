@@ -110,14 +110,16 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     spans = stored(whole.select("span", "doc_id", "at", F.size("windows").alias("n")), "placed_spans")
     discard(whole)
     release(spark)
-    copies = (spans.join(firsts.select("span", F.col("doc_id").alias("first")), "span").where("doc_id > first")
-              .select("doc_id", F.explode("at").alias("at"), "n"))
+    # Both joins shuffle places as plain numbers: a list of mostly one place takes several times the room.
+    copies = (spans.select("span", "doc_id", F.explode("at").alias("at"), "n")
+              .join(firsts.select("span", F.col("doc_id").alias("first")), "span").where("doc_id > first")
+              .select("doc_id", "at", "n"))
     windows = firsts.select("doc_id", "at", F.posexplode("windows").alias("k", "window"))
     shared = fixed(_shared(windows, "window"))  # frees one shuffle of all windows before the join needs another
     release(spark)
-    others = (windows.join(shared, "window").where("doc_id > first")
-              .select("doc_id", F.explode("at").alias("at"), "k")
-              .select("doc_id", (F.col("at") + F.col("k")).alias("at"), F.lit(1).alias("n")))
+    others = (windows.select("window", "doc_id", F.explode("at").alias("at"), "k")
+              .select("window", "doc_id", (F.col("at") + F.col("k")).alias("at"))
+              .join(shared, "window").where("doc_id > first").select("doc_id", "at", F.lit(1).alias("n")))
     repeats = fixed(copies.union(others).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("repeats")))
     discard(spans)
     discard(firsts)

@@ -95,3 +95,14 @@ def test_shared_windows_are_known_before_windows_are_joined(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b c d"), (2, "x b c d")], "doc_id long, text string")
     assert [(r.doc_id, r.repeats) for r in repeats.repeated_spans(docs, 3).collect()] == [(2, [(1, 1)])]
     assert kept == [["mark"], ["window", "first"], ["doc_id", "repeats"]]
+
+
+def test_places_are_shuffled_as_numbers(spark, monkeypatch):
+    """Lists of mostly one place take much more room in the joins."""
+    plans = []
+    monkeypatch.setattr(repeats, "fixed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or fixed(df))
+    text = "a b c d e"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "f " + text + " " + text)], "doc_id long, text string")
+    repeated = {r.doc_id: {at + k for at, n in r.repeats for k in range(n)} for r in repeats.repeated_spans(docs, 3).collect()}
+    assert repeated == {2: {0, 1, 2}, 3: {1, 2, 3, 6, 7, 8}}
+    assert plans[-1].count("explode(at") == 2 and "explode(at" not in plans[-1][:plans[-1].index("Join Inner")]
